@@ -39,7 +39,7 @@ def calibration_curve(
 def approximate_calibration_curve(
     scores: DataFrame, by: Sequence[str], row_id: str, bins: int = CALIBRATION_BINS
 ) -> DataFrame:
-    """A calibration curve without a sort: the edges are sketched, the figures between them exact."""
+    """A calibration curve without a sort: sketched edges, and exact figures between them."""
     quantiles = [edge / bins for edge in range(1, bins)]
     inner_edges = F.percentile_approx("probability", quantiles, _SKETCH_ACCURACY)
     upper_edges = F.array_append(inner_edges, F.max("probability")).alias("edges")

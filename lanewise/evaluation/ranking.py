@@ -12,6 +12,7 @@ from lanewise.sources.scratch import materialize
 
 _SKETCH_EDGES = 4095
 _SKETCH_ACCURACY = 20_000
+_QUANTILES = [f"{edge / _SKETCH_EDGES}D" for edge in range(_SKETCH_EDGES)]
 
 
 def ranked(tallied: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -47,7 +48,7 @@ def approximate_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFra
     1/3000 of the positives lie, wherever the scores cluster and however rare a class is. With too
     many groups to broadcast their edges, the metrics are computed exactly.
     """
-    quantiles = F.expr(f"array({', '.join(str(k / _SKETCH_EDGES) + 'D' for k in range(_SKETCH_EDGES))})")
+    quantiles = F.expr(f"array({', '.join(_QUANTILES)})")
     sketch = F.percentile_approx("probability", quantiles, _SKETCH_ACCURACY)
     edges = scores.where("label = 1").groupBy(*by).agg(F.array_distinct(sketch).alias("edges"))
     edges = materialize(edges, "score-edges")

@@ -91,7 +91,7 @@ class RunEvaluation:
         )
 
     def report(self) -> DataFrame:
-        """All headline figures as (`run_id`, `section`, `metric`, `value`), for runs with a test."""
+        """The headline figures of each tested run as (`run_id`, `section`, `metric`, `value`)."""
         areas = ranking.ranking_metrics(self._tally("test"), RUN).drop("positives", "negatives")
         folds = self.fold_summary().join(self._test_counts, RUN, "left_semi").drop("fold_count")
         classes = self.classification_report().where("entry != 'accuracy'")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanewise.functions.numbers import clamp
+from lanewise.functions.numbers import clamp, round_scaled
 
 EARTH_RADIUS_KM = 6371.0
 E4 = 10_000
@@ -36,7 +36,7 @@ def same_point(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -
 
 def to_e4(degrees: Column) -> Column:
     """Degrees as whole ten-thousandths, the form in which the weather store is keyed."""
-    return F.rint(degrees * E4).try_cast("long")
+    return round_scaled(degrees, E4).try_cast("long")
 
 
 def from_e4(ten_thousandths: Column) -> Column:

@@ -28,20 +28,24 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
 
 
-def round_to_tenth(number: Column) -> Column:
-    """The tenth nearest to the exact binary value, with true halves going to the even digit.
+def round_scaled(number: Column, factor: int) -> Column:
+    """The whole number nearest to the exact product, with true halves going to the even one.
 
-    Multiplying by ten can itself round a value onto a half. The error of that product is
-    recovered exactly, as ten is eight plus two, and then decides the direction.
+    Multiplying can itself round a value onto a half. Splitting the number in two makes both
+    partial products exact, which recovers that error and lets it decide the direction. This is how
+    Python rounds and formats, whereas Spark's `round` and `bround` go by the printed digits.
     """
-    tenths = number * 10
-    product_error = number * 2 - (tenths - number * 8)
-    nearest = (
-        F.when(product_error > 0, F.floor(tenths + 0.5))
-        .when(product_error < 0, F.ceil(tenths - 0.5))
-        .otherwise(F.rint(tenths))
-    )
-    return nearest / 10
+    product = number * factor
+    head = number.cast("float").cast("double")
+    error = (head * factor - product) + (number - head) * factor
+    nearest = F.rint(product)
+    false_half = (F.abs(product - nearest) == 0.5) & (error != 0)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(false_half, product + F.signum(error) / 2).otherwise(nearest) + 0.0
+
+
+def round_to_tenth(number: Column) -> Column:
+    return round_scaled(number, 10) / 10
 
 
 def clamp(number: Column, low: float, high: float) -> Column:

@@ -29,6 +29,9 @@ class Node:
         otherwise = self.no.leaf_numbers(columns)
         return otherwise + self.goes_yes(columns) * (self.yes.leaf_numbers(columns) - otherwise)
 
+    def splits(self) -> list["Node"]:
+        return [] if self.yes is None else [self, *self.yes.splits(), *self.no.splits()]
+
     def depth(self) -> int:
         return 0 if self.yes is None else 1 + max(self.yes.depth(), self.no.depth())
 
@@ -77,7 +80,11 @@ class Ensemble:
         columns = self._columns(batch)
         totals = np.zeros((self.feature_count, batch.num_rows))
         for root, _ in self.trees:
-            _add_contributions(root, columns, totals)
+            splits = root.splits()
+            examples, example_of_row = _distinct_decisions(splits, columns)
+            sampled = {split.feature: columns[split.feature][examples] for split in splits}
+            for feature, values in _tree_contributions(root, sampled).items():
+                totals[feature] += values[example_of_row]
         return totals.T
 
     def _columns(self, batch: pa.RecordBatch) -> dict[int, np.ndarray]:
@@ -92,8 +99,19 @@ class Ensemble:
         return columns
 
 
-def _add_contributions(root: Node, columns: dict[int, np.ndarray], totals: np.ndarray) -> None:
-    """Add one tree's path-dependent Shapley values, visiting each node once.
+def _distinct_decisions(splits: list[Node], columns: dict[int, np.ndarray]) -> tuple:
+    """One example row per way of deciding all splits, and each row's example.
+
+    Rows that decide alike get the same contributions. Only small trees have few enough ways.
+    """
+    if not 0 < len(splits) <= 16:
+        return slice(None), slice(None)
+    decisions = sum(s.goes_yes(columns) * np.uint16(1 << bit) for bit, s in enumerate(splits))
+    return np.unique(decisions, return_index=True, return_inverse=True)[1:]
+
+
+def _tree_contributions(root: Node, columns: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """One tree's path-dependent Shapley values per feature, from one visit to each node.
 
     Let every feature be known with probability t. A leaf's weight is then a product over the
     features on its path of `share + t * (follows - share)`: `share` is the part of the cover that
@@ -105,6 +123,7 @@ def _add_contributions(root: Node, columns: dict[int, np.ndarray], totals: np.nd
     points, weights = np.polynomial.legendre.leggauss(max(1, (root.depth() + 1) // 2))
     t, weights = (points[:, None] + 1) / 2, weights / 2
     not_yet_split_on = (1.0, True, None, None)
+    totals = dict.fromkeys(columns, 0.0)
 
     def weighted_leaves(node: Node, path_weight: np.ndarray, path: dict) -> np.ndarray:
         if node.yes is None:
@@ -128,6 +147,7 @@ def _add_contributions(root: Node, columns: dict[int, np.ndarray], totals: np.nd
         return sums[0] + sums[1]
 
     weighted_leaves(root, np.ones_like(t), {})
+    return totals
 
 
 TALLY = np.dtype([("probability", "f8"), ("positives", "i4"), ("negatives", "i4")])

@@ -4,6 +4,7 @@ Trees are evaluated on Arrow batches where the rows lie, without a shuffle. As a
 model of thousands of splits would be far beyond what the JVM compiles.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -16,6 +17,11 @@ from lanewise.model.kernel import Ensemble
 from lanewise.model.trees import Feature, TreeModel
 from lanewise.schemas import FEATURES
 
+_ENTRIES = (
+    "array<struct<model_id: long, feature_index: int, feature: string, stand_in: boolean, "
+    "text: string, number: double, text_at: int, number_at: int>>"
+)
+
 
 def score(rows: DataFrame, model: TreeModel, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns, with `margin` (log-odds), `probability` and the `predicted` class."""
@@ -40,26 +46,35 @@ def score_with_each(rows: DataFrame, models: Sequence[TreeModel], keep: Sequence
 
 
 def aligned_features(rows: DataFrame, models: Sequence[TreeModel], key: str) -> DataFrame:
-    """What each model is given for each row: one row per model feature, stand-ins marked."""
+    """The rows laid out as each model lists its features, with stand-ins for absent ones."""
     available = _features_of(rows)
-    fields = "model_id long, feature_index int, feature string, "
-    fields += "text_value string, number_value double, stand_in boolean"
-    blank = F.lit(None)
-
-    def entry(model: TreeModel, index: int, feature: Feature) -> Column:
-        value = _feature_value(model, feature, available)
-        values = (value, blank) if feature.categorical else (blank, value)
-        position = map(F.lit, (model.model_id, index, feature.name))
-        return F.struct(*position, *values, F.lit(feature.name not in available))
-
-    entry_type = StructType.fromDDL(fields).simpleString()
-    entries = [
-        entry(model, index, feature).cast(entry_type)
-        for model in models
-        for index, feature in enumerate(model.features)
-    ]
-    aligned = rows.select(key, F.inline(F.array(*entries)))
-    return aligned.select("model_id", key, *aligned.columns[2:])
+    wanted = {(f.name, f.categorical) for m in models for f in m.features if f.name in available}
+    texts = sorted(name for name, categorical in wanted if categorical)
+    numbers = sorted(name for name, categorical in wanted if not categorical)
+
+    def entry(model: TreeModel, index: int, feature: Feature) -> dict:
+        kind, names = ("text", texts) if feature.categorical else ("number", numbers)
+        place = {"model_id": model.model_id, "feature_index": index, "feature": feature.name}
+        if feature.name in available:
+            return {**place, f"{kind}_at": names.index(feature.name), "stand_in": False}
+        return {**place, kind: feature.stand_in, "stand_in": True}
+
+    entries = [entry(m, index, f) for m in models for index, f in enumerate(m.features)]
+    values = rows.select(
+        key,
+        F.array(*(F.col(name).cast("string") for name in texts)).alias("texts"),
+        F.array(*(F.col(name).try_cast("double") for name in numbers)).alias("numbers"),
+    )
+    spread = values.select("*", F.inline(F.from_json(F.lit(json.dumps(entries)), _ENTRIES)))
+    return spread.selectExpr(
+        "model_id",
+        key,
+        "feature_index",
+        "feature",
+        "coalesce(text, texts[text_at]) AS text_value",
+        "coalesce(number, numbers[number_at]) AS number_value",
+        "stand_in",
+    )
 
 
 def model_inputs(rows: DataFrame, model: TreeModel, ensemble: Ensemble) -> list[Column]:

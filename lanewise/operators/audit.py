@@ -33,10 +33,10 @@ def audit_lines(lines: DataFrame, country_names: DataFrame) -> DataFrame:
     )
     tally = F.struct(F.count("*").alias("lines"), F.min("line_id").alias("first"))
     tallies = findings.groupBy("rule").agg(tally.alias("tally"))
-    by_rule = tallies.agg(F.map_from_entries(F.collect_list(F.struct("rule", "tally"))).alias("all"))
-    found = F.try_element_at("all", F.col("rule"))
+    by_rule = tallies.selectExpr("map_from_entries(collect_list(struct(rule, tally))) AS tallies")
+    found = F.try_element_at("tallies", F.col("rule"))
     line_count = F.coalesce(found["lines"], F.lit(0))
-    all_lines = F.try_element_at("all", F.lit("any_line"))["lines"]
+    all_lines = F.try_element_at("tallies", F.lit("any_line"))["lines"]
     return by_rule.withColumn("rule", F.explode(F.lit([*flaws, "repeated_line"]))).select(
         "rule",
         line_count.alias("line_count"),
@@ -53,12 +53,13 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """
     # Adding zero turns -0.0, which equals 0.0 but prints differently, into 0.0.
     content = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name
-        for field in lines.schema
-        if field.name != "line_id"
+        (F.col(name) + 0.0).alias(name) if kind == "double" else name
+        for name, kind in lines.dtypes
+        if name != "line_id"
     ]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
-    originals = use_all_cores(lines, "line_id").groupBy(digest).agg(F.min("line_id").alias("line_id"))
+    copies = use_all_cores(lines, "line_id").groupBy(digest)
+    originals = copies.agg(F.min("line_id").alias("line_id"))
     return lines.select("line_id").join(originals, "line_id", "left_anti")
 
 
@@ -112,7 +113,7 @@ def lookup_demand(lines: DataFrame, country_names: DataFrame) -> DataFrame:
 
 
 def _flaws() -> dict[str, Column]:
-    """The rules that a line can break on its own. A missing value breaks only its `missing_` rule."""
+    """The rules that one line can break. A missing value breaks only its `missing_` rule."""
     value = {
         field.name: nan_to_null(field.name) if field.dataType == DoubleType() else F.col(field.name)
         for field in ORDER_LINES

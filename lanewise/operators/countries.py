@@ -93,38 +93,39 @@ def _unambiguous_phrases(official: DataFrame) -> DataFrame:
 
 
 def _candidates_by_length(official: DataFrame) -> DataFrame:
-    """For each text length, the official names that a text so long can be similar enough to.
+    """For each text length, the official names within reach and the edits allowed for each.
 
     The edit distance is at least the difference in length, so no match is lost, and long junk
     finds no candidate at all.
     """
-    ratio = MIN_SIMILARITY / (200 - MIN_SIMILARITY)
-    size = F.length("folded")
-    lengths = F.sequence(F.floor(size * ratio).cast("int"), F.ceil(size / ratio).cast("int"))
-    return (
-        official.select("folded", "country", F.explode(lengths).alias("length"))
-        .groupBy("length")
-        .agg(F.collect_set(F.struct("folded", "country")).alias("_candidates"))
-    )
+    lengths = official.selectExpr("*", "explode(sequence(1, 2 * length(folded))) AS length")
+    within_reach = lengths.selectExpr(
+        "*",
+        "length + length(folded) AS letters",
+        f"int(letters * {100 - MIN_SIMILARITY} DIV 100) AS allowed",
+    ).where("abs(length - length(folded)) <= allowed")
+    candidate = F.struct("folded", "allowed", "letters", "country")
+    return within_reach.groupBy("length").agg(F.collect_set(candidate).alias("_candidates"))
 
 
 @cache
 def _most_similar() -> Column:
-    """The candidate with the fewest edits per letter, if it is close enough; ties go by country."""
-    folded, candidates = F.col("_folded"), F.col("_candidates")
+    """The candidate with the fewest edits per letter among those close enough; ties by country."""
+
+    def edits(candidate: Column) -> Column:
+        """The edit distance, or -1 as soon as it exceeds what is allowed."""
+        arguments = F.col("_folded"), candidate["folded"], candidate["allowed"]
+        return F.call_function("levenshtein", *arguments)
 
-    def edit_share(candidate: Column) -> Column:
-        letters = F.length(folded) + F.length(candidate["folded"])
-        allowed = F.floor(letters * (100 - MIN_SIMILARITY) / 100).cast("int")
-        edits = F.call_function("levenshtein", folded, candidate["folded"], allowed)
-        share = F.try_divide(edits, letters).alias("share")
-        return F.when(edits >= 0, F.struct(share, candidate["country"].alias("country")))
+    def standing(candidate: Column) -> Column:
+        share = F.try_divide(edits(candidate), candidate["letters"])
+        return F.struct(share.alias("share"), candidate["country"].alias("country"))
 
     def as_match(close: Column) -> Column:
         return _match(close["country"], "similar", 100 * (1 - close["share"]))
 
-    close_enough = F.filter(F.transform(candidates, edit_share), lambda close: close.isNotNull())
-    return F.get(F.transform(F.sort_array(close_enough), as_match), 0)
+    close_enough = F.filter("_candidates", lambda candidate: edits(candidate) >= 0)
+    return F.get(F.transform(F.sort_array(F.transform(close_enough, standing)), as_match), 0)
 
 
 def _match(country: Column, method: str, similarity: Column) -> Column:

@@ -77,32 +77,30 @@ def locate_destinations(lines: DataFrame, tables: Tables) -> DataFrame:
         "region",
         "market",
         "line_count",
-        *destination_columns(F.col("point")),
+        *_destination_columns(F.col("point")),
     )
 
 
-def resolve_destinations(counts: DataFrame, tables: Tables, *, shared: bool = True) -> DataFrame:
+def resolve_destinations(counts: DataFrame, tables: Tables) -> DataFrame:
     """Write the lookup table that gives each counted destination its country and coordinates.
 
-    With `shared`, all lines for one city and country go to one point: that of the region and
-    market combination that was seen first most recently. Otherwise every destination keeps its own
-    point, so that no line depends on another. Weather is looked up at the shared point or, where
-    that is unknown, at the destination's own.
+    All lines for one city and country go to one point: that of the region and market combination
+    whose first line comes last. Weather is looked up at that point or, where it is unknown, at the
+    destination's own.
     """
-    located = _locate(counts, tables)
-    if shared:
-        combination = Window.partitionBy("city", "country", "region", "market")
-        place = Window.partitionBy("city", "country")
-        located = (
-            located.repartition("city", "country")
-            .withColumn("_first_seen", F.min("first_line_id").over(combination))
-            .withColumn("_chosen", F.max_by("point", "_first_seen").over(place))
-        )
-    chosen = F.col("_chosen" if shared else "point")
+    combination = Window.partitionBy("city", "country", "region", "market")
+    place = Window.partitionBy("city", "country")
+    located = (
+        _locate(counts, tables)
+        .repartition("city", "country")
+        .withColumn("_first_seen", F.min("first_line_id").over(combination))
+        .withColumn("_chosen", F.max_by("point", "_first_seen").over(place))
+    )
+    chosen = F.col("_chosen")
     resolved = located.select(
         *counts.columns,
         "country",
-        *destination_columns(chosen),
+        *_destination_columns(chosen),
         F.coalesce(chosen["lat"], "point.lat").alias("weather_lat"),
         F.coalesce(chosen["lon"], "point.lon").alias("weather_lon"),
     )
@@ -120,17 +118,25 @@ def attach_destinations(lines: DataFrame, destinations: DataFrame) -> DataFrame:
     )
 
 
+def at_own_point(rows: DataFrame, fallback: float | None = None) -> DataFrame:
+    """Turn the `point` of `with_point` into the columns that `attach_destinations` would add."""
+    lat, lon = (F.coalesce(f"point.{axis}", F.lit(fallback)) for axis in ("lat", "lon"))
+    coordinates = {"dest_lat": lat, "dest_lon": lon, "weather_lat": lat, "weather_lon": lon}
+    return rows.withColumns({**coordinates, "coord_source": _source(F.col("point"))}).drop("point")
+
+
 def with_route(rows: DataFrame) -> DataFrame:
     """Add the distance from the warehouse to the destination, and the hemisphere features."""
     return rows.withColumns(_route_columns())
 
 
-def destination_columns(point: Column) -> list[Column]:
-    return [
-        point["lat"].alias("dest_lat"),
-        point["lon"].alias("dest_lon"),
-        F.coalesce(point["source"], F.lit("none")).alias("coord_source"),
-    ]
+def _destination_columns(point: Column) -> list[Column]:
+    lat, lon = point["lat"].alias("dest_lat"), point["lon"].alias("dest_lon")
+    return [lat, lon, _source(point).alias("coord_source")]
+
+
+def _source(point: Column) -> Column:
+    return F.coalesce(point["source"], F.lit("none"))
 
 
 @cache

@@ -10,10 +10,13 @@ from lanewise import rules, schemas
 from lanewise.functions.calendar import calendar_features, parse_order_time
 from lanewise.functions.text import or_unknown
 from lanewise.operators import economics
+from lanewise.operators.countries import with_canonical_country
 from lanewise.operators.destinations import (
+    at_own_point,
     attach_destinations,
     count_destinations,
     resolve_destinations,
+    with_point,
     with_route,
 )
 from lanewise.operators.joins import Skew
@@ -80,6 +83,15 @@ class Enrichment:
         return training_table(self.labelled, self.medians)
 
 
+def label_independently(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Like `Enrichment.labelled`, but each line goes to its own point and depends on no other."""
+    skew = Skew("line_id")
+    named = with_canonical_country(lines, tables.country_names)
+    located = at_own_point(with_point(named, tables.geocode_store, tables.geo_areas, skew=skew))
+    shipped = with_weather(with_route(with_calendar(located)), tables.weather_store, skew)
+    return with_profit(shipped, tables, rules.HISTORY_YEAR)
+
+
 def with_calendar(lines: DataFrame) -> DataFrame:
     """Add `ordered_at` and `order_date`, read from `order_time`, and the calendar features."""
     return with_order_date(lines.withColumn("ordered_at", _ordered_at()), "ordered_at")

@@ -81,7 +81,7 @@ def refreshed(store: DataFrame, parsed_replies: DataFrame, geo_areas: DataFrame)
 
 
 def _stored_point() -> Column:
-    return F.struct(nan_to_null("lat").alias("lat"), nan_to_null("lon").alias("lon")).alias("stored")
+    return F.struct(*(nan_to_null(axis).alias(axis) for axis in ("lat", "lon"))).alias("stored")
 
 
 def _with_country_centroid(rows: DataFrame, geo_areas: DataFrame) -> DataFrame:

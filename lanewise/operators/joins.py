@@ -10,7 +10,7 @@ from lanewise.session import broadcast_bytes, shuffle_partitions
 from lanewise.sources.files import stored_bytes
 from lanewise.sources.scratch import materialize
 
-# Hot keys are cut into pieces well below a partition's size, since several may hash to the same one.
+# Hot keys are cut into pieces well below a partition's size, as several may hash to the same one.
 PIECES_PER_PARTITION = 4
 
 
@@ -74,7 +74,6 @@ def _salted_join(
     """Deal each hot key's rows over several pieces, and copy its table rows to every piece."""
     load = skew.load
     if load is None:
-        rows = materialize(rows, "lookup-rows")
         keys = [value.alias(name) for name, value in on.items()]
         load = rows.select(*keys, F.lit(1).alias("line_count"))
     names = [name for name in load.columns if name != "line_count"]

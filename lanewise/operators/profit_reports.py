@@ -44,7 +44,7 @@ def market_mode_profitability(labelled: DataFrame) -> DataFrame:
 
 
 def hidden_losses(labelled: DataFrame) -> DataFrame:
-    """Lines booked as profitable that lose money after penalties, by country and largest penalty."""
+    """Booked profits that are losses after penalties, by country and largest penalty."""
     distance, weather = F.col("distance_penalty"), F.col("weather_penalty")
     tariff = F.col("tariff_penalty")
     largest = (
@@ -79,7 +79,8 @@ def worst_lanes(labelled: DataFrame, per_country: int = 10) -> DataFrame:
         )
     )
     # Spark applies a limit on the rank before the shuffle, so no task sorts a whole country.
-    rank = F.row_number().over(Window.partitionBy("country").orderBy("total_adjusted_profit", *lane))
+    by_loss = Window.partitionBy("country").orderBy("total_adjusted_profit", *lane)
+    rank = F.row_number().over(by_loss)
     return (
         lanes.where("total_adjusted_profit < 0")
         .select("country", rank.alias("lane_rank"), *lanes.columns[1:])

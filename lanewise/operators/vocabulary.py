@@ -42,11 +42,12 @@ def encode(rows: DataFrame, vocabulary: DataFrame, features: Sequence[str]) -> D
 
 
 def commonest_levels(rows: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """Per feature, up to `limit` levels, the most frequent first."""
+    """Per feature, up to `limit` levels that occur more than once, the most frequent first."""
     levels = {name: [] for name in features}
     if features:
+        recurring = count_levels(rows, features).where("line_count > 1")
         by_frequency = Window.partitionBy("feature").orderBy(F.desc("line_count"), "level_text")
-        ranked = count_levels(rows, features).withColumn("rank", F.row_number().over(by_frequency))
+        ranked = recurring.withColumn("rank", F.row_number().over(by_frequency))
         for level in sorted(ranked.where(F.col("rank") <= limit).collect(), key=lambda r: r.rank):
             levels[level.feature].append(level.level_text)
     return levels

@@ -14,6 +14,7 @@ from lanewise.operators.joins import Skew, lookup
 from lanewise.operators.layout import split_generated_code
 
 
+@cache
 def point_keys(lat: str = "weather_lat", lon: str = "weather_lon") -> dict[str, Column]:
     """The part of the weather store's key that names a point."""
     return {"lat_e4": to_e4(F.col(lat)), "lon_e4": to_e4(F.col(lon))}

@@ -42,7 +42,7 @@ def with_stand_ins(place_days: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def answered_readings(parsed_replies: DataFrame) -> DataFrame:
-    """Per key, the first real reading in the replies, or else the estimate, noted as `estimated`."""
+    """Per key, the first real reading in the replies, else the estimate, noted as `estimated`."""
     best = with_estimate_for_key(best_replies(parsed_replies, PLACE_DAY_KEY))
     is_real = F.col("outcome") == "ok"
     return best.select(

@@ -109,7 +109,9 @@ class IncrementalEnrichment:
         self._value_counts.replace(counts, name)
         return self._value_counts.read(as_of=name)
 
-    def _outdated_lines(self, previous: str, destinations: DataFrame, medians: Medians) -> DataFrame:
+    def _outdated_lines(
+        self, previous: str, destinations: DataFrame, medians: Medians
+    ) -> DataFrame:
         """The earlier lines whose enriched row is no longer right."""
         old_medians = self._medians.read(as_of=previous).collect()
         shifted = [name for name, median in old_medians if median != medians.get(name)]

@@ -68,4 +68,6 @@ def _changed_lines(old: Enrichment, new_tables: Tables) -> DataFrame:
         destinations=resolve_destinations(counts, new_tables),
     )
     differs = " OR ".join(f"old.{name} IS DISTINCT FROM {name}" for name in _LOOKED_UP)
-    return new.labelled.where(differs).select("line_id", "old", figures.alias("new"))
+    # As a filter, the test would be pushed down with copies of all the formulas that it rests on.
+    only_if_different = F.explode(F.when(F.expr(differs), F.array(figures)))
+    return new.labelled.select("line_id", "old", only_if_different.alias("new"))

@@ -16,7 +16,7 @@ from lanewise.session import run_together
 from lanewise.sources import files, json_caches
 from lanewise.sources.scratch import materialize_measured
 from lanewise.sources.tables import Tables, empty_table
-from lanewise.sources.versioned import VersionedTable, overlay, publish
+from lanewise.sources.versioned import VersionedTable, publish
 
 logger = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def refresh_weather(tables: Tables, stores: Stores) -> DataFrame:
         if not any(sign in str(failure) for sign in _SIGNS_OF_DAMAGE):
             raise
     kept = [commit.folder for commit in stores.weather.current()] or [tables.path("weather_store")]
-    logger.error("Starting an empty weather store; the unreadable one is kept at %s", ", ".join(kept))
+    logger.error("Starting an empty weather store; the damaged one is kept at %s", ", ".join(kept))
     nothing = empty_table(tables.spark, schemas.WEATHER_STORE)
     return publish(weather_store.refreshed(nothing, replies), stores.weather.path)
 
@@ -144,16 +144,16 @@ def import_caches(geocode_cache: str, weather_cache: str, stores: Stores) -> Dat
 
 
 def _save_changes(table: VersionedTable, before: DataFrame, changes: DataFrame) -> None:
-    if table.exists():
-        table.upsert(changes)
-    else:
-        table.replace(overlay(before.select(*table.schema.names), changes, table.key))
+    if not table.exists():
+        table.replace(before)
+    table.upsert(changes)
 
 
 def _reported(parsed: DataFrame, service: str) -> DataFrame:
     """Write the parsed replies, each once, and log how many were of no use."""
     outcomes = {name: F.count_if(F.col("outcome") == name) for name in ("failed", "malformed")}
-    replies, counts = materialize_measured(parsed.distinct(), "replies", all=F.count("*"), **outcomes)
+    distinct = parsed.distinct()
+    replies, counts = materialize_measured(distinct, "replies", all=F.count("*"), **outcomes)
     logger.log(
         logging.WARNING if counts["failed"] or counts["malformed"] else logging.INFO,
         "%d %s replies: %d failed, %d malformed",

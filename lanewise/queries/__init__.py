@@ -3,3 +3,22 @@
 A query that runs a job lets it write to scratch space. To keep a job's outputs, call the job in
 `lanewise.plans` or use the command line.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lanewise.queries import enrichment, evaluation, reports, scenarios, scoring, stores, training
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every query of this package."""
+    return {
+        name: function
+        for module in (enrichment, stores, reports, scenarios, scoring, training, evaluation)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

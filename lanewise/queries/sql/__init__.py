@@ -22,7 +22,7 @@ def statements(*more_folders: Path) -> dict[str, str]:
 
     selects = {name: expanded(name) for name in sorted(texts) if not name.endswith(".part")}
     reads = {
-        name: sorted(selects.keys() & set(_RELATION.findall(text))) for name, text in selects.items()
+        name: sorted(selects.keys() & _RELATION.findall(text)) for name, text in selects.items()
     }
 
     def needed(name: str) -> dict[str, list[str]]:

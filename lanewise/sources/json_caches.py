@@ -56,12 +56,14 @@ def geocodes(entries: DataFrame) -> DataFrame:
 
 def readings(entries: DataFrame) -> DataFrame:
     """Weather entries as store rows with their `cache_key`. Incomplete entries are left out."""
-    parts = entries.withColumn("parts", F.split("cache_key", "_"))
+    parts = entries.withColumn("parts", F.split("cache_key", "_")).withColumns(
+        {"lat": parse_decimal(F.get("parts", 0)), "lon": parse_decimal(F.get("parts", 1))}
+    )
     rows = parts.select(
         "file",
         "cache_key",
-        to_e4(parse_decimal(F.get("parts", 0))).alias("lat_e4"),
-        to_e4(parse_decimal(F.get("parts", 1))).alias("lon_e4"),
+        to_e4(F.col("lat")).alias("lat_e4"),
+        to_e4(F.col("lon")).alias("lon_e4"),
         F.get("parts", 2).try_cast("date").alias("obs_date"),
         F.col("value.temp").alias("temp_c"),
         F.col("value.rain").alias("rain_mm"),

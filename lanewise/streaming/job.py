@@ -41,11 +41,12 @@ class StreamingJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        checkpoint = files.join(self.output, f"_checkpoint_{self.result_name}")
         return (
             self.prepare(reader.parquet(source))
             .writeStream.foreachBatch(self._handle)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", files.join(self.output, f"_checkpoint_{self.result_name}"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -7,21 +7,13 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.operators import geocode_store
-from lanewise.operators.destinations import count_destinations, resolve_destinations
-from lanewise.operators.enrichment import Enrichment, with_calendar
+from lanewise.operators.enrichment import label_independently, with_calendar
 from lanewise.operators.profit_reports import daily_market_profit
 from lanewise.session import run_together
 from lanewise.sources.scratch import materialize
-from lanewise.sources.tables import Tables
 from lanewise.streaming.job import StreamingJob
 
 
-def label_independently(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Label each line from its own destination, so that batch boundaries cannot matter."""
-    destinations = resolve_destinations(count_destinations(lines), tables, shared=False)
-    return Enrichment(tables.replace(order_lines=lines), destinations=destinations).labelled
-
-
 class LabelOrders(StreamingJob):
     """Appends the penalties and label of every line."""
 
