@@ -13,7 +13,7 @@ from lanewise.errors import InvalidInputError, MissingInputError
 from lanewise.model.boosting import Settings
 from lanewise.model.trees import TreeModel, load_model
 from lanewise.model.tuning import DEFAULT_SEARCH, Search
-from lanewise.plans import stores
+from lanewise.plans import experiments, stores
 from lanewise.plans.assess import run_assessment
 from lanewise.plans.enrich import MODES, OrderSource, ingest_export, run_enrichment
 from lanewise.plans.incremental import IncrementalEnrichment
@@ -35,6 +35,13 @@ from lanewise.streaming.weather import RefreshWeather
 logger = logging.getLogger("lanewise")
 
 FORMATS = ("parquet", "csv")
+EXPERIMENTS = {
+    "fit": experiments.train_classifier,
+    "cross-validate": experiments.cross_validate,
+    "tune": experiments.tune_settings,
+    "ablate": experiments.ablate,
+    "explain": experiments.explain_classifier,
+}
 STREAMS = {
     "label-orders": LabelOrders,
     "daily-profit": DailyMarketProfit,
@@ -88,7 +95,19 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate, explain and save the classifier."""
-    run_training(spark, args.input, args.output, source_format=args.input_format, **_learner(args))
+    learner = _learner(spark, args)
+    run_training(spark, args.input, args.output, source_format=args.input_format, **learner)
+
+
+def _experiment(spark: SparkSession, args: Namespace) -> None:
+    """Run one step of model development on an enriched table, and show its result."""
+    learner = _learner(spark, args)
+    step = partial(EXPERIMENTS[args.step], read_enriched(spark, args.input), args.output)
+    if args.step == "tune":
+        result = step(search=learner["search"] or DEFAULT_SEARCH)
+    else:
+        result = step(settings=learner["settings"])
+    result.show(args.rows)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -107,7 +126,7 @@ def _assess(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Enrich, train and assess, going on after the last finished stage."""
-    Workflow(Tables(spark, args.data), args.output, **_learner(args)).run(args.stage)
+    Workflow(Tables(spark, args.data), args.output, **_learner(spark, args)).run(args.stage)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +176,10 @@ def _model(tables: Tables, args: Namespace) -> TreeModel:
     return load_model(tables.spark, args.model or tables.path("saved_models"))
 
 
-def _learner(args: Namespace) -> dict:
+def _learner(spark: SparkSession, args: Namespace) -> dict:
+    if args.settings_from:
+        settings = experiments.load_best_settings(spark, args.settings_from)
+        return {"settings": settings, "search": None}
     settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
     search = Search(args.trials, args.search_seconds, seed=args.seed) if args.trials else None
     return {"settings": settings, "search": search}
@@ -188,12 +210,14 @@ def _parser() -> ArgumentParser:
         return subparser
 
     online = "geocode-url weather-url geocode-rate weather-rate connections"
-    learner = " ".join(["trials", "search-seconds", *_SETTINGS])
+    learner = " ".join(["trials", "search-seconds", "settings-from", *_SETTINGS])
     enrich = "input input-format output-format mode limit keep-gaps stores"
     command(_ingest, "input output")
     command(_enrich, "data output", f"{enrich} {online}")
     command(_load, "data output load", "stores")
     command(_train, "input output", f"input-format {learner}")
+    experiment = command(_experiment, "input output", f"rows {learner}")
+    experiment.add_argument("step", choices=EXPERIMENTS)
     command(_score, "input model output", "input-format")
     command(_assess, "data output", "input model stores")
     command(_run, "data output", f"stage {learner}")
@@ -233,6 +257,7 @@ _OPTIONS = {
     "stage": dict(choices=STAGES, help="run only this stage"),
     "trials": dict(type=int, default=DEFAULT_SEARCH.trials, help="0 keeps the given settings"),
     "search-seconds": dict(type=float, default=DEFAULT_SEARCH.seconds, help="%(default)s"),
+    "settings-from": dict(help="output folder of an earlier search, whose best settings to use"),
     "files-per-batch": dict(type=int),
     "interval": dict(help="such as '1 minute'; without it, stop after the files that are there"),
     "rows": dict(type=int, default=20, help="how many rows to show"),

@@ -47,10 +47,15 @@ def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.select(*by, F.inline(_report_entries())).where("entry IS NOT NULL")
 
 
+def at_every_threshold(cells: DataFrame) -> DataFrame:
+    """Each row of a small table of counts once for every candidate `threshold_pct`."""
+    candidates = F.sequence(F.lit(LOWEST_THRESHOLD_PCT), F.lit(HIGHEST_THRESHOLD_PCT))
+    return cells.withColumn("threshold_pct", F.explode(candidates))
+
+
 def threshold_sweep(grid: DataFrame, by: Sequence[str]) -> DataFrame:
     """Macro precision, recall and F1 of a `grid_tally` at every candidate `threshold_pct`."""
-    candidates = F.sequence(F.lit(LOWEST_THRESHOLD_PCT), F.lit(HIGHEST_THRESHOLD_PCT))
-    tried = grid.withColumn("threshold_pct", F.explode(candidates))
+    tried = at_every_threshold(grid)
     return confusion(tried, [*by, "threshold_pct"], F.col("threshold_pct") / 100).select(
         *by,
         "threshold_pct",

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.evaluation.tallies import tally
-from lanewise.operators.joins import fits_broadcast, lookup, same_names
+from lanewise.operators.joins import lookup, same_names
+from lanewise.operators.layout import fits_broadcast
 from lanewise.operators.running_totals import running_totals, with_edges_below
 from lanewise.sources.scratch import materialize
 

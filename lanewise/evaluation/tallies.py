@@ -21,15 +21,17 @@ def tally(scores: DataFrame, by: Sequence[str], counted_as: Column | None = None
 
 
 def grid_tally(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A tally of at most 101 rows per group that is exact for thresholds in whole hundredths.
+    """A tally of at most 101 rows per group that is exact for thresholds in whole hundredths."""
+    return tally(scores, by, percent_reached(F.col("probability")) / 100)
 
-    A score counts under the highest hundredth that it reaches. That is decided by comparing with
-    the threshold itself, as multiplying by 100 can round across it.
+
+def percent_reached(probability: Column) -> Column:
+    """The highest threshold, in whole percent, that a score reaches.
+
+    It is decided by comparing with the threshold itself, as multiplying by 100 can round across it.
     """
-    probability = F.col("probability")
     nearest = F.rint(probability * 100)
-    reached = F.when(probability >= nearest / 100, nearest).otherwise(nearest - 1)
-    return tally(scores, by, reached / 100)
+    return F.when(probability >= nearest / 100, nearest).otherwise(nearest - 1)
 
 
 def constant_guess(tallied: DataFrame, by: Sequence[str]) -> DataFrame:

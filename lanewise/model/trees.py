@@ -19,6 +19,8 @@ from lanewise.sources.versioned import VersionedTable
 # Executors then need only NumPy and Arrow, not an installation of this package.
 cloudpickle.register_pickle_by_value(kernel)
 
+MAX_MODELS_AT_ONCE = 200
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -96,9 +98,12 @@ def newest_model(saved_models: DataFrame) -> TreeModel:
 
 
 def all_models(saved_models: DataFrame) -> list[TreeModel]:
-    records = saved_models.toArrow().to_pylist()
+    """The models of a table. They travel to every task, so there is a limit to their number."""
+    records = saved_models.limit(MAX_MODELS_AT_ONCE + 1).toArrow().to_pylist()
     if not records:
         raise MissingInputError("No model has been saved")
+    if len(records) > MAX_MODELS_AT_ONCE:
+        raise InvalidInputError(f"Take the saved models at most {MAX_MODELS_AT_ONCE} at a time")
     return [TreeModel.from_record(record) for record in records]
 
 

@@ -16,12 +16,16 @@ from lanewise.functions.numbers import flag, nan_to_null
 from lanewise.functions.text import city_key, lookup_key, strip
 from lanewise.operators.countries import with_canonical_country
 from lanewise.operators.joins import Skew, lookup, same_names
+from lanewise.operators.layout import fits_one_task
 from lanewise.sources.scratch import materialize
 from lanewise.sources.tables import Tables
 
 DESTINATION_KEY = ("city", "written_country", "region", "market")
 AREA_LEVELS = ("country", "region", "market")
 
+_PLACE = ("city", "country")
+_COMBINATION = (*_PLACE, "region", "market")
+
 
 def count_destinations(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each destination as written, with `first_line_id` and `line_count`, added to `earlier`."""
@@ -69,16 +73,9 @@ def with_centroid(
 def locate_destinations(lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per city, canonical country, region and market, with the point found for it."""
     located = _locate(count_destinations(lines), tables)
-    merged = located.groupBy("city", "country", "region", "market", "point").agg(*_line_totals())
-    return merged.select(
-        "first_line_id",
-        "city",
-        "country",
-        "region",
-        "market",
-        "line_count",
-        *_destination_columns(F.col("point")),
-    )
+    merged = located.groupBy(*_COMBINATION, "point").agg(*_line_totals())
+    coordinates = _destination_columns(F.col("point"))
+    return merged.select("first_line_id", *_COMBINATION, "line_count", *coordinates)
 
 
 def resolve_destinations(counts: DataFrame, tables: Tables) -> DataFrame:
@@ -88,14 +85,8 @@ def resolve_destinations(counts: DataFrame, tables: Tables) -> DataFrame:
     whose first line comes last. Weather is looked up at that point or, where it is unknown, at the
     destination's own.
     """
-    combination = Window.partitionBy("city", "country", "region", "market")
-    place = Window.partitionBy("city", "country")
-    located = (
-        _locate(counts, tables)
-        .repartition("city", "country")
-        .withColumn("_first_seen", F.min("first_line_id").over(combination))
-        .withColumn("_chosen", F.max_by("point", "_first_seen").over(place))
-    )
+    choose = _choose_by_window if fits_one_task(counts) else _choose_by_aggregate
+    located = choose(_locate(counts, tables))
     chosen = F.col("_chosen")
     resolved = located.select(
         *counts.columns,
@@ -157,6 +148,25 @@ def _locate(counts: DataFrame, tables: Tables) -> DataFrame:
     return with_point(named, tables.geocode_store, tables.geo_areas)
 
 
+def _choose_by_window(located: DataFrame) -> DataFrame:
+    """Add the `_chosen` point of each row's city and country, with a single shuffle."""
+    combination, place = Window.partitionBy(*_COMBINATION), Window.partitionBy(*_PLACE)
+    return (
+        located.repartition(*_PLACE)
+        .withColumn("_first_seen", F.min("first_line_id").over(combination))
+        .withColumn("_chosen", F.max_by("point", "_first_seen").over(place))
+    )
+
+
+def _choose_by_aggregate(located: DataFrame) -> DataFrame:
+    """The same for any size. Junk spellings can give one place more rows than a task should get."""
+    located = materialize(located, "located")
+    combinations = located.groupBy(*_COMBINATION, "point").agg(*_line_totals())
+    chosen = combinations.groupBy(*_PLACE).agg(F.max_by("point", "first_line_id").alias("_chosen"))
+    chosen, skew = materialize(chosen, "chosen-points"), Skew("first_line_id")
+    return lookup(located, chosen, same_names(*_PLACE), null_is_key=True, skew=skew)
+
+
 def _line_totals() -> list[Column]:
     return [F.min("first_line_id").alias("first_line_id"), F.sum("line_count").alias("line_count")]
 

@@ -1,7 +1,7 @@
 """From raw order lines to the labelled training table, stage by stage."""
 
 from collections.abc import Sequence
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,15 @@ from lanewise.operators.destinations import (
 )
 from lanewise.operators.joins import Skew
 from lanewise.operators.layout import use_all_cores
-from lanewise.operators.medians import Medians, count_values, fill_gaps, medians_of_counts
+from lanewise.operators.medians import (
+    Medians,
+    count_values,
+    exact_medians,
+    fill_gaps,
+    medians_of_counts,
+)
 from lanewise.operators.weather import point_keys, with_weather
+from lanewise.session import run_together
 from lanewise.sources.tables import Tables
 
 
@@ -57,14 +64,16 @@ class Enrichment:
 
     @cached_property
     def medians(self) -> Medians:
-        raw_counts = count_values(self.tables.order_lines, schemas.RAW_NUMERIC_FEATURES)
-        return feature_medians(raw_counts, self.destinations)
+        of_lines = partial(exact_medians, self.tables.order_lines, schemas.RAW_NUMERIC_FEATURES)
+        steps = [lambda: latitude_median(self.destinations), of_lines]
+        latitude, others = run_together(self.tables.spark, steps)
+        return others | latitude
 
     @cached_property
     def routed(self) -> DataFrame:
         """The lines with calendar features, canonical country, destination and distance."""
-        lines = use_all_cores(self.tables.order_lines, "line_id")
-        return with_route(with_calendar(attach_destinations(lines, self.destinations)))
+        located = attach_destinations(self.tables.order_lines, self.destinations)
+        return with_route(with_calendar(located))
 
     @cached_property
     def with_weather(self) -> DataFrame:
@@ -77,10 +86,17 @@ class Enrichment:
         """`with_weather`, plus economics, penalties, adjusted profit and label; gaps stay open."""
         return with_profit(self.with_weather, self.tables, self.year, self.origin_zone)
 
-    @cached_property
-    def enriched(self) -> DataFrame:
-        """The training table: `line_id`, the features with their gaps filled, and `label`."""
-        return training_table(self.labelled, self.medians)
+    def enriched(self, *, impute: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+        """The training table: `line_id`, the features, `label`, and the SQL expressions in `keep`.
+
+        Without `impute` the numeric gaps stay null, to be filled from the training split later.
+        """
+        medians = self.medians if impute else {}
+        spread = self.tables.replace(order_lines=use_all_cores(self.tables.order_lines, "line_id"))
+        wide = Enrichment(
+            spread, self.year, destinations=self.destinations, origin_zone=self.origin_zone
+        )
+        return training_table(wide.labelled, medians, keep)
 
 
 def label_independently(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -112,18 +128,14 @@ def with_profit(
     return economics.with_label(economics.with_penalties(lines, origin_zone=origin_zone))
 
 
-def feature_medians(raw_counts: DataFrame, destinations: DataFrame) -> dict[str, float]:
-    """The medians that fill gaps. That of the latitude is weighted from the destinations alone."""
+def latitude_median(destinations: DataFrame) -> dict[str, float]:
+    """The median `dest_lat_abs` of the lines, weighted from their destinations alone."""
     latitudes = destinations.select(F.abs("dest_lat").alias("dest_lat_abs"), "line_count")
-    latitude_counts = count_values(latitudes, ["dest_lat_abs"], weight="line_count")
-    return medians_of_counts(raw_counts.unionByName(latitude_counts))
+    return medians_of_counts(count_values(latitudes, ["dest_lat_abs"], weight="line_count"))
 
 
 def training_table(labelled: DataFrame, medians: Medians, keep: Sequence[str] = ()) -> DataFrame:
-    """Fill the gaps and drop profit, item total and penalties, which would give the label away.
-
-    With no medians the numeric gaps stay null, to be filled from the training split later.
-    """
+    """Fill the gaps and drop profit, item total and penalties, which would give the label away."""
     filled = fill_gaps(labelled, schemas.IMPUTED_FEATURES, medians)
     named = filled.withColumns({name: or_unknown(name) for name in schemas.TEXT_FEATURES})
     return named.selectExpr(*schemas.ENRICHED_LINES.names, *keep)

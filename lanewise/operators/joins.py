@@ -1,13 +1,13 @@
 """The many-to-one lookup that every enrichment step is made of."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.session import broadcast_bytes, shuffle_partitions
-from lanewise.sources.files import stored_bytes
+from lanewise.operators.layout import fits_broadcast
+from lanewise.session import shuffle_partitions
 from lanewise.sources.scratch import materialize
 
 # Hot keys are cut into pieces well below a partition's size, as several may hash to the same one.
@@ -27,10 +27,6 @@ class Skew:
     load: DataFrame | None = None
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    return stored_bytes(table) <= broadcast_bytes(table.sparkSession)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -57,6 +53,16 @@ def same_names(*names: str) -> dict[str, Column]:
     return {name: F.col(name) for name in names}
 
 
+def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored `rows` whose key is not in `known`, which may be far larger. Keys are unique.
+
+    An anti-join can broadcast only `known`. Narrowing that to the rows' keys first lets Spark
+    broadcast the small side twice instead of shuffling the large one.
+    """
+    present = known.select(*key).join(rows, list(key), "left_semi")
+    return rows.join(present, list(key), "left_anti").selectExpr(*rows.columns)
+
+
 def _left_join(
     rows: DataFrame, table: DataFrame, on: Mapping[str, Column], null_is_key: bool
 ) -> DataFrame:

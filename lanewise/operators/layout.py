@@ -1,7 +1,8 @@
-"""Two adjustments to how a plan runs. Neither changes any row."""
+"""Size checks, and adjustments to how a plan runs. None of them changes a row."""
 
 from pyspark.sql import DataFrame
 
+from lanewise.session import broadcast_bytes, range_bytes
 from lanewise.sources.files import stored_bytes
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
@@ -10,12 +11,21 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    return stored_bytes(table) <= broadcast_bytes(table.sparkSession)
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all rows together are few enough to be sorted by a single task."""
+    return stored_bytes(rows) <= range_bytes(rows.sparkSession)
+
+
 def split_generated_code(rows: DataFrame) -> DataFrame:
     """End whole-stage code generation here and start it anew, without moving any data.
 
     Spark fuses a chain of broadcast joins and projections into one Java method, and the JVM never
-    compiles a method above 8000 bytes. The whole enrichment is past that size and runs almost three
-    times slower in one piece. Coalescing to more partitions than exist does nothing but divide it.
+    compiles a method above 8000 bytes. The whole enrichment is past that size and runs far slower
+    in one piece. Coalescing to more partitions than exist does nothing but divide it.
     """
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 

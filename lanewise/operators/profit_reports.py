@@ -64,6 +64,23 @@ def hidden_losses(labelled: DataFrame) -> DataFrame:
     return shares.where("main_cause IS NOT NULL")
 
 
+def order_profitability(labelled: DataFrame) -> DataFrame:
+    """Per order, its booked and adjusted profit, and how much its losing lines cost it.
+
+    The amounts cover the lines that have an adjusted profit; `undecided_count` counts the others.
+    """
+    profit = F.col("adjusted_profit")
+    ordered = labelled.where("order_id IS NOT NULL")
+    return ordered.groupBy("order_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(profit < 0).alias("losing_count"),
+        F.count_if(profit.isNull()).alias("undecided_count"),
+        F.sum(F.when(profit.isNotNull(), F.col("order_profit"))).alias("booked_profit"),
+        F.sum(profit).alias("adjusted_profit"),
+        F.sum(F.when(profit < 0, -profit).otherwise(0.0)).alias("lost_on_losing_lines"),
+    )
+
+
 def worst_lanes(labelled: DataFrame, per_country: int = 10) -> DataFrame:
     """Per country, the warehouse-to-city lanes with the greatest total loss."""
     lane = ["city_key", "origin_lat", "origin_lon"]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.operators.joins import PIECES_PER_PARTITION
+from lanewise.operators.layout import fits_one_task
 from lanewise.session import range_bytes, shuffle_partitions
 from lanewise.sources.files import stored_bytes
 from lanewise.sources.scratch import materialize_measured
@@ -34,7 +35,7 @@ def running_totals(
     repeated value is a single row. Neither may be null.
     """
     edges = []
-    if stored_bytes(counts) > range_bytes(counts.sparkSession):
+    if not fits_one_task(counts):
         counts, measured = materialize_measured(counts, "ordered-counts", rows=F.count("*"))
         edges = _range_edges(counts, order_by, measured["rows"])
     order = F.desc(order_by) if descending else F.asc(order_by)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.text import or_unknown
-from lanewise.operators.joins import Skew, fits_broadcast, lookup
+from lanewise.operators.joins import Skew, lookup
+from lanewise.operators.layout import fits_broadcast
 from lanewise.operators.running_totals import running_totals
 from lanewise.sources.scratch import materialize
 

@@ -14,9 +14,15 @@ from lanewise.operators.destinations import (
     count_destinations,
     resolve_destinations,
 )
-from lanewise.operators.enrichment import Enrichment, feature_medians, training_table
-from lanewise.operators.joins import Skew, lookup, same_names
-from lanewise.operators.medians import Medians, count_values, gap_count, medians_table
+from lanewise.operators.enrichment import Enrichment, latitude_median, training_table
+from lanewise.operators.joins import Skew, lookup, same_names, without_keys
+from lanewise.operators.medians import (
+    Medians,
+    count_values,
+    gap_count,
+    medians_of_counts,
+    medians_table,
+)
 from lanewise.session import run_together
 from lanewise.sources import files
 from lanewise.sources.scratch import materialize, scratch_scope
@@ -72,8 +78,7 @@ class IncrementalEnrichment:
     def _receive(self, name: str, lines: DataFrame) -> None:
         """Keep the load's lines, except those that an earlier load has delivered."""
         if self._lines.exists():
-            known = self._lines.read().select("line_id").join(lines, "line_id", "left_semi")
-            lines = lines.join(known, "line_id", "left_anti")
+            lines = without_keys(lines, self._lines.read(), ["line_id"])
         self._lines.append(lines.selectExpr(*_KEPT_LINES.names), name)
 
     def _enrich(self, name: str) -> None:
@@ -87,7 +92,7 @@ class IncrementalEnrichment:
                 partial(self._add_value_counts, lines, name, previous),
             ],
         )
-        medians = feature_medians(value_counts, destinations)
+        medians = medians_of_counts(value_counts) | latitude_median(destinations)
         self._medians.replace(medians_table(spark, schemas.IMPUTED_FEATURES, medians), name)
         if previous:
             lines = lines.unionByName(self._outdated_lines(previous, destinations, medians))

@@ -15,7 +15,7 @@ from lanewise.operators.replies import parse_geocode_replies, parse_weather_repl
 from lanewise.session import run_together
 from lanewise.sources import files, json_caches
 from lanewise.sources.scratch import materialize_measured
-from lanewise.sources.tables import Tables, empty_table
+from lanewise.sources.tables import Tables, empty_table, read_table
 from lanewise.sources.versioned import VersionedTable, publish
 
 logger = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ def refresh_weather(tables: Tables, stores: Stores) -> DataFrame:
 
 
 def import_caches(geocode_cache: str, weather_cache: str, stores: Stores) -> DataFrame:
-    """Replace both stores by the contents of JSON cache files, and list the imported entries.
+    """Upsert the contents of JSON cache files into both stores, and list the imported entries.
 
     A corrupt file is left as it is, skipped, and named in a `corrupt_<store>_files` table.
     """
@@ -128,14 +128,14 @@ def import_caches(geocode_cache: str, weather_cache: str, stores: Stores) -> Dat
 
     def import_geocodes() -> DataFrame:
         entries = load("geocode", geocode_cache, json_caches.GEOCODE_VALUE)
-        return publish(json_caches.geocodes(entries), stores.geocodes.path).selectExpr(
+        return _upserted(stores.geocodes, json_caches.geocodes(entries)).selectExpr(
             "'geocode' AS store_name", "cache_key", *schemas.GEOCODE_STORE.names
         )
 
     def import_weather() -> DataFrame:
         entries = load("weather", weather_cache, json_caches.WEATHER_VALUE)
         degrees = ["lat_e4 / 10000 AS lat", "lon_e4 / 10000 AS lon"]
-        return publish(json_caches.readings(entries), stores.weather.path).selectExpr(
+        return _upserted(stores.weather, json_caches.readings(entries)).selectExpr(
             "'weather' AS store_name", "cache_key", *degrees, "obs_date", "temp_c", "rain_mm"
         )
 
@@ -149,6 +149,12 @@ def _save_changes(table: VersionedTable, before: DataFrame, changes: DataFrame)
     table.upsert(changes)
 
 
+def _upserted(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Upsert the rows, and return them as they were written."""
+    table.upsert(rows)
+    return read_table(table.spark, table.commits()[-1].folder, rows.schema)
+
+
 def _reported(parsed: DataFrame, service: str) -> DataFrame:
     """Write the parsed replies, each once, and log how many were of no use."""
     outcomes = {name: F.count_if(F.col("outcome") == name) for name in ("failed", "malformed")}

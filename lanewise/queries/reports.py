@@ -22,6 +22,11 @@ def hidden_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit_reports.hidden_losses(_labelled(spark, data_dir))
 
 
+def order_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's profit after penalties, and what its losing lines cost it."""
+    return profit_reports.order_profitability(_labelled(spark, data_dir))
+
+
 def worst_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's ten warehouse-to-city lanes with the greatest loss."""
     return profit_reports.worst_lanes(_labelled(spark, data_dir))

@@ -2,10 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_READS_AT_ONCE = 32
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -21,12 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is absent."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, fetched one by one in no order; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -49,19 +54,26 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-def first_line(spark: SparkSession, uri: str, encoding: str) -> str:
-    """The first line of a possibly compressed text file, named as `inputFiles` names it."""
-    jvm = spark._jvm
-    file_system, location = _locate(spark, jvm.java.net.URI(uri))
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
-    codec = codecs.getCodec(location)
-    stream = file_system.open(location)
-    try:
-        stream = codec.createInputStream(stream) if codec else stream
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
+def first_lines(spark: SparkSession, uris: Sequence[str], encoding: str) -> list[str]:
+    """The first line of each possibly compressed text file, named as `inputFiles` names them."""
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    as_uri, as_path = java.net.URI, hadoop.fs.Path
+    decoded, buffered = java.io.InputStreamReader, java.io.BufferedReader
+    conf = spark._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first_line(uri: str) -> str:
+        location = as_path(as_uri(uri))
+        codec = codecs.getCodec(location)
+        stream = location.getFileSystem(conf).open(location)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return buffered(decoded(stream, encoding)).readLine() or ""
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
+        return list(pool.map(first_line, uris))
 
 
 def stored_bytes(frame: DataFrame) -> int:
@@ -73,6 +85,6 @@ def stored_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _locate(spark: SparkSession, path: object) -> tuple:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

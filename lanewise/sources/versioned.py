@@ -47,7 +47,7 @@ class VersionedTable:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = files.list_names(self.spark, files.join(self.path, _MARKERS))
+        markers = sorted(files.list_names(self.spark, files.join(self.path, _MARKERS)))
         parts = (name.split(".", 2) for name in markers if name.startswith("v"))
         return [
             Commit(files.join(self.path, version), change, unquote(tag.removeprefix("tag=")))
@@ -80,7 +80,7 @@ class VersionedTable:
             raise MissingInputError(f"Nothing has been written to {self.path}")
         rows = self._scan([commit for commit in commits if commit.change != "upsert"])
         upserts = [commit for commit in commits if commit.change == "upsert"]
-        return overlay(rows, self._latest_per_key(upserts), self.key) if upserts else rows
+        return _overlay(rows, self._latest_per_key(upserts), self.key) if upserts else rows
 
     def written_as(self, tag: str) -> DataFrame:
         """Only the rows of the write with this tag."""
@@ -99,7 +99,7 @@ class VersionedTable:
         if not commits:
             self.replace(rows, tag)
         elif sum(commit.change == "upsert" for commit in commits) >= MAX_PENDING_UPSERTS:
-            self.replace(overlay(self.read(), rows, self.key), tag)
+            self.replace(_overlay(self.read(), rows, self.key), tag)
         else:
             self.commit(rows.write.parquet, "upsert", tag)
 
@@ -132,14 +132,14 @@ class VersionedTable:
         )
 
 
-def overlay(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changed rows, and those of `rows` whose key is not among them."""
-    untouched = rows.join(changed.select(*key), list(key), "left_anti")
-    return untouched.selectExpr(*rows.columns).unionByName(changed)
-
-
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with the rows, and return them as they were written."""
     table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _overlay(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changed rows, and those of `rows` whose key is not among them."""
+    untouched = rows.join(changed.select(*key), list(key), "left_anti")
+    return untouched.selectExpr(*rows.columns).unionByName(changed)

@@ -1,6 +1,6 @@
 """Assessing what-if deliveries as planners submit them."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,7 @@ from lanewise import schemas
 from lanewise.model.trees import TreeModel
 from lanewise.operators import scenarios
 from lanewise.operators.assessment import assess
+from lanewise.operators.joins import without_keys
 from lanewise.session import run_together
 from lanewise.sources.scratch import materialize
 from lanewise.sources.tables import Tables
@@ -17,8 +18,8 @@ from lanewise.streaming.job import StreamingJob
 class AssessScenarios(StreamingJob):
     """Appends one verdict per request, or one row to `rejected`, however often it is sent.
 
-    A copy may come at any time, so the stream's state keeps every `scenario_id` that it has seen.
-    For large volumes, set Spark's state store provider to RocksDB.
+    A copy may come at any time, so the two tables themselves are the record of what has been
+    answered. Stream state would grow without bound, and send all copies of a request to one task.
     """
 
     schema = schemas.DELIVERY_SCENARIOS
@@ -27,16 +28,17 @@ class AssessScenarios(StreamingJob):
     def __init__(self, tables: Tables, output: str, model: TreeModel):
         super().__init__(tables, output)
         self.model = model
+        self.rejected = self.table("rejected")
         self.geography = scenarios.learn_geography(tables)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["scenario_id"])
-
     def process(self, batch: DataFrame, tag: str) -> None:
         validated = materialize(scenarios.validate(batch), "validated-scenarios")
+        if written := [table for table in (self.result, self.rejected) if table.exists()]:
+            answered = reduce(DataFrame.union, (t.read().select("scenario_id") for t in written))
+            validated = without_keys(validated, answered, ["scenario_id"])
         prepared = scenarios.Scenarios(validated, self.geography, self.tables)
         writes = [
             partial(self.result.append, assess(prepared.features, self.model), tag),
-            partial(self.table("rejected").append, prepared.rejected, tag),
+            partial(self.rejected.append, prepared.rejected, tag),
         ]
         run_together(self.tables.spark, writes)

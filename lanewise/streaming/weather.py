@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lanewise import schemas
+from lanewise.operators.joins import without_keys
 from lanewise.operators.replies import parse_weather_replies
 from lanewise.operators.weather import real_readings
 from lanewise.operators.weather_store import answered_readings
@@ -32,8 +33,5 @@ class RefreshWeather(StreamingJob):
         return answered_readings(parse_weather_replies(stream)).select(*schemas.WEATHER_STORE.names)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        key = list(self.result_key)
         answers = materialize(batch, "answers")
-        # Narrowing the store to the batch's keys first keeps it from being shuffled.
-        untouchable = self.protected.join(answers, key, "left_semi")
-        self.result.upsert(answers.join(untouchable, key, "left_anti"), tag)
+        self.result.upsert(without_keys(answers, self.protected, self.result_key), tag)

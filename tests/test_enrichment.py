@@ -92,7 +92,7 @@ def test_a_city_shares_the_point_of_its_most_recently_introduced_region(make_tab
 def test_physical_order_does_not_matter(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     scattered = tables.replace(order_lines=tables.order_lines.repartition(5, F.hash("line_id")))
-    assert_same_rows(Enrichment(scattered).enriched, Enrichment(tables).enriched, tolerance=0)
+    assert_same_rows(Enrichment(scattered).enriched(), Enrichment(tables).enriched(), tolerance=0)
 
 
 def test_a_trial_run_treats_the_first_lines_as_the_whole_table(spark, sample_dir):
@@ -139,7 +139,7 @@ def test_a_missing_input_is_an_error(make_tables, tmp_path):
 
 
 def test_the_plan_is_one_compiled_pass_over_the_needed_columns(spark, odd_dir, capsys):
-    enriched = Enrichment(Tables(spark, odd_dir)).enriched
+    enriched = Enrichment(Tables(spark, odd_dir)).enriched()
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         one_line = enriched.where("line_id = 5")
         one_line.explain("formatted")

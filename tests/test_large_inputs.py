@@ -8,7 +8,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import Skew, fits_broadcast, lookup, same_names
+from lanewise.operators.joins import Skew, lookup, same_names
+from lanewise.operators.layout import fits_broadcast
 from lanewise.operators.medians import approximate_medians, exact_medians
 from lanewise.operators.running_totals import running_totals
 from lanewise.sources.tables import small_table

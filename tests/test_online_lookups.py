@@ -46,7 +46,7 @@ def test_missing_values_are_fetched_once_and_failures_fall_back(make_tables, tmp
         fetch_missing(tables.order_lines, tables, stores, services)
     fetch_missing(tables.order_lines, tables, stores, services)
 
-    enriched = Enrichment(stores.apply_to(tables)).enriched
+    enriched = Enrichment(stores.apply_to(tables)).enriched()
     lines = keyed(enriched.select("line_id", "dest_lat_abs", "temp_c", "rain_mm"), "line_id")
     assert [lines[number][1:] for number in (1, 2, 3)] == [
         (48.0, 7.0, 1.0),
