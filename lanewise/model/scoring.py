@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lanewise.functions.numbers import flag, nan_to_null, sigmoid
 from lanewise.model.kernel import Ensemble
 from lanewise.model.trees import Feature, TreeModel
-from lanewise.schemas import FEATURES
+from lanewise.schemas import features_among
 
 _ENTRIES = (
     "array<struct<model_id: long, feature_index: int, feature: string, stand_in: boolean, "
@@ -47,7 +47,7 @@ def score_with_each(rows: DataFrame, models: Sequence[TreeModel], keep: Sequence
 
 def aligned_features(rows: DataFrame, models: Sequence[TreeModel], key: str) -> DataFrame:
     """The rows laid out as each model lists its features, with stand-ins for absent ones."""
-    available = _features_of(rows)
+    available = features_among(rows.columns)
     wanted = {(f.name, f.categorical) for m in models for f in m.features if f.name in available}
     texts = sorted(name for name, categorical in wanted if categorical)
     numbers = sorted(name for name, categorical in wanted if not categorical)
@@ -79,7 +79,7 @@ def aligned_features(rows: DataFrame, models: Sequence[TreeModel], key: str) ->
 
 def model_inputs(rows: DataFrame, model: TreeModel, ensemble: Ensemble) -> list[Column]:
     """The columns that the model's trees read, named as its ensemble expects them."""
-    available = _features_of(rows)
+    available = features_among(rows.columns)
     return [
         _feature_value(model, model.features[position], available).alias(column)
         for position, (column, _) in ensemble.inputs.items()
@@ -117,12 +117,7 @@ def _with_margins(rows: DataFrame, models: dict[str, TreeModel], keep: Sequence[
     return map_batches(rows, keep, inputs, outputs, margins)
 
 
-def _features_of(rows: DataFrame) -> set[str]:
-    """Only declared features are offered to a model, never a helper column of the same name."""
-    return set(rows.columns).intersection(FEATURES)
-
-
-def _feature_value(model: TreeModel, feature: Feature, available: set[str]) -> Column:
+def _feature_value(model: TreeModel, feature: Feature, available: Sequence[str]) -> Column:
     if feature.name not in available:
         return F.lit(feature.stand_in)
     value = F.expr(f"try_cast({feature.name} AS {'string' if feature.categorical else 'double'})")

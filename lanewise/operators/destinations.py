@@ -37,6 +37,7 @@ def count_destinations(lines: DataFrame, earlier: DataFrame | None = None) -> Da
     return counted.groupBy(*DESTINATION_KEY).agg(*_line_totals())
 
 
+@cache
 def place_keys() -> dict[str, Column]:
     """The geocode store key of a row with a `city` and a canonical `country`."""
     return {"city_key": city_key("city"), "country_key": lookup_key("country")}
@@ -175,5 +176,6 @@ def _with_coordinates(places: DataFrame) -> DataFrame:
     return places.where("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)")
 
 
+@cache
 def _point(source: str) -> Column:
     return F.struct("lat", "lon", F.lit(source).alias("source"))

@@ -72,19 +72,17 @@ class Enrichment:
     @cached_property
     def routed(self) -> DataFrame:
         """The lines with calendar features, canonical country, destination and distance."""
-        located = attach_destinations(self.tables.order_lines, self.destinations)
-        return with_route(with_calendar(located))
+        return self._route(self.tables.order_lines)
 
     @cached_property
     def with_weather(self) -> DataFrame:
         """`routed`, plus the weather at the destination on the order day."""
-        load = self.destinations.withColumns(point_keys()).select("lat_e4", "lon_e4", "line_count")
-        return with_weather(self.routed, self.tables.weather_store, Skew("line_id", load))
+        return self._add_weather(self.routed)
 
     @cached_property
     def labelled(self) -> DataFrame:
         """`with_weather`, plus economics, penalties, adjusted profit and label; gaps stay open."""
-        return with_profit(self.with_weather, self.tables, self.year, self.origin_zone)
+        return self._label(self.with_weather)
 
     def enriched(self, *, impute: bool = True, keep: Sequence[str] = ()) -> DataFrame:
         """The training table: `line_id`, the features, `label`, and the SQL expressions in `keep`.
@@ -92,11 +90,18 @@ class Enrichment:
         Without `impute` the numeric gaps stay null, to be filled from the training split later.
         """
         medians = self.medians if impute else {}
-        spread = self.tables.replace(order_lines=use_all_cores(self.tables.order_lines, "line_id"))
-        wide = Enrichment(
-            spread, self.year, destinations=self.destinations, origin_zone=self.origin_zone
-        )
-        return training_table(wide.labelled, medians, keep)
+        lines = use_all_cores(self.tables.order_lines, "line_id")
+        return training_table(self._label(self._add_weather(self._route(lines))), medians, keep)
+
+    def _route(self, lines: DataFrame) -> DataFrame:
+        return with_route(with_calendar(attach_destinations(lines, self.destinations)))
+
+    def _add_weather(self, lines: DataFrame) -> DataFrame:
+        load = self.destinations.withColumns(point_keys()).select("lat_e4", "lon_e4", "line_count")
+        return with_weather(lines, self.tables.weather_store, Skew("line_id", load))
+
+    def _label(self, lines: DataFrame) -> DataFrame:
+        return with_profit(lines, self.tables, self.year, self.origin_zone)
 
 
 def label_independently(lines: DataFrame, tables: Tables) -> DataFrame:

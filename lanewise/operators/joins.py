@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.layout import fits_broadcast
-from lanewise.session import shuffle_partitions
+from lanewise.session import broadcast_bytes, shuffle_partitions
+from lanewise.sources.files import stored_bytes
 from lanewise.sources.scratch import materialize
 
 # Hot keys are cut into pieces well below a partition's size, as several may hash to the same one.
@@ -44,10 +46,11 @@ def lookup(
     if fits_broadcast(table):
         return _left_join(rows, F.broadcast(table), on, null_is_key)
     if skew is None:
-        return _left_join(rows, table, on, null_is_key)
+        return _left_join(rows, table.hint(_shuffle_strategy(table)), on, null_is_key)
     return _salted_join(rows, table, on, null_is_key, skew)
 
 
+@cache
 def same_names(*names: str) -> dict[str, Column]:
     """The `on` of a lookup whose key columns are called the same on both sides."""
     return {name: F.col(name) for name in names}
@@ -90,8 +93,15 @@ def _salted_join(
     dealt = dealt.withColumn("_piece", F.pmod(F.xxhash64(skew.row_id), pieces)).drop("_pieces")
     copied = _left_join(table, hot, same_names(*names), null_is_key=True)
     copied = copied.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    joined = _left_join(dealt, copied.drop("_pieces"), {**on, **same_names("_piece")}, null_is_key)
-    return joined.drop("_piece")
+    copied = copied.drop("_pieces").hint(_shuffle_strategy(table))
+    return _left_join(dealt, copied, {**on, **same_names("_piece")}, null_is_key).drop("_piece")
+
+
+def _shuffle_strategy(table: DataFrame) -> str:
+    """Hashing spares the rows a sort. It is safe if each partition of the table is small."""
+    spark = table.sparkSession
+    per_partition = stored_bytes(table) // shuffle_partitions(spark)
+    return "shuffle_hash" if per_partition <= broadcast_bytes(spark) // 2 else "merge"
 
 
 def _hot_keys(load: DataFrame, names: list[str]) -> DataFrame:

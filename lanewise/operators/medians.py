@@ -75,6 +75,12 @@ def fill_gaps(rows: DataFrame, columns: Sequence[str], medians: Medians) -> Data
     )
 
 
+def columns_with_gaps(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    has_gaps = [F.expr(f"bool_or({name} IS NULL OR isnan({name})) AS {name}") for name in columns]
+    found = rows.agg(F.count("*"), *has_gaps).first()
+    return [name for name in columns if found[name]]
+
+
 def gap_count(columns: Sequence[str]) -> Column:
     """How many of the columns are null or NaN in a row."""
     return sum((flag(nan_to_null(name).isNull()) for name in columns), F.lit(0))

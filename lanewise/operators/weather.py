@@ -10,7 +10,7 @@ from lanewise.functions import climate
 from lanewise.functions.geo import from_e4, to_e4
 from lanewise.functions.numbers import flag, nan_to_null, round_to_tenth
 from lanewise.functions.pricing import is_wet
-from lanewise.operators.joins import Skew, lookup
+from lanewise.operators.joins import Skew, lookup, same_names
 from lanewise.operators.layout import split_generated_code
 
 
@@ -48,7 +48,8 @@ def with_weather(rows: DataFrame, weather_store: DataFrame, skew: Skew | None =
     `weather_source` is `store` for a real reading, `estimate` where the store has none, and
     `default` for a row without a point or a day.
     """
-    key = {**point_keys(), "obs_date": F.col("order_date")}
+    key = {**same_names("lat_e4", "lon_e4"), "obs_date": F.col("order_date")}
+    rows = split_generated_code(rows).withColumns(point_keys())
     rows = lookup(rows, real_readings(weather_store), key, skew=skew)
     rows = with_estimate(rows, F.col("weather_lat"), F.month("order_date"))
     return split_generated_code(rows).withColumns(_weather_columns())

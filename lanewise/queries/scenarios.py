@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise import schemas
+from lanewise.model import assessment
 from lanewise.model.scoring import aligned_features
 from lanewise.model.trees import all_models, newest_model
-from lanewise.operators import assessment, markets, scenarios
+from lanewise.operators import markets, scenarios
 from lanewise.plans.assess import prepare_scenarios, run_assessment, run_validation
 from lanewise.sources.scratch import materialize, scratch_path
 from lanewise.sources.tables import Tables

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.model import explain, learning_curve
+from lanewise.model import explain, learning_curve, performance
 from lanewise.model.trees import TreeModel, all_models, newest_model
 from lanewise.operators.enrichment import Enrichment
-from lanewise.plans import score
+from lanewise.plans.score import run_scoring, run_shapley_summary
 from lanewise.sources.scratch import scratch_path
 from lanewise.sources.tables import Tables
 
@@ -13,7 +13,7 @@ from lanewise.sources.tables import Tables
 def score_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's score from the model in use, beside its label."""
     lines, model = _lines_and_model(Tables(spark, data_dir))
-    return score.run_scoring(lines, model, scratch_path(spark, "scores"))
+    return run_scoring(lines, model, scratch_path(spark, "scores"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that move the scores of the order lines most."""
     lines, model = _lines_and_model(Tables(spark, data_dir))
-    return score.run_shapley_summary(lines, model, scratch_path(spark, "explanation"))
+    return run_shapley_summary(lines, model, scratch_path(spark, "explanation"))
 
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,15 @@ def model_quality_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each saved model does on the order lines of each market."""
     tables = Tables(spark, data_dir)
     models = all_models(tables.saved_models)
-    return score.quality_by_market(Enrichment(tables).enriched(), models)
+    return performance.quality_by_market(Enrichment(tables).enriched(), models)
 
 
 def profit_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losses avoided and profits forgone by declining lines below each threshold."""
     tables = Tables(spark, data_dir)
     model = newest_model(tables.saved_models)
-    return score.profit_by_threshold(Enrichment(tables).enriched(keep=["adjusted_profit"]), model)
+    lines = Enrichment(tables).enriched(keep=["adjusted_profit"])
+    return performance.profit_by_threshold(lines, model)
 
 
 def _lines_and_model(tables: Tables) -> tuple[DataFrame, TreeModel]:

@@ -1,5 +1,7 @@
 """Declared layouts of the input tables and of the enriched training table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import types as T
 
 _TEXT = T.StringType()
@@ -186,3 +188,8 @@ IMPUTED_FEATURES = (*RAW_NUMERIC_FEATURES, "dest_lat_abs")
 WEATHER_FEATURES = ("temp_c", "rain_mm", "is_cold", "is_heavy_rain")
 PENALTIES = ("distance_penalty", "weather_penalty", "tariff_penalty", "total_penalty")
 PROFIT_FIGURES = (*PENALTIES, "adjusted_profit", "label")
+
+
+def features_among(columns: Collection[str]) -> list[str]:
+    """The declared features that a table has. No other column is trained on or scored with."""
+    return [name for name in FEATURES if name in columns]

@@ -5,9 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from lanewise import schemas
+from lanewise.model.assessment import assess
 from lanewise.model.trees import TreeModel
 from lanewise.operators import scenarios
-from lanewise.operators.assessment import assess
 from lanewise.operators.joins import without_keys
 from lanewise.session import run_together
 from lanewise.sources.scratch import materialize

@@ -1,8 +1,9 @@
 """Comparing Spark results with each other and with DuckDB."""
 
+import io
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from operator import itemgetter
 from pathlib import Path
 
@@ -60,6 +61,15 @@ def keyed(rows: DataFrame, *key: str) -> dict:
     return by_key
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as it is before any adaptive change."""
+    printed = io.StringIO()
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        with redirect_stdout(printed):
+            rows.select("*").explain(mode)
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Session settings that hold for one block."""

@@ -1,3 +1,5 @@
+import contextlib
+
 import pytest
 
 from lanewise.session import BROADCAST_BYTES, RANGE_BYTES, build_session
@@ -7,13 +9,15 @@ from tests.comparison import sample_data, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """Started in an empty folder, so that workers cannot import the package, as on a cluster."""
     conf = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", conf)
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -60,3 +60,21 @@ def test_enrichment_takes_a_mode_a_limit_and_refreshed_stores(spark, odd_dir, tm
 def test_a_query_is_shown_by_name(odd_dir, capsys):
     assert run(f"query best_threshold --data {odd_dir}") == 0
     assert "macro_f1" in capsys.readouterr().out
+
+
+def test_an_export_is_ingested_loaded_and_experimented_on(spark, odd_dir, tmp_path, capsys):
+    rows = "".join(f"{number},Paris,Francia,{number - 20},10\n" for number in range(60))
+    header = "line_id,Order City,Order Country,Order Profit Per Order,Order Item Total\n"
+    (tmp_path / "export.csv").write_text(header + rows)
+    assert run(f"ingest --input {tmp_path}/export.csv --output {tmp_path}/lines") == 0
+    assert run(f"load --data {odd_dir} --load monday {tmp_path}/lines --output {tmp_path}") == 0
+    assert run(f"experiment fit --input {tmp_path}/enriched --output {tmp_path} {SMALL_MODEL}") == 0
+    assert "probability" in capsys.readouterr().out
+    assert run(f"assess --data {odd_dir} --model {tmp_path}/model --output {tmp_path}") == 0
+    assert read_table(spark, f"{tmp_path}/assessments").count() > 0
+
+
+def test_a_stream_without_a_model_fails_before_it_reads_anything(odd_dir, tmp_path):
+    paths = f"--data {odd_dir} --input {tmp_path} --model {tmp_path}/absent --output {tmp_path}/out"
+    assert run(f"stream assess {paths}") == 1
+    assert not (tmp_path / "out").exists()

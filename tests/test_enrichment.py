@@ -11,10 +11,11 @@ from lanewise.plans.enrich import ClassCounts, OrderSource, run_enrichment
 from lanewise.plans.stores import Stores
 from lanewise.queries.enrichment import TRIAL_LINES, enrich_trial_run
 from lanewise.queries.sql import statements
+from lanewise.session import BROADCAST_BYTES
 from lanewise.sources.enriched import read_enriched
 from lanewise.sources.tables import Tables
 from tests.builders import line
-from tests.comparison import assert_same_rows, keyed, run_sql, settings
+from tests.comparison import assert_same_rows, keyed, plan_of, run_sql, settings
 
 ORDINARY = line(1)
 EVERY_PENALTY = line(
@@ -138,14 +139,15 @@ def test_a_missing_input_is_an_error(make_tables, tmp_path):
         run_enrichment(OrderSource(str(tmp_path / "absent")), make_tables(), str(tmp_path / "out"))
 
 
-def test_the_plan_is_one_compiled_pass_over_the_needed_columns(spark, odd_dir, capsys):
-    enriched = Enrichment(Tables(spark, odd_dir)).enriched()
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        one_line = enriched.where("line_id = 5")
-        one_line.explain("formatted")
-        plan = capsys.readouterr().out
-        one_line.explain("codegen")
+def test_the_plan_is_one_pass_in_the_jvm_over_the_needed_columns(spark, odd_dir):
+    one_line = Enrichment(Tables(spark, odd_dir)).enriched().where("line_id = 5")
+    plan = plan_of(one_line, "formatted")
     assert not re.search(r"\bExchange|Python|Arrow|NestedLoop|Cartesian|remark", plan)
     assert "EqualTo(line_id,5)" in plan
-    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-    assert max(map(int, method_sizes)) < 8000
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "6000", "16000000"])
+def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, broadcast_bytes):
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        code = plan_of(Enrichment(Tables(spark, sample_dir)).enriched(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

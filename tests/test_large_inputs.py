@@ -12,8 +12,9 @@ from lanewise.operators.joins import Skew, lookup, same_names
 from lanewise.operators.layout import fits_broadcast
 from lanewise.operators.medians import approximate_medians, exact_medians
 from lanewise.operators.running_totals import running_totals
+from lanewise.queries.reports import worst_lanes
 from lanewise.sources.tables import small_table
-from tests.comparison import assert_same_rows, keyed, settings
+from tests.comparison import assert_same_rows, keyed, plan_of, settings
 
 SHUFFLE_AS_PLANNED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -42,7 +43,7 @@ def test_a_derived_table_of_unknown_size_is_not_broadcast(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_totals_across_ranges_equal_a_plain_sum(spark, descending, capsys):
+def test_running_totals_across_ranges_equal_a_plain_sum(spark, descending):
     chance = random.Random(3)
     values = sorted({1 - chance.random() ** 9 for _ in range(900)}, reverse=descending)
     groups = {"large": values, "sparse": values[::50], "single": values[:1]}
@@ -54,8 +55,7 @@ def test_running_totals_across_ranges_equal_a_plain_sum(spark, descending, capsy
     sums = {"rows": F.col("count")}
     counts = small_table(spark, rows)
     totals = running_totals(counts, ["group"], "value", sums, descending=descending)
-    totals.explain()
-    assert "_range" in capsys.readouterr().out
+    assert "_range" in plan_of(totals)
     found = keyed(totals, "group", "value")
     for name, members in groups.items():
         expected = list(accumulate(1 + at % 4 for at in range(len(members))))
@@ -63,6 +63,10 @@ def test_running_totals_across_ranges_equal_a_plain_sum(spark, descending, capsy
         assert {found[name, value].rows_total for value in members} == {expected[-1]}
 
 
+def test_a_top_ten_per_country_is_cut_before_the_shuffle(spark, odd_dir):
+    assert "10, Partial" in plan_of(worst_lanes(spark, odd_dir))
+
+
 @pytest.fixture(scope="module")
 def columns():
     chance = random.Random(5)
