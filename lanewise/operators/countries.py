@@ -4,7 +4,8 @@ The dictionary of names is turned into small hash indexes, so a row is resolved
 without a shuffle. The fuzzy tiers are evaluated only for names that miss the exact ones.
 """
 
-from functools import cache
+from functools import cache, lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,26 +45,49 @@ def fuzzy_matches(lines: DataFrame, country_names: DataFrame) -> DataFrame:
     )
 
 
-def _with_exact_match(rows: DataFrame, country_names: DataFrame) -> DataFrame:
-    """Add the stripped `_name` and its `_exact` match as (kind, country)."""
+class _Indexes(NamedTuple):
+    aliases: DataFrame
+    lower_case: DataFrame
+    phrases: DataFrame
+    candidates: DataFrame
+
 
-    def index(name: str, *kinds: str) -> DataFrame:
+@lru_cache(maxsize=4)
+def _indexes(country_names: DataFrame) -> _Indexes:
+    """The plans of the four indexes, built once for jobs that match names again and again."""
+
+    def entries(*kinds: str) -> DataFrame:
+        # The dictionary has a few hundred rows, and in one partition it needs no shuffle.
+        return country_names.where(F.col("kind").isin(*kinds)).coalesce(1)
+
+    def exact(name: str, *kinds: str) -> DataFrame:
         # The smallest struct drops repeated entries and puts abbreviations before official names.
-        entries = _entries(country_names, *kinds).groupBy("spelling")
-        return entries.agg(F.min(F.struct("kind", "country")).alias(name))
+        return entries(*kinds).groupBy("spelling").agg(F.expr(f"min(struct(kind, country)) {name}"))
+
+    official = entries("official").withColumn("folded", _folded("spelling"))
+    return _Indexes(
+        aliases=exact("_alias", "alias"),
+        lower_case=exact("_lower", "abbreviation", "official"),
+        phrases=_unambiguous_phrases(official),
+        candidates=_candidates_by_length(official),
+    )
 
+
+def _with_exact_match(rows: DataFrame, country_names: DataFrame) -> DataFrame:
+    """Add the stripped `_name` and its `_exact` match as (kind, country)."""
+    indexes = _indexes(country_names)
     rows = rows.withColumn("_name", strip_to_null("country"))
-    rows = lookup(rows, index("_alias", "alias"), {"spelling": F.col("_name")})
-    rows = lookup(rows, index("_lower", "abbreviation", "official"), {"spelling": F.lower("_name")})
+    rows = lookup(rows, indexes.aliases, {"spelling": F.col("_name")})
+    rows = lookup(rows, indexes.lower_case, {"spelling": F.lower("_name")})
     return rows.withColumn("_exact", F.coalesce("_alias", "_lower"))
 
 
 def _with_fuzzy_match(rows: DataFrame, country_names: DataFrame) -> DataFrame:
     """Where there is no `_exact` match, add the `_fuzzy` one as (country, method, similarity)."""
-    official = _entries(country_names, "official").withColumn("folded", _folded("spelling"))
+    indexes = _indexes(country_names)
     rows = rows.withColumn("_folded", F.when(F.col("_exact").isNull(), _folded("_name")))
-    rows = lookup(rows, _unambiguous_phrases(official), {"phrase": F.col("_folded")})
-    rows = lookup(rows, _candidates_by_length(official), {"length": F.length("_folded")})
+    rows = lookup(rows, indexes.phrases, {"phrase": F.col("_folded")})
+    rows = lookup(rows, indexes.candidates, {"length": F.length("_folded")})
     return rows.withColumn("_fuzzy", F.coalesce("_words", _most_similar()))
 
 
@@ -72,11 +96,6 @@ def _folded(column: str) -> Column:
     return fold(column)
 
 
-def _entries(country_names: DataFrame, *kinds: str) -> DataFrame:
-    """Part of the dictionary. It has a few hundred rows, and one partition needs no shuffle."""
-    return country_names.where(F.col("kind").isin(*kinds)).coalesce(1)
-
-
 def _unambiguous_phrases(official: DataFrame) -> DataFrame:
     """Every run of whole words that occurs in exactly one official name."""
     phrases = official.withColumn("words", F.split("folded", " ")).selectExpr(

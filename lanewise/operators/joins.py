@@ -14,6 +14,9 @@ from lanewise.sources.scratch import materialize
 
 # Hot keys are cut into pieces well below a partition's size, as several may hash to the same one.
 PIECES_PER_PARTITION = 4
+_TYPICAL_ENTRY_BYTES = 32
+
+Keys = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
@@ -22,7 +25,7 @@ class Skew:
 
     `row_id` is a column with many values; a row's piece follows from it, so a retried task sends
     the row to the same place. `load` has some or all of the lookup table's key columns and a
-    `line_count`. Without it the rows are counted first.
+    `line_count`. Without it the rows are counted first. It affects the plan, never the result.
     """
 
     row_id: str
@@ -32,7 +35,7 @@ class Skew:
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: Mapping[str, Column],
+    on: Keys,
     *,
     null_is_key: bool = False,
     skew: Skew | None = None,
@@ -40,18 +43,25 @@ def lookup(
     """Add the table's other columns to each row; they are null where no key matches.
 
     `on` gives, for each key column of the table, the row's value to look up. Keys must be unique
-    in the table. A table whose stored size is small is broadcast. A larger one is joined by
-    shuffle, with hot keys salted if `skew` is given.
+    in the table. A table whose stored size is small is broadcast, and a larger one is joined by
+    shuffle. With `skew`, many rows have their hot keys salted for that shuffle, and few rows, such
+    as a micro-batch, avoid it by first picking their entries out of the table.
     """
-    if fits_broadcast(table):
-        return _left_join(rows, F.broadcast(table), on, null_is_key)
-    if skew is None:
-        return _left_join(rows, table.hint(_shuffle_strategy(table)), on, null_is_key)
-    return _salted_join(rows, table, on, null_is_key, skew)
+    if skew and not fits_broadcast(table):
+        keys = rows.select(*(value.alias(name) for name, value in on.items()))
+        load = keys.withColumn("line_count", F.lit(1)) if skew.load is None else skew.load
+        row_count = load.agg(F.sum("line_count")).first()[0] or 0
+        if row_count * _TYPICAL_ENTRY_BYTES > broadcast_bytes(table.sparkSession):
+            hot = _hot_keys(load, row_count)
+            return _salted_join(rows, table, on, null_is_key, skew.row_id, hot)
+        wanted = _with_strategy(materialize(keys.distinct(), "wanted-keys"))
+        entries = _join(table, wanted, same_names(*on), null_is_key, "left_semi")
+        table = materialize(entries, "wanted-entries")
+    return _join(rows, _with_strategy(table), on, null_is_key)
 
 
 @cache
-def same_names(*names: str) -> dict[str, Column]:
+def same_names(*names: str) -> Keys:
     """The `on` of a lookup whose key columns are called the same on both sides."""
     return {name: F.col(name) for name in names}
 
@@ -66,52 +76,51 @@ def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(present, list(key), "left_anti").selectExpr(*rows.columns)
 
 
-def _left_join(
-    rows: DataFrame, table: DataFrame, on: Mapping[str, Column], null_is_key: bool
+def _join(
+    rows: DataFrame, table: DataFrame, on: Keys, null_is_key: bool, how: str = "left"
 ) -> DataFrame:
     keys = {name: f"_key_{name}" for name in on}
     matches = [
         value.eqNullSafe(F.col(keys[name])) if null_is_key else value == F.col(keys[name])
         for name, value in on.items()
     ]
-    return rows.join(table.withColumnsRenamed(keys), matches, "left").drop(*keys.values())
-
+    return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Mapping[str, Column], null_is_key: bool, skew: Skew
-) -> DataFrame:
-    """Deal each hot key's rows over several pieces, and copy its table rows to every piece."""
-    load = skew.load
-    if load is None:
-        keys = [value.alias(name) for name, value in on.items()]
-        load = rows.select(*keys, F.lit(1).alias("line_count"))
-    names = [name for name in load.columns if name != "line_count"]
-    hot = F.broadcast(_hot_keys(load, names))
-    pieces = F.coalesce("_pieces", F.lit(1))
 
-    dealt = _left_join(rows, hot, {name: on[name] for name in names}, null_is_key=True)
-    dealt = dealt.withColumn("_piece", F.pmod(F.xxhash64(skew.row_id), pieces)).drop("_pieces")
-    copied = _left_join(table, hot, same_names(*names), null_is_key=True)
-    copied = copied.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    copied = copied.drop("_pieces").hint(_shuffle_strategy(table))
-    return _left_join(dealt, copied, {**on, **same_names("_piece")}, null_is_key).drop("_piece")
+def _with_strategy(table: DataFrame) -> DataFrame:
+    return table.hint(_strategy(table))
 
 
-def _shuffle_strategy(table: DataFrame) -> str:
-    """Hashing spares the rows a sort. It is safe if each partition of the table is small."""
+def _strategy(table: DataFrame) -> str:
+    """Hashing spares the rows a sort, but needs the table, or each partition of it, to be small."""
     spark = table.sparkSession
-    per_partition = stored_bytes(table) // shuffle_partitions(spark)
-    return "shuffle_hash" if per_partition <= broadcast_bytes(spark) // 2 else "merge"
+    size, limit = stored_bytes(table), broadcast_bytes(spark)
+    if size <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size // shuffle_partitions(spark) <= limit // 2 else "merge"
 
 
-def _hot_keys(load: DataFrame, names: list[str]) -> DataFrame:
-    """The keys with more rows than fit one piece, and how many pieces each needs.
+def _hot_keys(load: DataFrame, row_count: int) -> DataFrame:
+    """The keys with more rows than fit one piece, and how many `_pieces` each needs.
 
     Each holds over 1/n of all rows for n pieces in total, so there are fewer than n of them,
     however large the input is.
     """
-    all_pieces = shuffle_partitions(load.sparkSession) * PIECES_PER_PARTITION
-    all_rows = load.agg(F.sum("line_count")).scalar()
-    counts = load.groupBy(*names).agg(F.sum("line_count").alias("_rows"))
-    sized = counts.select(*names, F.ceil(F.col("_rows") / all_rows * all_pieces).alias("_pieces"))
-    return materialize(sized.where("_pieces > 1"), "hot-keys")
+    piece_size = row_count / (shuffle_partitions(load.sparkSession) * PIECES_PER_PARTITION)
+    pieces = F.ceil(F.sum("line_count") / piece_size).alias("_pieces")
+    sized = load.groupBy(*load.drop("line_count").columns).agg(pieces)
+    return F.broadcast(materialize(sized.where("_pieces > 1"), "hot-keys"))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Keys, null_is_key: bool, row_id: str, hot: DataFrame
+) -> DataFrame:
+    """Deal each hot key's rows over its pieces, and copy its table rows to every piece."""
+    names = hot.drop("_pieces").columns
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = _join(rows, hot, {name: on[name] for name in names}, null_is_key=True)
+    dealt = dealt.withColumn("_piece", F.pmod(F.xxhash64(row_id), pieces)).drop("_pieces")
+    copied = _join(table, hot, same_names(*names), null_is_key=True)
+    copied = copied.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    copied = copied.drop("_pieces").hint(_strategy(table))
+    return _join(dealt, copied, {**on, **same_names("_piece")}, null_is_key).drop("_piece")

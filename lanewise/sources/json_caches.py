@@ -5,12 +5,12 @@ A weather entry looks like `"-0.0420_12.5000_2017-03-09": {"temp": 21.4, "rain":
 parsed in parallel, one per task at a time, as a JSON object cannot be split.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.functions.geo import to_e4
-from lanewise.functions.numbers import nan_to_null, parse_decimal
+from lanewise.functions.geo import E4
+from lanewise.functions.numbers import nan_to_null
 from lanewise.schemas import PLACE_DAY_KEY, PLACE_KEY
 from lanewise.sources import files
 from lanewise.sources.tables import empty_table
@@ -56,14 +56,12 @@ def geocodes(entries: DataFrame) -> DataFrame:
 
 def readings(entries: DataFrame) -> DataFrame:
     """Weather entries as store rows with their `cache_key`. Incomplete entries are left out."""
-    parts = entries.withColumn("parts", F.split("cache_key", "_")).withColumns(
-        {"lat": parse_decimal(F.get("parts", 0)), "lon": parse_decimal(F.get("parts", 1))}
-    )
+    parts = entries.withColumn("parts", F.split("cache_key", "_"))
     rows = parts.select(
         "file",
         "cache_key",
-        to_e4(F.col("lat")).alias("lat_e4"),
-        to_e4(F.col("lon")).alias("lon_e4"),
+        _ten_thousandths(F.get("parts", 0)).alias("lat_e4"),
+        _ten_thousandths(F.get("parts", 1)).alias("lon_e4"),
         F.get("parts", 2).try_cast("date").alias("obs_date"),
         F.col("value.temp").alias("temp_c"),
         F.col("value.rain").alias("rain_mm"),
@@ -71,6 +69,10 @@ def readings(entries: DataFrame) -> DataFrame:
     return _one_per_key(rows.dropna(), PLACE_DAY_KEY)
 
 
+def _ten_thousandths(degrees: Column) -> Column:
+    return (degrees.try_cast("decimal(18, 4)") * E4).cast("long")
+
+
 def _one_per_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Where files disagree, the one whose name sorts last wins."""
     others = [name for name in rows.columns if name not in (*key, "file")]

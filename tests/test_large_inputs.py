@@ -13,6 +13,7 @@ from lanewise.operators.layout import fits_broadcast
 from lanewise.operators.medians import approximate_medians, exact_medians
 from lanewise.operators.running_totals import running_totals
 from lanewise.queries.reports import worst_lanes
+from lanewise.session import BROADCAST_BYTES
 from lanewise.sources.tables import small_table
 from tests.comparison import assert_same_rows, keyed, plan_of, settings
 
@@ -35,6 +36,16 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, hot_key):
         assert_same_rows(joined, rows.selectExpr("*", "if(key < 20000, key * 2, NULL) AS value"))
 
 
+def test_few_rows_do_not_shuffle_a_large_table(spark):
+    rows = spark.range(10).selectExpr("id", "nullif(id % 4 * 9000, 0) AS key")
+    table = spark.range(20_000).selectExpr("id AS key", "id * 2 AS value")
+    with settings(spark, {BROADCAST_BYTES: "50000", **SHUFFLE_AS_PLANNED}):
+        assert not fits_broadcast(table)
+        joined = lookup(rows, table, same_names("key"), skew=Skew("id"))
+        assert "Exchange hashpartitioning" not in plan_of(joined)
+    assert_same_rows(joined, rows.selectExpr("*", "if(key < 20000, key * 2, NULL) AS value"))
+
+
 def test_a_derived_table_of_unknown_size_is_not_broadcast(spark):
     ids = spark.range(100_000)
     assert fits_broadcast(ids)
