@@ -7,14 +7,17 @@ from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from lanewise import queries
 from lanewise.errors import InvalidInputError, MissingInputError
+from lanewise.model.assessment import assess
 from lanewise.model.boosting import Settings
 from lanewise.model.trees import TreeModel, load_model
 from lanewise.model.tuning import DEFAULT_SEARCH, Search
+from lanewise.operators.scenarios import TYPED_FIELDS
 from lanewise.plans import experiments, stores
-from lanewise.plans.assess import run_assessment
+from lanewise.plans.assess import prepare_scenarios, run_assessment
 from lanewise.plans.enrich import MODES, OrderSource, ingest_export, run_enrichment
 from lanewise.plans.incremental import IncrementalEnrichment
 from lanewise.plans.live import Services, fetch_missing
@@ -72,8 +75,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Turn order lines into the labelled training table."""
     tables, saved = _tables(spark, args), _stores(spark, args)
-    path = args.input or tables.path("order_lines")
-    lines = OrderSource(path, args.input_format, args.limit).read(spark)
+    lines = _order_source(tables, args).read(spark)
     if services := _services(args):
         fetch_missing(lines, tables, saved, services)
     run_enrichment(
@@ -124,9 +126,26 @@ def _assess(spark: SparkSession, args: Namespace) -> None:
     run_assessment(read_table(spark, path, DELIVERY_SCENARIOS), model, tables, args.output)
 
 
+def _what_if(spark: SparkSession, args: Namespace) -> None:
+    """Assess one delivery for today. A field that is left out takes its default."""
+    tables = _tables(spark, args)
+    model = _model(tables, args)
+    request = spark.range(1).select(
+        F.col("id").alias("scenario_id"),
+        F.localtimestamp().alias("requested_at"),
+        *(F.lit(getattr(args, name)).cast("string").alias(name) for name in TYPED_FIELDS),
+    )
+    prepared = prepare_scenarios(request, tables)
+    if rejected := prepared.rejected.first():
+        raise InvalidInputError(f"Not a number, or out of range: {rejected.errors}")
+    assess(prepared.features, model).drop("scenario_id").show(truncate=False, vertical=True)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Enrich, train and assess, going on after the last finished stage."""
-    Workflow(Tables(spark, args.data), args.output, **_learner(spark, args)).run(args.stage)
+    tables = Tables(spark, args.data)
+    source = _order_source(tables, args) if args.input or args.limit else None
+    Workflow(tables, args.output, source=source, **_learner(spark, args)).run(args.stage)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +191,10 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     return saved.apply_to(tables) if saved else tables
 
 
+def _order_source(tables: Tables, args: Namespace) -> OrderSource:
+    return OrderSource(args.input or tables.path("order_lines"), args.input_format, args.limit)
+
+
 def _model(tables: Tables, args: Namespace) -> TreeModel:
     return load_model(tables.spark, args.model or tables.path("saved_models"))
 
@@ -220,7 +243,10 @@ def _parser() -> ArgumentParser:
     experiment.add_argument("step", choices=EXPERIMENTS)
     command(_score, "input model output", "input-format")
     command(_assess, "data output", "input model stores")
-    command(_run, "data output", f"stage {learner}")
+    what_if = command(_what_if, "data", "model stores")
+    for name in TYPED_FIELDS:
+        what_if.add_argument(f"--{name.replace('_', '-')}")
+    command(_run, "data output", f"stage input input-format limit {learner}")
     command(_refresh, "data stores").add_argument("store", choices=["geocodes", "weather"])
     command(_relabel, "data output", "stores")
     command(_import_caches, "geocode-cache weather-cache stores")

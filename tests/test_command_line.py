@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from lanewise.cli import main
@@ -57,6 +59,13 @@ def test_enrichment_takes_a_mode_a_limit_and_refreshed_stores(spark, odd_dir, tm
     assert geocodes.where("city_key = 'lyon' AND country_key = 'france'").first().lat == 45.7
 
 
+def test_a_single_delivery_gets_a_verdict_or_its_errors(odd_dir, capsys, caplog):
+    assert run(f"what-if --data {odd_dir} --country u.s. --unit-price 40") == 0
+    assert re.search(r"country +\| USA.*verdict", capsys.readouterr().out, re.DOTALL)
+    assert run(f"what-if --data {odd_dir} --quantity two") == 1
+    assert "out of range: quantity" in caplog.text
+
+
 def test_a_query_is_shown_by_name(odd_dir, capsys):
     assert run(f"query best_threshold --data {odd_dir}") == 0
     assert "macro_f1" in capsys.readouterr().out
