@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.evaluation.tallies import tally
+from lanewise.functions.literals import constant_array
 from lanewise.operators.joins import lookup, same_names
 from lanewise.operators.layout import fits_broadcast
 from lanewise.operators.running_totals import running_totals, with_edges_below
@@ -13,7 +14,6 @@ from lanewise.sources.scratch import materialize
 
 _SKETCH_EDGES = 4095
 _SKETCH_ACCURACY = 20_000
-_QUANTILES = [f"{edge / _SKETCH_EDGES}D" for edge in range(_SKETCH_EDGES)]
 
 
 def ranked(tallied: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -49,7 +49,7 @@ def approximate_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFra
     1/3000 of the positives lie, wherever the scores cluster and however rare a class is. With too
     many groups to broadcast their edges, the metrics are computed exactly.
     """
-    quantiles = F.expr(f"array({', '.join(_QUANTILES)})")
+    quantiles = constant_array([edge / _SKETCH_EDGES for edge in range(_SKETCH_EDGES)], "double")
     sketch = F.percentile_approx("probability", quantiles, _SKETCH_ACCURACY)
     edges = scores.where("label = 1").groupBy(*by).agg(F.array_distinct(sketch).alias("edges"))
     edges = materialize(edges, "score-edges")

@@ -4,7 +4,6 @@ Trees are evaluated on Arrow batches where the rows lie, without a shuffle. As a
 model of thousands of splits would be far beyond what the JVM compiles.
 """
 
-import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -12,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from lanewise.functions.literals import constant_array
 from lanewise.functions.numbers import flag, nan_to_null, sigmoid
 from lanewise.model.kernel import Ensemble
 from lanewise.model.trees import Feature, TreeModel
 from lanewise.schemas import features_among
 
-_ENTRIES = (
-    "array<struct<model_id: long, feature_index: int, feature: string, stand_in: boolean, "
-    "text: string, number: double, text_at: int, number_at: int>>"
+_ENTRY = (
+    "struct<model_id: long, feature_index: int, feature: string, stand_in: boolean, "
+    "text: string, number: double, text_at: int, number_at: int>"
 )
 
 
@@ -65,7 +65,7 @@ def aligned_features(rows: DataFrame, models: Sequence[TreeModel], key: str) ->
         F.array(*(F.col(name).cast("string") for name in texts)).alias("texts"),
         F.array(*(F.col(name).try_cast("double") for name in numbers)).alias("numbers"),
     )
-    spread = values.select("*", F.inline(F.from_json(F.lit(json.dumps(entries)), _ENTRIES)))
+    spread = values.select("*", F.inline(constant_array(entries, _ENTRY)))
     return spread.selectExpr(
         "model_id",
         key,

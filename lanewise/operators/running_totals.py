@@ -5,13 +5,13 @@ column is cut into ranges of about equal size. Each range is summed on its own a
 the totals of the ranges before it.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions.literals import constant_array
 from lanewise.operators.joins import PIECES_PER_PARTITION
 from lanewise.operators.layout import fits_one_task
 from lanewise.session import range_bytes, shuffle_partitions
@@ -48,8 +48,7 @@ def running_totals(
             *(F.sum(value).over(whole).alias(f"{name}_total") for name, value in sums.items()),
         )
 
-    edge_type = f"array<{counts.schema[order_by].dataType.simpleString()}>"
-    edge_array = F.from_json(F.lit(json.dumps(edges)), edge_type)
+    edge_array = constant_array(edges, dict(counts.dtypes)[order_by])
     ranged = with_edges_below(counts, "_range", F.col(order_by), edge_array, len(edges))
     in_range = Window.partitionBy(*by, "_range").orderBy(order)
     in_range = in_range.rowsBetween(Window.unboundedPreceding, 0)

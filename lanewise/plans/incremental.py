@@ -85,14 +85,14 @@ class IncrementalEnrichment:
         spark = self.tables.spark
         previous = next(reversed(self.finished_loads()), None)
         lines = self._lines.written_as(name)
-        destinations, value_counts = run_together(
+        destinations, medians = run_together(
             spark,
             [
                 partial(self._add_destinations, lines, name, previous),
-                partial(self._add_value_counts, lines, name, previous),
+                partial(self._add_values, lines, name, previous),
             ],
         )
-        medians = medians_of_counts(value_counts) | latitude_median(destinations)
+        medians |= latitude_median(destinations)
         self._medians.replace(medians_table(spark, schemas.IMPUTED_FEATURES, medians), name)
         if previous:
             lines = lines.unionByName(self._outdated_lines(previous, destinations, medians))
@@ -101,18 +101,20 @@ class IncrementalEnrichment:
         self.enriched.upsert(training_table(labelled, medians), name)
 
     def _add_destinations(self, lines: DataFrame, name: str, previous: str | None) -> DataFrame:
+        """Add the load to the destinations, and return those of all lines so far."""
         earlier = self._destinations.read(as_of=previous) if previous else None
         destinations = resolve_destinations(count_destinations(lines, earlier), self.tables)
         self._destinations.replace(destinations, name)
         return destinations
 
-    def _add_value_counts(self, lines: DataFrame, name: str, previous: str | None) -> DataFrame:
+    def _add_values(self, lines: DataFrame, name: str, previous: str | None) -> dict[str, float]:
+        """Add the load to the value counts, and return the medians of all lines so far."""
         counts = count_values(lines, schemas.RAW_NUMERIC_FEATURES)
         if previous:
             both = counts.unionByName(self._value_counts.read(as_of=previous))
             counts = both.groupBy("feature", "value").agg(F.sum("line_count").alias("line_count"))
         self._value_counts.replace(counts, name)
-        return self._value_counts.read(as_of=name)
+        return medians_of_counts(self._value_counts.read(as_of=name))
 
     def _outdated_lines(
         self, previous: str, destinations: DataFrame, medians: Medians

@@ -10,6 +10,9 @@ scored AS (
     FROM (SELECT *, generate_subscripts(path, 1) AS part FROM paths)
     JOIN (SELECT row_id, label FROM inputs) USING (row_id)
 )
-SELECT part::INT AS tree_count, min(roc_auc) AS roc_auc, avg(pow(probability - label, 2)) AS brier_score
+SELECT
+    part::INT AS tree_count,
+    min(roc_auc) AS roc_auc,
+    avg(pow(probability - label, 2)) AS brier_score
 FROM scored JOIN ($ranking) USING (part)
 GROUP BY part

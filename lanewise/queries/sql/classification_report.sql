@@ -1,6 +1,9 @@
 WITH scored AS (SELECT * FROM test_predictions),
 classes AS ($classes)
-SELECT part AS run_id, if(class = 1, 'profitable', 'loss_making') AS entry, "precision", recall, f1, support
+SELECT
+    part AS run_id,
+    if(class = 1, 'profitable', 'loss_making') AS entry,
+    "precision", recall, f1, support
 FROM classes
 UNION ALL
 SELECT part, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT

@@ -1,6 +1,7 @@
 SELECT
-    CASE WHEN abs(climate_lat) < 15 THEN 'low' WHEN abs(climate_lat) < 30 THEN 'middle' ELSE 'high' END
-        AS band,
+    CASE
+        WHEN abs(climate_lat) < 15 THEN 'low' WHEN abs(climate_lat) < 30 THEN 'middle' ELSE 'high'
+    END AS band,
     if(climate_lat >= 0, 'north', 'south') AS hemisphere,
     climate_month::INT AS obs_month,
     count(*) AS reading_count,

@@ -37,7 +37,8 @@ SELECT
     written,
     raw_name,
     coalesce(a.country, b.country, o.country, by_words, by_similarity, 'Unknown') AS canonical,
-    CASE WHEN by_words NOT NULL THEN 'words' WHEN by_similarity NOT NULL THEN 'similar' END AS method,
+    CASE WHEN by_words NOT NULL THEN 'words' WHEN by_similarity NOT NULL THEN 'similar' END
+        AS method,
     coalesce(a.kind, b.kind, o.kind, if(method IS NULL, 'none', 'fuzzy')) AS matched_by,
     best_similarity
 FROM names

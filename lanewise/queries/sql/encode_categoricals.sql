@@ -1,7 +1,7 @@
 WITH texts AS (
     SELECT coalesce(COLUMNS([
-        'payment_type', 'shipping_mode', 'category', 'region', 'city', 'country', 'market', 'segment',
-        'department'
+        'payment_type', 'shipping_mode', 'category', 'region', 'city', 'country', 'market',
+        'segment', 'department'
     ]), 'Unknown')
     FROM clean_lines
 )

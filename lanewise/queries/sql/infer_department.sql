@@ -2,7 +2,8 @@ SELECT
     scenario_id,
     category,
     CASE
-        WHEN regexp_matches(lower(category), 'computer|electronic|camera|video game') THEN 'Technology'
+        WHEN regexp_matches(lower(category), 'computer|electronic|camera|video game')
+            THEN 'Technology'
         WHEN contains(lower(category), 'book') THEN 'Book Shop'
         WHEN contains(lower(category), 'pet') THEN 'Pet Shop'
         WHEN regexp_matches(lower(category), 'health|beauty') THEN 'Health and Beauty '

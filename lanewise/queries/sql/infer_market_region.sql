@@ -1,4 +1,6 @@
-WITH spellings AS (SELECT scenario_id, city, country AS written FROM validate_scenarios WHERE accepted),
+WITH spellings AS (
+    SELECT scenario_id, city, country AS written FROM validate_scenarios WHERE accepted
+),
 with_market AS (
     SELECT
         scenario_id,
@@ -19,7 +21,8 @@ with_market AS (
 )
 SELECT
     placed.* EXCLUDE (usual_region, country_region),
-    coalesce(history.region, usual_region, country_region, default_region, 'Western Europe') AS region,
+    coalesce(history.region, usual_region, country_region, default_region, 'Western Europe')
+        AS region,
     CASE
         WHEN history.region NOT NULL THEN 'city_history'
         WHEN usual_region NOT NULL THEN 'country_history'

@@ -11,8 +11,11 @@ offered AS MATERIALIZED (
         model_id,
         row_id,
         listed.name AS feature,
-        if(given.name NOT NULL, text, if(categorical, 'Unknown', coalesce(train_median, 0)::VARCHAR))
-            AS text
+        CASE
+            WHEN given.name NOT NULL THEN text
+            WHEN categorical THEN 'Unknown'
+            ELSE coalesce(train_median, 0)::VARCHAR
+        END AS text
     FROM (SELECT row_id FROM inputs) CROSS JOIN listed LEFT JOIN given USING (row_id, name)
 ),
 walk AS (

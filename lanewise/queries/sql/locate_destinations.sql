@@ -12,7 +12,8 @@ SELECT
     coalesce(if(s.lat NOT NULL, 'store', NULL), c.area_level, r.area_level, m.area_level, 'none')
         AS coord_source
 FROM places
-LEFT JOIN (SELECT * FROM stored_geocodes WHERE lat + lon NOT NULL) AS s USING (city_key, country_key)
+LEFT JOIN (SELECT * FROM stored_geocodes WHERE lat + lon NOT NULL) AS s
+    USING (city_key, country_key)
 LEFT JOIN centroids AS c ON c.area_level = 'country' AND c.area_name = country
 LEFT JOIN centroids AS r ON r.area_level = 'region' AND r.area_name = trim(region, $white_space)
 LEFT JOIN centroids AS m ON m.area_level = 'market' AND m.area_name = trim(market, $white_space)

@@ -14,7 +14,9 @@ WITH flaws AS (
         abs(origin_lat) > 90 OR abs(origin_lon) > 180 AS bad_origin,
         line_id NOT IN (
             SELECT original
-            FROM (SELECT * EXCLUDE (line_id), min(line_id) AS original FROM order_lines GROUP BY ALL)
+            FROM (
+                SELECT * EXCLUDE (line_id), min(line_id) AS original FROM order_lines GROUP BY ALL
+            )
         ) AS repeated_line
     FROM clean_lines AS line
     JOIN (SELECT line_id, country AS written_country FROM order_lines) USING (line_id)

@@ -8,8 +8,10 @@ WITH replies AS (
             AND coalesce(json_type(document, '$.daily'), 'OBJECT') = 'OBJECT'
             AND coalesce(json_type(temps), 'NULL') IN ('NULL', 'ARRAY')
             AND coalesce(json_type(rains), 'NULL') IN ('NULL', 'ARRAY')
-            AND coalesce(json_type(temps, '$[0]'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
-            AND coalesce(json_type(rains, '$[0]'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
+            AND coalesce(json_type(temps, '$[0]'), 'NULL')
+                IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
+            AND coalesce(json_type(rains, '$[0]'), 'NULL')
+                IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
             AS well_formed,
         coalesce(try_cast(temps ->> '$[0]' AS DOUBLE), 15) AS found_temp,
         coalesce(try_cast(rains ->> '$[0]' AS DOUBLE), 0) AS found_rain

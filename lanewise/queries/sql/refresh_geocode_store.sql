@@ -22,7 +22,9 @@ decided AS (
 SELECT
     city_key,
     country_key,
-    CASE action WHEN 'kept' THEN stored.lat WHEN 'fallback' THEN centroid.lat ELSE best.lat END AS lat,
-    CASE action WHEN 'kept' THEN stored.lon WHEN 'fallback' THEN centroid.lon ELSE best.lon END AS lon,
+    CASE action WHEN 'kept' THEN stored.lat WHEN 'fallback' THEN centroid.lat ELSE best.lat END
+        AS lat,
+    CASE action WHEN 'kept' THEN stored.lon WHEN 'fallback' THEN centroid.lon ELSE best.lon END
+        AS lon,
     action
 FROM decided

@@ -25,8 +25,10 @@ checked AS (
         if(abs(lon) <= 180, lon, NULL) AS origin_lon,
         coalesce(country, 'France') AS country,
         coalesce(city, 'Paris') AS city,
-        if(shipping_mode IN ('Same Day', 'First Class', 'Second Class'), shipping_mode, 'Standard Class')
-            AS shipping_mode,
+        CASE
+            WHEN shipping_mode IN ('Same Day', 'First Class', 'Second Class') THEN shipping_mode
+            ELSE 'Standard Class'
+        END AS shipping_mode,
         if(day_count >= 1, day_count, NULL) AS scheduled_days,
         coalesce(category, 'Electronics') AS category,
         if(units >= 1, units, NULL) AS quantity,

@@ -1,4 +1,7 @@
-SELECT lat_e4, lon_e4, obs_date, if(temp_c IS NULL, 'absent', 'marker') AS reason, count(*) AS line_count
+SELECT
+    lat_e4, lon_e4, obs_date,
+    if(temp_c IS NULL, 'absent', 'marker') AS reason,
+    count(*) AS line_count
 FROM (
     SELECT
         round(climate_lat * 10000)::BIGINT AS lat_e4,
