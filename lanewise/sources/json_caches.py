@@ -27,9 +27,16 @@ def read_entries(spark: SparkSession, path: str, value_type: str) -> DataFrame:
     if not files.exists(spark, path):
         layout = f"file string, cache_key string, value {value_type}"
         return empty_table(spark, StructType.fromDDL(layout))
-    entries = F.from_json("value", f"map<string, {value_type}>", {"allowNonNumericNumbers": "true"})
-    parsed = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), entries.alias("entries")
+    # Spark's parser ignores whatever follows the first value. A member placed after the text, the
+    # text's own hash, comes out right only if the file was one whole object.
+    seal = F.xxhash64("value")
+    sealed = F.format_string('{"entries": %s, "seal": %s}', "value", seal)
+    layout = f"entries map<string, {value_type}>, seal long"
+    document = F.from_json(sealed, layout, {"allowNonNumericNumbers": "true"})
+    texts = spark.read.text(path, wholetext=True)
+    parsed = texts.select("_metadata.file_path", "value", F.inline(F.array(document))).select(
+        F.col("file_path").alias("file"),
+        F.when(F.col("seal") == seal, F.col("entries")).alias("entries"),
     )
     spread = parsed.withColumn("corrupt", F.col("entries").isNull()).select(
         "file", "corrupt", F.explode_outer("entries").alias("cache_key", "value")

@@ -105,7 +105,14 @@ def test_json_caches_are_imported_and_corrupt_files_skipped(spark, stores, tmp_p
     (folder / "1.json").write_text(json.dumps(first, indent=2, ensure_ascii=False), "utf-8")
     (folder / "2.json").write_text(json.dumps({"twice|x": [2, 2]}))
     (folder / "3.json").write_text("{}")
-    (folder / "cut.json").write_text('{"lost|x": [1, 2], "cut|x": [3,')
+    corrupt = {
+        "cut.json": '{"lost|x": [1, 2], "cut|x": [3,',
+        "closed_early.json": '{"first|x": [1, 2]}, "second|x": [3, 4]}',
+        "mistyped.json": '{"fine|x": [1, 2], "bad|x": "oops", "last|x": [3, 4]}',
+        "list.json": "[1]",
+    }
+    for name, text in corrupt.items():
+        (folder / name).write_text(text)
     listing = jobs.import_caches(str(folder), str(tmp_path / "absent.json"), stores)
 
     assert sorted(map(tuple, stores.geocodes.read().collect())) == [
@@ -114,8 +121,9 @@ def test_json_caches_are_imported_and_corrupt_files_skipped(spark, stores, tmp_p
         ("twice", "x", 2.0, 2.0),
     ]
     assert (listing.count(), stores.weather.read().count()) == (3, 0)
-    (reported,) = read_table(spark, f"{stores.folder}/corrupt_geocode_files").collect()
-    assert reported.file.endswith("cut.json") and (folder / "cut.json").exists()
+    reported = read_table(spark, f"{stores.folder}/corrupt_geocode_files").collect()
+    assert sorted(Path(row.file).name for row in reported) == sorted(corrupt)
+    assert {name: (folder / name).read_text() for name in corrupt} == corrupt
 
 
 def test_weather_cache_keys_become_store_keys(stores, tmp_path):
