@@ -34,6 +34,13 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and return its full URI, which means the same anywhere."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears all at once on every file system and object store."""
     file_system, location = _locate(spark, path)
