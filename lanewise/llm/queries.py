@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from lanewise.llm import tables
 from lanewise.llm.decontamination import is_contaminated, with_benchmark_overlap
 from lanewise.llm.hamming_search import nearest_codes, sign_code
+from lanewise.llm.line_dedup import without_repeated_lines
 from lanewise.llm.main_text import fit_block_weights, with_main_text
+from lanewise.llm.near_dedup import Similarity, near_duplicate_groups
+from lanewise.llm.packing import pack_documents
 from lanewise.llm.pii import find_personal_data
+from lanewise.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity_model, is_held_out, judge_toxicity
 from lanewise.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -28,6 +32,37 @@ URL_RULES = (
 )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned without the labels of the held-out third.
+
+    `predicted` cuts all scores at 0.7; `rejected` uses the `threshold` of the document's language.
+    """
+    documents, held_out = tables.documents(spark, data_dir), is_held_out(F.col("doc_id"))
+    labels = tables.labels(spark, data_dir).where(~held_out)
+    judged = judge_toxicity(documents, labels, fit_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return judged.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose words are 80% alike with those of an earlier line."""
+    cleaned = without_repeated_lines(tables.documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select(
+        "doc_id",
+        "text",
+        F.col("n_lines").cast("long"),
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        F.concat_ws(",", F.col("removed_lines").cast("array<string>")).alias("removed_lines"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, among documents linked by four-word shingles that are 80% alike."""
+    return near_duplicate_groups(tables.documents(spark, data_dir), Similarity(shingle_words=4))
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
     pages = tables.pages(spark, data_dir)
@@ -74,6 +109,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
+    pieces = pack_documents(tables.documents(spark, data_dir))
+    checked = pieces.withColumn("token_ids", F.crc32("token_ids"))
+    return checked.withColumnRenamed("token_ids", "ids_crc32")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to archives in the shared folder, and list the records read back."""
     folder = scratch_path(spark, "archives")

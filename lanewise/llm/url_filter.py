@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.layout import store
+from lanewise.llm.words import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
@@ -63,8 +64,7 @@ class TreeSettings:
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case; else empty."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1)
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1))
 
 
 def url_path(url: Column) -> Column:

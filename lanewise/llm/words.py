@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from lanewise.llm.ragged import bounds_of, from_binary, portions, ranges, sums
 
@@ -21,6 +23,11 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _PORTION_BYTES = 1 << 18
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case and all other letters as they are, like `Words`."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers under which similar inputs look unrelated."""
     values = values ^ (values >> np.uint64(30))
@@ -31,6 +38,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hash_spans(data: bytes | np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, which are read eight at a time."""
+    eight_bytes_at = np.ndarray(len(data), "<u8", b"".join((data, bytes(8))), strides=1)
+
+    def load(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        block = eight_bytes_at[places] & _LOW_BYTES.take(left, mode="clip")
+        return block + left.view(np.uint64) * GOLDEN
+
+    state = load(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    blocks = (lengths[longer] - 1) >> 3
+    span, offset = np.repeat(longer, blocks), 8 * ranges(1, blocks)
+    rest = load(starts[span] + offset, lengths[span] - offset)
+    state[longer] += sums(mix(rest), bounds_of(blocks))
+    return mix(state)
+
+
 def text_portions(texts: pa.Array, size: int = _PORTION_BYTES) -> Iterator[slice]:
     """Whole texts in groups of about `size` bytes."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), size)
@@ -57,25 +81,15 @@ class Words:
             string.ascii_uppercase.encode() + separators,
             string.ascii_lowercase.encode() + b" " * len(separators),
         )
-        folded = b"".join((b" ", self.data, b" " * 8)).translate(folding)
+        folded = b"".join((b" ", self.data, b" ")).translate(folding)
         inside = np.frombuffer(folded, np.uint8) != ord(" ")
         self.starts, self.ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
         self.bounds = np.searchsorted(self.starts, self.text_starts)
-        self._eight_bytes_at = np.ndarray(len(self.data), "<u8", folded, offset=1, strides=1)
+        self._folded = folded
 
     def hashes(self, leading_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first `leading_bytes`."""
         lengths = self.ends - self.starts
         if leading_bytes:
             lengths = np.minimum(lengths, leading_bytes)
-        state = self._load(self.starts, lengths) + lengths.view(np.uint64) * GOLDEN
-
-        longer = np.flatnonzero(lengths > 8)
-        blocks = (lengths[longer] - 1) >> 3
-        word, offset = np.repeat(longer, blocks), 8 * ranges(1, blocks)
-        rest = self._load(self.starts[word] + offset, lengths[word] - offset)
-        state[longer] += sums(mix(rest + offset.view(np.uint64) * GOLDEN), bounds_of(blocks))
-        return mix(state)
-
-    def _load(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return self._eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")
+        return hash_spans(self._folded, self.starts + 1, lengths)
