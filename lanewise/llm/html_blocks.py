@@ -40,6 +40,8 @@ _CONTENT_WORDS = set("article content entry main post story".split())
 _HEADER_WORDS = {"header"}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits; eight are already beyond any code point.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 UNCLAIMED, NAMED_CONTENT, MAIN, ARTICLE = range(4)
 
@@ -66,7 +68,7 @@ class Block:
 def split_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks in page order, and the elements with parents first; element 0 is the page."""
     splitter = _Splitter()
-    splitter.feed(html)
+    splitter.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     splitter.close()
     splitter.end_block()
     return splitter.blocks, splitter.elements
