@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.components import smallest_reachable
 from lanewise.llm.layout import among, not_among, one_row_per_id, store
-from lanewise.llm.posting_lists import PostingLists, RankedLists, leading_pairs, whole_lists
+from lanewise.llm.posting_lists import (
+    PostingLists,
+    RankedLists,
+    leading_pairs,
+    postings_of,
+    whole_lists,
+)
 from lanewise.llm.ragged import (
     binary_array,
     bounds_of,
@@ -155,7 +161,7 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _prefixes(sketches: DataFrame, least_collisions: int) -> DataFrame:
-    """The documents that may have a partner, each with the `keys` of the lists it has to merge."""
+    """The documents that may have a partner, each with the `prefix` of lists that it has to merge."""
     postings = sketches.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("doc_id", F.xxhash64("coordinate", "value").alias("key"))
     shared = store(postings.groupBy("key").count().where("count > 1"), "shared-coordinates")
@@ -163,7 +169,8 @@ def _prefixes(sketches: DataFrame, least_collisions: int) -> DataFrame:
     shortest_first = F.sort_array(F.collect_list(F.struct("count", "key"))).alias("lists")
     listed = postings.join(shared, "key").groupBy("doc_id").agg(shortest_first)
     needed = F.size("lists") - least_collisions + 1
-    keys = listed.where(needed > 0).select("doc_id", F.slice("lists.key", 1, needed).alias("keys"))
+    prefix = F.slice("lists.key", 1, needed).alias("prefix")
+    keys = listed.where(needed > 0).select("doc_id", prefix)
     return sketches.select("doc_id", "size", "digest", "bitmap").join(keys, "doc_id")
 
 
@@ -173,7 +180,8 @@ def _connect(prefixes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     The first pass links each document to a few earlier ones. Further passes compare only across
     components, with a higher limit, until no document has a candidate that it has not tried.
     """
-    lists = PostingLists(_postings(prefixes.withColumn("component", F.col("doc_id"))), ["doc_id"])
+    unconnected = prefixes.withColumn("component", F.col("doc_id"))
+    lists = PostingLists(postings_of(unconnected), ["doc_id"])
     laid_out, sees_whole_lists = lists.within_pieces(), not lists.any_cut
     roots = prefixes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).limit(0)
     limit = _FIRST_LIMIT
@@ -192,17 +200,14 @@ def _connect(prefixes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         sees_whole_lists, limit = True, limit * _LIMIT_GROWTH
 
 
-def _postings(prefixes: DataFrame) -> DataFrame:
-    return prefixes.withColumn("key", F.explode("keys")).drop("keys")
-
-
 def _mixed_lists(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
     """The postings of lists that span several components.
 
     A list's largest component has a null `component`: it only waits for the others to visit.
     """
     placed = prefixes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    postings = _postings(placed.withColumn("component", F.coalesce("root", "doc_id")).drop("root"))
+    placed = placed.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+    postings = postings_of(placed, with_preceding=True)
     shares = postings.groupBy("key", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
     mixed = shares.groupBy("key").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")

@@ -19,6 +19,7 @@ from lanewise.llm.ragged import owners, portions, ranges, run_starts
 from lanewise.operators.joins import PIECES_PER_PARTITION
 from lanewise.session import shuffle_partitions
 
+_PRECEDING_KEYS = 4
 _SAMPLED_ONE_IN = 16
 _SMALLEST_PIECE = 256
 _POSTINGS_PER_PARTITION = 2_000_000
@@ -26,6 +27,19 @@ _POSTINGS_AT_ONCE = 30_000
 _PAIRS_AT_ONCE = 1 << 16
 
 
+def postings_of(members: DataFrame, with_preceding: bool = False) -> DataFrame:
+    """A row for each `position` and `key` of each member's `prefix`.
+
+    Near copies meet in most of their lists. `with_preceding` adds the keys just before this one,
+    by which a pair knows that it has met already and is reported about once instead.
+    """
+    postings = members.select("*", F.posexplode("prefix").alias("position", "key"))
+    if with_preceding:
+        keys = (F.get("prefix", F.col("position") - back) for back in range(1, _PRECEDING_KEYS + 1))
+        postings = postings.withColumn("preceding", F.array(*keys))
+    return postings.drop("prefix")
+
+
 class PostingLists:
     """Postings by their integer `key`, with every long list cut into pieces.
 
@@ -113,6 +127,11 @@ class RankedLists:
         self.rows, self._places = batch.take(order), places[order]
         self.ranks = ranks[order]
         self.seekers = np.flatnonzero(visiting[order]) if has_visitors else np.arange(len(order))
+        self._preceding = self._present = None
+        if "preceding" in batch.schema.names:
+            keys = self.rows["preceding"].flatten()
+            self._preceding = keys.fill_null(0).to_numpy().reshape(len(order), -1)
+            self._present = keys.is_valid().to_numpy(zero_copy_only=False).reshape(len(order), -1)
 
     def pairs(
         self,
@@ -136,8 +155,14 @@ class RankedLists:
                 slots = owners(lengths[portion]) + portion.start
                 partners = ranges(starts[portion], lengths[portion])
                 found = passing(seekers[slots], partners)
+                if self._preceding is not None:
+                    found = found[~self._have_met(seekers[slots[found]], partners[found])]
                 nth = np.arange(len(found)) - np.searchsorted(slots[found], slots[found])
                 if len(taken := found[nth < wanted[slots[found]]]):
                     np.subtract.at(wanted, slots[taken], 1)
                     yield seekers[slots[taken]], partners[taken]
             starts, reach = starts + lengths, min(4 * reach, _PAIRS_AT_ONCE)
+
+    def _have_met(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        equal = self._preceding[ones, :, None] == self._preceding[others, None, :]
+        return (equal & self._present[ones, :, None] & self._present[others, None, :]).any((1, 2))
