@@ -38,7 +38,7 @@ _UNKNOWN_URL = "about:blank"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _LARGEST_SAMPLE_BYTES = 64 << 10
 _FEWEST_SAMPLES = 64
-_BATCH_BYTES = 4 << 20
+_READ_BYTES, _BATCH_BYTES = 64 << 10, 4 << 20
 
 _INDEX = pa.schema(
     {"page_id": pa.int64(), "archive": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -238,19 +238,30 @@ def _write_file(
 
 
 def _read_file(uri: str) -> Iterator[dict]:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = FileSystem.from_uri(quote(uri, _URL_PUNCTUATION))
     with file_system.open_input_file(path) as file:
-        frames = _decompressor(file).stream_reader(file, read_across_frames=True)
-        stream = io.BufferedReader(frames)
-        while version := stream.readline():
-            header = _read_fields(stream)
-            block = stream.read(int(header.get("content-length", 0)))
-            if not version.startswith(b"WARC/") or stream.read(4) != b"\r\n\r\n":
-                raise ValueError(f"{uri} holds a record that is cut off or malformed")
+        for frame in _frames(file, uri):
+            record = io.BytesIO(frame)
+            header = _read_fields(record)
+            block = record.read(int(header.get("content-length", 0)))
+            if not frame.startswith(b"WARC/") or record.read() != b"\r\n\r\n":
+                raise ValueError(f"{uri} has a frame that is not exactly one record")
             if header["warc-type"] in ("response", "revisit"):
                 yield _parse_record(header, block, uri)
 
 
+def _frames(file: BinaryIO, uri: str) -> Iterator[bytes]:
+    decompressor, pending = _decompressor(file), b""
+    while pending := pending or file.read(_READ_BYTES):
+        frame, parts = decompressor.decompressobj(), []
+        while not frame.eof:
+            if not (pending := pending or file.read(_READ_BYTES)):
+                raise ValueError(f"{uri} is cut off")
+            parts.append(frame.decompress(pending))
+            pending = frame.unused_data
+        yield b"".join(parts)
+
+
 def _decompressor(file: BinaryIO) -> zstandard.ZstdDecompressor:
     """Take the dictionary from the head of a file, if it has one."""
     if file.read(4) != _DICTIONARY_FRAME:
