@@ -16,7 +16,7 @@ from itertools import groupby
 from operator import add, attrgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lanewise.functions.literals import constant_array
@@ -33,16 +33,16 @@ _CONTEXT_SHAPES = (r"(?:^|[.!?\n])\s*$", r"[:=]\W*$")
 # What is assumed until the data says more: a labeler is right in 17 cases of 20, and a candidate
 # that nobody votes on is more likely harmless than not.
 _ASSUMED_CASES, _ASSUMED_RELIABILITY, _ASSUMED_SHARE = 20, 0.85, 0.3
-_RELIABILITY_RANGE, _SHARE_RANGE = (0.55, 0.99), (0.1, 0.35)
+_RELIABILITY_RANGE, _SHARE_RANGE = (0.55, 0.99), (0.2, 0.35)
 _MOST_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
-class SpanModel:
-    """Each labeler's estimated reliability, and the classifier's weights for each of `KINDS`."""
+class KindModel:
+    """For one of `KINDS`: each labeler's estimated reliability, and the classifier's weights."""
 
     reliabilities: dict[str, float]
-    weights: list[list[float]]
+    weights: list[float]
 
 
 def find_personal_data(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -59,8 +59,8 @@ def find_personal_data(documents: DataFrame, keep: Sequence[str] = ("doc_id",))
     """
     proposed = documents.select(F.struct(*keep).alias("row"), candidates(F.col("text")).alias("found"))
     proposed = store(proposed, "span-candidates")
-    model = fit_span_model(proposed.select(F.inline("found")))
-    answered = F.col("row").withField("spans", accepted_spans(F.col("found"), model))
+    models = fit_span_models(proposed.select(F.inline("found")))
+    answered = F.col("row").withField("spans", accepted_spans(F.col("found"), models))
     return proposed.select(F.inline(F.array(answered)))
 
 
@@ -73,52 +73,35 @@ def candidates(text: Column) -> Column:
     return F.concat(*(F.coalesce(found, F.array()) for found in triggered))
 
 
-def fit_span_model(found: DataFrame) -> SpanModel:
+def fit_span_models(found: DataFrame) -> list[KindModel]:
     """Fit the labelers' reliabilities and the span classifier to a table of all `candidates`."""
     counted = sorted(found.groupBy("kind", "votes", "shape").count().collect())
-    shape_count = len(_VALUE_SHAPES) + len(_CONTEXT_SHAPES)
-    kinds = np.array([row.kind for row in counted], int)
-    ballots = np.array([row.votes for row in counted]).reshape(-1, len(LABELERS))
-    shapes = np.array([[1, *row.shape] for row in counted]).reshape(-1, 1 + shape_count)
-    counts = np.array([row["count"] for row in counted], float)
-    reliabilities, soft_labels = estimate_reliabilities(kinds, ballots, counts)
-
-    # A vote weighs the same for every kind; the constant and the shapes are each kind's own.
-    own = np.eye(len(KINDS))[kinds, :, None] * shapes[:, None, :]
-    features = np.hstack((ballots, own.reshape(len(kinds), len(KINDS) * shapes.shape[1])))
-    unvoted = [_log_odds(_ASSUMED_SHARE), *[0.0] * shape_count]
-    prior = np.concatenate((_log_odds(reliabilities), unvoted * len(KINDS)))
-    fitted = fit_logistic(features, soft_labels, counts, prior, stiffness=5.0)
-    shared, by_kind = fitted[: len(LABELERS)], fitted[len(LABELERS) :].reshape(len(KINDS), -1)
-    weights = [[*shared.tolist(), *row] for row in by_kind.tolist()]
-    return SpanModel(dict(zip(LABELERS, reliabilities.tolist())), weights)
-
-
-def estimate_reliabilities(
-    kinds: np.ndarray, ballots: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    return [_fit_kind([row for row in counted if row.kind == kind]) for kind in range(len(KINDS))]
+
+
+def estimate_reliabilities(ballots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """How often each labeler is right when it votes, and each ballot's chance of being personal.
 
-    Labelers are taken to err independently. Row i of `ballots` was cast `counts[i]` times.
+    Row i of `ballots` was cast `counts[i]` times. Labelers are taken to err independently, so
+    their reliability shows in how they agree; a lone vote tells nothing about it.
     """
-    reliabilities = np.full(ballots.shape[1], _ASSUMED_RELIABILITY)
-    shares = np.full(len(KINDS), _ASSUMED_SHARE)
-    cast, proposed = counts @ (ballots != 0), np.bincount(kinds, counts, len(KINDS))
+    reliabilities, share = np.full(ballots.shape[1], _ASSUMED_RELIABILITY), _ASSUMED_SHARE
+    telling = counts * (np.count_nonzero(ballots, axis=1) > 1)
+    cast = telling @ (ballots != 0)
     for _ in range(_MOST_ITERATIONS):
-        personal = sigmoid(_log_odds(shares)[kinds] + ballots @ _log_odds(reliabilities))
-        right = (counts * personal) @ (ballots > 0) + (counts * (1 - personal)) @ (ballots < 0)
-        before = np.concatenate((reliabilities, shares))
+        before = [*reliabilities, share]
+        personal = sigmoid(_log_odds(share) + ballots @ _log_odds(reliabilities))
+        right = (telling * personal) @ (ballots > 0) + (telling * (1 - personal)) @ (ballots < 0)
         reliabilities = _estimate(right, cast, _ASSUMED_RELIABILITY, _RELIABILITY_RANGE)
-        positives = np.bincount(kinds, counts * personal, len(KINDS))
-        shares = _estimate(positives, proposed, _ASSUMED_SHARE, _SHARE_RANGE)
-        if np.allclose(before, np.concatenate((reliabilities, shares))):
+        share = _estimate(counts @ personal, counts.sum(), _ASSUMED_SHARE, _SHARE_RANGE)
+        if np.allclose(before, [*reliabilities, share]):
             break
     return reliabilities, personal
 
 
-def accepted_spans(found: Column, model: SpanModel) -> Column:
+def accepted_spans(found: Column, models: Sequence[KindModel]) -> Column:
     """The spans to report among a text's `candidates`."""
-    weights = constant_array(model.weights, "array<double>")
+    weights = constant_array([model.weights for model in models], "array<double>")
     is_base = constant_array([kind.base for kind in KINDS], "boolean")
     names = constant_array([kind.name for kind in KINDS], "string")
 
@@ -156,6 +139,17 @@ def accepted_spans(found: Column, model: SpanModel) -> Column:
     return F.transform(ordered, lambda span: span.withField("kind", names[span.kind]))
 
 
+def _fit_kind(counted: list[Row]) -> KindModel:
+    shape_count = len(_VALUE_SHAPES) + len(_CONTEXT_SHAPES)
+    features = np.array([[*row.votes, 1, *row.shape] for row in counted])
+    features = features.reshape(-1, len(LABELERS) + 1 + shape_count)
+    counts = np.array([row["count"] for row in counted], float)
+    reliabilities, soft_labels = estimate_reliabilities(features[:, : len(LABELERS)], counts)
+    prior = np.array([*_log_odds(reliabilities), _log_odds(_ASSUMED_SHARE), *[0.0] * shape_count])
+    weights = fit_logistic(features, soft_labels, counts, prior, stiffness=5.0)
+    return KindModel(dict(zip(LABELERS, reliabilities.tolist())), weights.tolist())
+
+
 def _proposals(text: Column, kind: Kind) -> Column:
     """The leftmost non-overlapping matches of a kind's pattern.
 
