@@ -11,16 +11,17 @@ from lanewise.llm.layout import store
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For a table of linked pairs, each `node` that reaches a smaller one, and the smallest `root`."""
+    """From linked pairs, each `node` that reaches a smaller one, with the smallest as `root`."""
     ends = links.toDF("one", "other").where("one != other")
-    edges = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
+    edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
     edges = store(edges, "edges")
     while True:
         lowest = store(_lowest_neighbours(edges), "lowest-neighbours")
         # Large star: every node moves on to the lowest neighbour of its own lower neighbour.
         onward = edges.join(lowest.toDF("root", "lowest"), "root", "left")
         moved = F.col("lowest").isNotNull().alias("moved")
-        edges = store(onward.select("node", F.coalesce("lowest", "root").alias("root"), moved), "edges")
+        root = F.coalesce("lowest", "root").alias("root")
+        edges = store(onward.select("node", root, moved), "edges")
         if edges.where("moved").isEmpty() and edges.count() == lowest.count():
             return edges.drop("moved")
         edges = store(_small_star(edges), "edges")

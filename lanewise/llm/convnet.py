@@ -95,7 +95,8 @@ def gradients(weights: Weights, keys: list[np.ndarray], labels: np.ndarray) -> d
     error = (scores - labels) / len(labels)
     by_filter = np.outer(error, weights["output"]) * (hidden > 0)
     peak_words = sequence[peaks[:, :, None] + np.arange(weights["filters"].shape[1])]
-    by_word = by_filter[:, :, None, None] * weights["filters"][:, :, : weights["embeddings"].shape[1]]
+    dimensions = weights["embeddings"].shape[1]
+    by_word = by_filter[:, :, None, None] * weights["filters"][:, :, :dimensions]
     real = peak_words > 0
     rows = _buckets(keys[peak_words[real] - 1], len(weights["embeddings"]))
     return {
@@ -128,7 +129,10 @@ def _buckets(keys: np.ndarray, count: int, half: int = 0) -> np.ndarray:
 
 
 def _initial_weights(
-    keys: list[np.ndarray], labels: np.ndarray, settings: NetworkSettings, random: np.random.Generator
+    keys: list[np.ndarray],
+    labels: np.ndarray,
+    settings: NetworkSettings,
+    random: np.random.Generator,
 ) -> Weights:
     text_counts = np.zeros((settings.count_buckets, 2), np.min_scalar_type(len(labels)))
     for text, label in zip(keys, labels):

@@ -134,7 +134,8 @@ def _overlaps(
         own = letters[bounds[row] : bounds[row + 1]]
         matches = list(automaton.iter(own)) if own and patterns else []
         hits = [(last + 1 - patterns[number][0], last + 1) for last, number in matches]
-        items = {item for number in {number for _, number in matches} for item in patterns[number][1]}
+        occurring = {number for _, number in matches}
+        items = {item for number in occurring for item in patterns[number][1]}
         if known:
             hits += [(passage["first_word"], passage["end_word"]) for passage in known["passages"]]
             items.update(known["item_ids"])

@@ -10,6 +10,7 @@ sentence among menus goes.
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +86,7 @@ def with_main_text(pages: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS)
 def main_text(html: str, weights: Sequence[float] = DEFAULT_WEIGHTS) -> str:
     blocks, elements = split_page(html)
     terminals = [
-        round(_CAPACITY_PER_LOG_ODDS * (markup + sum(w * x for w, x in zip(weights, _shape(block)))))
+        round(_CAPACITY_PER_LOG_ODDS * (markup + sum(map(mul, weights, _shape(block)))))
         for block, markup in zip(blocks, _markup_evidence(blocks, elements))
     ]
     content = source_side(terminals, _smoothness_edges(blocks, elements))

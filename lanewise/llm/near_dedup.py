@@ -93,7 +93,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     roots = _connect(store(prefixes, "signature-prefixes"), texts, similarity)
 
     members = sketches.select("doc_id", "size").join(copies, "doc_id", "left")
-    members = members.withColumn("node", F.coalesce("original", "doc_id")).join(roots, "node", "left")
+    members = members.withColumn("node", F.coalesce("original", "doc_id"))
+    members = members.join(roots, "node", "left")
     component = F.coalesce("root", "node")
     return members.select(
         "doc_id",
@@ -155,13 +156,15 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Each document whose set an earlier one has too, with the earliest as its `original`."""
     sets = sketches.select("doc_id", "sum1", "sum2")
-    firsts = sets.groupBy("sum1", "sum2").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    firsts = sets.groupBy("sum1", "sum2").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
     paired = sets.join(store(firsts.where("n > 1"), "repeated-sets"), ["sum1", "sum2"])
     return paired.where("doc_id != original").select("doc_id", "original")
 
 
 def _prefixes(sketches: DataFrame, least_collisions: int) -> DataFrame:
-    """The documents that may have a partner, each with the `prefix` of lists that it has to merge."""
+    """The documents that may have a partner, each with the `prefix` of lists it has to merge."""
     postings = sketches.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("doc_id", F.xxhash64("coordinate", "value").alias("key"))
     shared = store(postings.groupBy("key").count().where("count > 1"), "shared-coordinates")

@@ -1,6 +1,6 @@
 """Packs tokenized documents, in order, into windows with little padding and few bad cuts.
 
-The corpus is divided into shards of consecutive ids, which Spark deals to tasks. In a shard, dynamic
+The corpus is divided into shards of consecutive ids, which Spark deals to tasks. In each, dynamic
 programming picks the cuts that minimise the padding plus a penalty for each cut inside a document.
 """
 
@@ -97,7 +97,8 @@ def allowed_cuts(
     forced = np.repeat(natural[:-1], counts) + stride * ranges(1, counts)
 
     kinds = (document_bounds, sentence_bounds, forced)
-    penalties = np.repeat((0, packing.sentence_penalty, packing.forced_penalty), list(map(len, kinds)))
+    costs = (0, packing.sentence_penalty, packing.forced_penalty)
+    penalties = np.repeat(costs, [len(kind) for kind in kinds])
     positions, firsts = np.unique(np.concatenate(kinds), return_index=True)
     return positions.tolist(), penalties[firsts].tolist()
 
@@ -143,7 +144,7 @@ def _shard_edges(texts: DataFrame, shard_bytes: int) -> list[int]:
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         texts = (text.as_py() for text in batch["text"])
-        yield from zip(batch["shard"].to_numpy().tolist(), batch["doc_id"].to_numpy().tolist(), texts)
+        yield from zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), texts)
 
 
 def _runs(rows: Iterable[tuple], run_bytes: int) -> Iterator[tuple[np.ndarray, pa.Array]]:

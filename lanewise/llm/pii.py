@@ -57,7 +57,8 @@ def find_personal_data(documents: DataFrame, keep: Sequence[str] = ("doc_id",))
     A null or empty text has no spans. Every row is answered on its own, so ids may be null or
     repeated. Columns outside `keep` are ignored, and a kept one named `spans` is replaced.
     """
-    proposed = documents.select(F.struct(*keep).alias("row"), candidates(F.col("text")).alias("found"))
+    found = candidates(F.col("text")).alias("found")
+    proposed = documents.select(F.struct(*keep).alias("row"), found)
     proposed = store(proposed, "span-candidates")
     models = fit_span_models(proposed.select(F.inline("found")))
     answered = F.col("row").withField("spans", accepted_spans(F.col("found"), models))

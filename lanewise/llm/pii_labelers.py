@@ -201,7 +201,8 @@ KINDS = (
         "spelled_email",
         trigger=r"at[\])]",
         pattern=(
-            rf"(?<!{_MAILBOX}){_MAILBOX}++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"
+            rf"(?<!{_MAILBOX}){_MAILBOX}++ ?[\[(]at[\])] ?"
+            r"[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"
         ),
         cues=_MAIL_CUES,
         well_formed=_true_if(r"dot[\])]"),

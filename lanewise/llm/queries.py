@@ -67,7 +67,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
     pages = tables.pages(spark, data_dir)
     extracted = with_main_text(pages, fit_block_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by `URL_RULES`, else by templates that they and spam words label."""
+    """Judge every page by `URL_RULES`, else by templates that those and spam words label."""
     pages = tables.pages(spark, data_dir).select("page_id", "url")
     templates = learn_templates(pages, seed_label(F.col("url"), URL_RULES))
     return with_url_verdict(pages, templates, URL_RULES).drop("url")

@@ -18,7 +18,8 @@ def parity_bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """
     words = 1 << np.ceil(np.log2(np.clip(sizes / 64, 1, _WIDEST_BITMAP_WORDS))).astype(np.int64)
     bounds = bounds_of(64 * words)
-    bits = (hashes.view(np.int64) & np.repeat(64 * words - 1, sizes)) + np.repeat(bounds[:-1], sizes)
+    bits = hashes.view(np.int64) & np.repeat(64 * words - 1, sizes)
+    bits += np.repeat(bounds[:-1], sizes)
     flipped = np.bincount(bits, minlength=bounds[-1]).astype(np.uint8) & 1
     return binary_array(np.packbits(flipped, bitorder="little"), bounds // 8)
 

@@ -1,4 +1,4 @@
-"""Token ids from a byte-level BPE tokenizer, which is asked only about words it has not just seen."""
+"""Token ids from a byte-level BPE tokenizer, which is asked only about words not seen lately."""
 
 import os
 import re

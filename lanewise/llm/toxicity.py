@@ -67,7 +67,8 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, pooling: float =
     counts = scores.join(_known(labels), "doc_id").groupBy("lang", "toxic", level).count()
     cut = F.explode(F.sequence(F.lit(1), F.lit(_GRID - 1))).alias("cut")
     wrong = ((F.col("level") >= F.col("cut")) != (F.col("toxic") == 1)).cast("long")
-    tried = store(counts, "score-levels").select("*", cut).withColumn("errors", wrong * F.col("count"))
+    tried = store(counts, "score-levels").select("*", cut)
+    tried = tried.withColumn("errors", wrong * F.col("count"))
 
     overall = tried.groupBy("cut").agg(F.sum("errors") / F.sum("count")).collect()
     rates = constant_array([rate for _, rate in sorted(overall)], "double")
@@ -75,7 +76,8 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, pooling: float =
     cost = F.sum("errors") + pooling * F.get(rates, F.col("cut") - 1)
     cost += 5 * F.abs(threshold - DEFAULT_THRESHOLD)
     costs = tried.groupBy("lang", "cut").agg(cost.alias("cost"))
-    return costs.groupBy("lang").agg(F.min_by(threshold, F.struct("cost", "cut")).alias("threshold"))
+    cheapest = F.min_by(threshold, F.struct("cost", "cut"))
+    return costs.groupBy("lang").agg(cheapest.alias("threshold"))
 
 
 def judge_toxicity(documents: DataFrame, labels: DataFrame, model: Weights) -> DataFrame:

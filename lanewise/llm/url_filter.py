@@ -4,6 +4,7 @@ The tree grows a level at a time from counts of distinct path shapes, never from
 themselves, so a host with a third of all pages weighs no more on a task than its shapes do.
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,14 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.layout import store
-from lanewise.llm.words import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
 
 # Words that mark gambling, pharmacy, adult and advertising addresses.
 SPAM_WORDS = (
-    "ads adserver bets betting casino cialis escort jackpot payday pills poker porn slots viagra xxx"
+    "ads adserver bets betting casino cialis escort jackpot payday pills poker porn slots viagra "
+    "xxx"
 ).split()
 
 # Parts of a path that vary by their very form, and the wildcards that replace them, in this order.
@@ -64,7 +65,8 @@ class TreeSettings:
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case; else empty."""
-    return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1))
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1)
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:

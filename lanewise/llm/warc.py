@@ -87,7 +87,9 @@ def write_archives(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"))
     digests = pages.select(
-        "page_id", F.unhex(F.sha2("payload", 256)).alias("digest"), F.length("payload").alias("size")
+        "page_id",
+        F.unhex(F.sha2("payload", 256)).alias("digest"),
+        F.length("payload").alias("size"),
     )
     digests = store(digests, "payload-digests")
 
@@ -139,7 +141,9 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
 def _revisits(digests: DataFrame, from_bytes: int) -> DataFrame:
     eligible = digests.where(F.col("size") >= from_bytes)
-    copies = eligible.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+    copies = eligible.groupBy("digest").agg(
+        F.max("page_id").alias("refers_to"), F.count("*").alias("n")
+    )
     paired = eligible.join(store(copies.where("n > 1"), "repeated-payloads"), "digest")
     return paired.where("page_id != refers_to").select("page_id", "refers_to")
 
@@ -229,7 +233,7 @@ def _write_file(
     with file_system.open_output_stream(unfinished, None, buffer_size=1 << 20) as file:
         file.write(start)
         for page_id, frame in frames:
-            index.append({"page_id": page_id, "archive": uri, "offset": offset, "length": len(frame)})
+            index.append(dict(zip(_INDEX.names, (page_id, uri, offset, len(frame)))))
             offset += file.write(frame)
             if offset >= limit:
                 break
