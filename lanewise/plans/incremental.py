@@ -32,6 +32,7 @@ from lanewise.sources.versioned import VersionedTable
 logger = logging.getLogger(__name__)
 
 _KEPT_LINES = StructType([f for f in schemas.ORDER_LINES if f.name not in ("order_id", "remark")])
+_KEY = ("line_id",)
 _COORDINATES = ("dest_lat", "dest_lon", "weather_lat", "weather_lon")
 
 
@@ -47,12 +48,12 @@ class IncrementalEnrichment:
     """
 
     def __init__(self, tables: Tables, folder: str, year: int = rules.HISTORY_YEAR):
-        def table(name: str, schema: StructType | None = None, *key: str) -> VersionedTable:
-            return VersionedTable(tables.spark, files.join(folder, name), schema, key)
+        def table(name: str, **layout) -> VersionedTable:
+            return VersionedTable(tables.spark, files.join(folder, name), **layout)
 
         self.tables, self.year = tables, year
-        self.enriched = table("enriched", schemas.ENRICHED_LINES, "line_id")
-        self._lines = table("order_lines", _KEPT_LINES)
+        self.enriched = table("enriched", schema=schemas.ENRICHED_LINES, key=_KEY, keeps="all")
+        self._lines = table("order_lines", schema=_KEPT_LINES, keeps="all")
         self._destinations = table("destinations")
         self._value_counts = table("value_counts")
         self._medians = table("medians")
@@ -78,7 +79,7 @@ class IncrementalEnrichment:
     def _receive(self, name: str, lines: DataFrame) -> None:
         """Keep the load's lines, except those that an earlier load has delivered."""
         if self._lines.exists():
-            lines = without_keys(lines, self._lines.read(), ["line_id"])
+            lines = without_keys(lines, self._lines.read(), _KEY)
         self._lines.append(lines.selectExpr(*_KEPT_LINES.names), name)
 
     def _enrich(self, name: str) -> None:

@@ -47,6 +47,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    (file_system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
+        raise OSError(f"Could not rename {path} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for one that the running process has made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that is removed when the application ends, or earlier."""
 
@@ -62,10 +75,13 @@ class TemporaryFolder:
 
 
 def first_lines(spark: SparkSession, uris: Sequence[str], encoding: str) -> list[str]:
-    """The first line of each possibly compressed text file, named as `inputFiles` names them."""
+    """The first line of each possibly compressed text file, named as `inputFiles` names them.
+
+    A line that ends in a carriage return and a line feed keeps both.
+    """
     java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
     as_uri, as_path = java.net.URI, hadoop.fs.Path
-    decoded, buffered = java.io.InputStreamReader, java.io.BufferedReader
+    scanner = java.util.Scanner
     conf = spark._jsc.hadoopConfiguration()
     codecs = hadoop.io.compress.CompressionCodecFactory(conf)
 
@@ -75,7 +91,7 @@ def first_lines(spark: SparkSession, uris: Sequence[str], encoding: str) -> list
         stream = location.getFileSystem(conf).open(location)
         try:
             stream = codec.createInputStream(stream) if codec else stream
-            return buffered(decoded(stream, encoding)).readLine() or ""
+            return scanner(stream, encoding).findWithinHorizon(r"[^\r\n]*(\r\n)?", 0) or ""
         finally:
             stream.close()
 

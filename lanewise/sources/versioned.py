@@ -2,10 +2,13 @@
 
 Each write goes to a new folder under the table's path and counts only once an empty marker file
 names it. A stopped job therefore leaves the previous contents whole, and a job may read the table
-that it is replacing. Nothing is ever deleted; `superseded` lists what a retention policy may drop.
-A table has one writer at a time.
+that it is replacing. A table has one writer at a time.
+
+A version that is no longer needed leaves the table. If this very process wrote it, it is removed.
+Anything older is set aside in `_superseded`, which readers skip, for its owner to keep or drop.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,15 +24,24 @@ from lanewise.sources import files
 
 Change = Literal["replace", "append", "upsert"]
 
-_MARKERS = "_commits"
+_MARKERS, _SET_ASIDE = "_commits", "_superseded"
+_VERSION = re.compile(r"v\d{8}-[0-9a-f]{8}")
 # Reads pay for every pending upsert, so after this many the table is rewritten as one version.
 MAX_PENDING_UPSERTS = 16
+# This many appends of like size are merged, so their number grows with the logarithm of all.
+APPENDS_PER_MERGE = 16
+
+_written_here: set[str] = set()
 
 
 class Commit(NamedTuple):
+    """A finished write. It takes the place of the earlier ones from number `since` on."""
+
     folder: str
     change: Change
     tag: str
+    number: int
+    since: int
 
 
 @dataclass(frozen=True)
@@ -38,25 +50,29 @@ class VersionedTable:
 
     A write may carry a `tag`, such as a load name or batch number. A tag is committed together
     with its data and only once, which makes a repeated write harmless.
+
+    A table `keeps` its `current` versions, also the `previous` ones that a reader may still be
+    using, or `all`. Only in the last case do all tags stay known and readable.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     key: Sequence[str] = ()
+    keeps: Literal["current", "previous", "all"] = "previous"
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = sorted(files.list_names(self.spark, files.join(self.path, _MARKERS)))
-        parts = (name.split(".", 2) for name in markers if name.startswith("v"))
-        return [
-            Commit(files.join(self.path, version), change, unquote(tag.removeprefix("tag=")))
-            for version, change, tag in parts
-        ]
+        """The finished writes that are kept, oldest first."""
+        markers = files.list_names(self.spark, files.join(self.path, _MARKERS))
+        return [self._parse(marker) for marker in sorted(markers) if _VERSION.match(marker)]
 
     def exists(self) -> bool:
         return bool(self.commits())
 
+    def version(self) -> int:
+        """How many writes have finished."""
+        return max((commit.number for commit in self.commits()), default=0)
+
     def tags(self) -> list[str]:
         return [commit.tag for commit in self.commits() if commit.tag]
 
@@ -65,13 +81,7 @@ class VersionedTable:
         commits = self.commits()
         if as_of is not None:
             commits = commits[: [commit.tag for commit in commits].index(as_of) + 1]
-        replaced = [at for at, commit in enumerate(commits) if commit.change == "replace"]
-        return commits[max(replaced, default=0) :]
-
-    def superseded(self) -> list[str]:
-        """Folders of finished writes that are no longer part of the table."""
-        current = self.current()
-        return [commit.folder for commit in self.commits() if commit not in current]
+        return _in_force(commits)
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """A snapshot of the rows, which later writes do not change."""
@@ -91,7 +101,11 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows whose keys, if the table has a key, are new."""
-        self.commit(rows.write.parquet, "append", tag)
+        commits = self.current()
+        merged = [] if self.keeps == "all" else _due_for_merging(commits)
+        if merged:
+            rows = self._scan(merged).unionByName(rows)
+        self.commit(rows.write.parquet, "append", tag, merged[0].since if merged else None)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows, or replace those with the same key. Only the given rows are written."""
@@ -103,16 +117,47 @@ class VersionedTable:
         else:
             self.commit(rows.write.parquet, "upsert", tag)
 
-    def commit(self, write: Callable[[str], None], change: Change, tag: str = "") -> None:
+    def commit(
+        self, write: Callable[[str], None], change: Change, tag: str = "", since: int | None = None
+    ) -> None:
         """Have `write` fill a new folder and make it part of the table, unless the tag is taken."""
         commits = self.commits()
         if tag and any(commit.tag == tag for commit in commits):
             return
-        version = f"v{len(commits) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        version = f"v{commits[-1].number + 1 if commits else 1:08d}-{uuid.uuid4().hex[:8]}"
+        _written_here.add(files.join(self.path, version))
         write(files.join(self.path, version))
-        marker = f"{version}.{change}.tag={quote(tag, safe='')}"
+        marker = f"{version}.{change}{f'-{since}' if since else ''}.tag={quote(tag, safe='')}"
         files.create_marker(self.spark, files.join(self.path, _MARKERS, marker))
 
+        own = self._parse(marker)
+        if self.keeps != "all" and own.since < own.number:
+            previous = _in_force(commits) if self.keeps == "previous" else []
+            self._keep_only({commit.folder for commit in previous + _in_force([*commits, own])})
+
+    def _parse(self, marker: str) -> Commit:
+        version, kind, tag = marker.split(".", 2)
+        number, (change, _, merged_since) = int(version[1:9]), kind.partition("-")
+        since = 0 if change == "replace" else int(merged_since or number)
+        tag = unquote(tag.removeprefix("tag="))
+        return Commit(files.join(self.path, version), change, tag, number, since)
+
+    def _keep_only(self, kept: set[str]) -> None:
+        """Take the markers and then the files of all other versions out of the table."""
+        gone = set()
+        for folder in (files.join(self.path, _MARKERS), self.path):
+            for name in sorted(files.list_names(self.spark, folder)):
+                match = _VERSION.match(name)
+                if not match or (version := files.join(self.path, match[0])) in kept:
+                    continue
+                if version in _written_here:
+                    files.remove(self.spark, files.join(folder, name))
+                else:
+                    aside = files.join(self.path, _SET_ASIDE, name)
+                    files.rename(self.spark, files.join(folder, name), aside)
+                gone.add(version)
+        _written_here.difference_update(gone)
+
     def _scan(self, commits: list[Commit]) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*(commit.folder for commit in commits))
@@ -134,11 +179,29 @@ class VersionedTable:
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with the rows, and return them as they were written."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema)
+    table = VersionedTable(rows.sparkSession, path, rows.schema, keeps="current")
     table.replace(rows)
     return table.read()
 
 
+def _in_force(commits: list[Commit]) -> list[Commit]:
+    standing = []
+    for commit in commits:
+        standing = [*(earlier for earlier in standing if earlier.number < commit.since), commit]
+    return standing
+
+
+def _due_for_merging(commits: list[Commit]) -> list[Commit]:
+    """The last appends, if together with a new one they fill a whole tier."""
+    merged, writes = [], 1
+    while True:
+        tier = commits[: len(commits) - len(merged)][1 - APPENDS_PER_MERGE :]
+        alike = [c for c in tier if c.change == "append" and c.number - c.since + 1 == writes]
+        if len(alike) < APPENDS_PER_MERGE - 1:
+            return merged
+        merged, writes = alike + merged, writes * APPENDS_PER_MERGE
+
+
 def _overlay(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changed rows, and those of `rows` whose key is not among them."""
     untouched = rows.join(changed.select(*key), list(key), "left_anti")

@@ -35,7 +35,28 @@ def test_appends_and_upserts_build_on_the_last_replacement(table, rows):
     assert contents(table.read()) == [("a", 3), ("b", 1), ("c", 3), ("d", 2)]
     assert contents(snapshot) == [("a", 1), ("b", 1), ("c", 1)]
     assert contents(table.read(as_of="load 1/3.")) == contents(snapshot)
-    assert table.superseded() == [table.commits()[0].folder]
+
+
+def test_replacing_removes_own_versions_and_sets_those_of_other_runs_aside(spark, table, rows):
+    versioned.publish(rows(earlier_run=0), table.path)
+    versioned._written_here.clear()
+    for value in range(3):
+        versioned.publish(rows(a=value), table.path)
+    everything = spark.read.option("recursiveFileLookup", True)
+    assert contents(everything.parquet(table.path)) == [("a", 2)]
+    set_aside = everything.parquet(f"{table.path}/_superseded/*/*.parquet")
+    assert contents(set_aside) == [("earlier_run", 0)]
+    assert (len(table.commits()), table.version()) == (1, 4)
+
+
+def test_appends_are_merged_so_that_the_log_stays_short(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_MERGE", 3)
+    for batch in [*range(13), 12]:
+        table.append(rows(a=batch), tag=f"batch-{batch}")
+    spans = [(commit.since, commit.number) for commit in table.current()]
+    assert spans == [(1, 9), (10, 12), (13, 13)]
+    assert len(table.commits()) == 5
+    assert contents(table.read()) == [("a", batch) for batch in range(13)]
 
 
 def test_a_tag_is_written_only_once(table, rows):
