@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.evaluation.tallies import tally
 from lanewise.functions.literals import constant_array
-from lanewise.operators.joins import lookup, same_names
-from lanewise.operators.layout import fits_broadcast
+from lanewise.operators.joins import Skew, lookup, same_names
 from lanewise.operators.running_totals import running_totals, with_edges_below
 from lanewise.sources.scratch import materialize
 
@@ -41,22 +40,20 @@ def ranking_metrics(tallied: DataFrame, by: Sequence[str], *more: Column) -> Dat
     return ranked(tallied, by).groupBy(*by).agg(*counts, roc_auc(), average_precision(), *more)
 
 
-def approximate_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def approximate_ranking_metrics(scores: DataFrame, by: Sequence[str], row_id: str) -> DataFrame:
     """`ranking_metrics` to within 0.002, shuffling a few thousand counts per group and task.
 
     The first pass sketches quantiles of each group's positive scores. The second counts all rows
     exactly on and between these edges. Order is lost only between two edges, where at most about
-    1/3000 of the positives lie, wherever the scores cluster and however rare a class is. With too
-    many groups to broadcast their edges, the metrics are computed exactly.
+    1/3000 of the positives lie, wherever the scores cluster and however rare a class is.
+    `row_id` spreads a large group over tasks when the edges are too many to broadcast.
     """
     quantiles = constant_array([edge / _SKETCH_EDGES for edge in range(_SKETCH_EDGES)], "double")
     sketch = F.percentile_approx("probability", quantiles, _SKETCH_ACCURACY)
     edges = scores.where("label = 1").groupBy(*by).agg(F.array_distinct(sketch).alias("edges"))
     edges = materialize(edges, "score-edges")
-    if not fits_broadcast(edges):
-        return ranking_metrics(tally(scores, by), by)
     probability, below = F.col("probability"), F.col("below")
-    binned = lookup(scores, edges, same_names(*by))
+    binned = lookup(scores, edges, same_names(*by), skew=Skew(row_id))
     binned = with_edges_below(binned, "below", probability, F.col("edges"), _SKETCH_EDGES)
     cell = F.when(F.get("edges", below) == probability, below + 0.5).otherwise(below)
     return ranking_metrics(tally(binned, by, cell), by)

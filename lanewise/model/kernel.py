@@ -148,19 +148,3 @@ def _tree_contributions(root: Node, columns: dict[int, np.ndarray]) -> dict[int,
 
     weighted_leaves(root, np.ones_like(t), {})
     return totals
-
-
-TALLY = np.dtype([("probability", "f8"), ("positives", "i4"), ("negatives", "i4")])
-
-
-def probabilities(margins: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-margins))
-
-
-def tally(scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> tuple:
-    """The distinct scores in ascending order, with both counts summed for each."""
-    order = np.argsort(scores)
-    ordered = scores[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1.0))
-    sums = (np.add.reduceat(counts[order], starts, dtype="i8") for counts in (positives, negatives))
-    return ordered[starts], *sums

@@ -1,6 +1,7 @@
 """How saved models do on enriched, labelled lines: by market, and in money."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,17 @@ from lanewise.evaluation.runs import quality
 from lanewise.evaluation.tallies import percent_reached
 from lanewise.functions.numbers import flag
 from lanewise.model.scoring import score, score_with_each
-from lanewise.model.trees import TreeModel
+from lanewise.model.trees import TreeModel, model_chunks
+from lanewise.sources.scratch import materialize
 
 
-def quality_by_market(enriched: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
+def quality_by_market(enriched: DataFrame, saved_models: DataFrame) -> DataFrame:
     """How well each model does in each market, at its own threshold."""
+    parts = (_quality_by_market(enriched, models) for models in model_chunks(saved_models))
+    return reduce(DataFrame.union, (materialize(part, "model-quality") for part in parts))
+
+
+def _quality_by_market(enriched: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
     scores = score_with_each(enriched, models, ["market", "label"])
     return quality(scores, ["model_id", "threshold", "market"], F.col("threshold")).select(
         "model_id",

@@ -15,6 +15,7 @@ from lanewise.functions.literals import constant_array
 from lanewise.functions.numbers import flag, nan_to_null, sigmoid
 from lanewise.model.kernel import Ensemble
 from lanewise.model.trees import Feature, TreeModel
+from lanewise.operators.vocabulary import with_level_values
 from lanewise.schemas import features_among
 
 _ENTRY = (
@@ -24,7 +25,10 @@ _ENTRY = (
 
 
 def score(rows: DataFrame, model: TreeModel, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns, with `margin` (log-odds), `probability` and the `predicted` class."""
+    """The `keep` columns, with `margin` (log-odds), `probability` and the `predicted` class.
+
+    The first column of `rows` should be their id, which spreads a very common level over tasks.
+    """
     probability = sigmoid(F.col("margin"))
     return _with_margins(rows, {"margin": model}, keep).withColumns(
         {"probability": probability, "predicted": flag(probability >= model.threshold)}
@@ -77,19 +81,25 @@ def aligned_features(rows: DataFrame, models: Sequence[TreeModel], key: str) ->
     )
 
 
-def model_inputs(rows: DataFrame, model: TreeModel, ensemble: Ensemble) -> list[Column]:
-    """The columns that the model's trees read, named as its ensemble expects them."""
+def with_model_inputs(
+    rows: DataFrame, model: TreeModel, ensemble: Ensemble
+) -> tuple[DataFrame, list[str]]:
+    """The rows with the columns that the model's ensemble reads, and those columns' names."""
     available = features_among(rows.columns)
-    return [
-        _feature_value(model, model.features[position], available).alias(column)
-        for position, (column, _) in ensemble.inputs.items()
-    ]
+    inputs = {column: model.features[position] for position, (column, _) in ensemble.inputs.items()}
+    values = {column: _feature_value(model, f, available) for column, f in inputs.items()}
+    prepared = rows.withColumns(values)
+    if model.levels is not None:
+        texts = {feature.name: column for column, feature in inputs.items() if feature.categorical}
+        placed = F.coalesce("score", F.lit(0.0))
+        prepared = with_level_values(prepared, model.levels, placed, texts, rows.columns[0])
+    return prepared, list(inputs)
 
 
 def map_batches(
     rows: DataFrame,
     keep: Sequence[str],
-    inputs: Sequence[Column],
+    inputs: Sequence[str],
     outputs: Sequence[StructField],
     compute: Callable[[pa.RecordBatch], list[pa.Array]],
 ) -> DataFrame:
@@ -108,7 +118,8 @@ def _with_margins(rows: DataFrame, models: dict[str, TreeModel], keep: Sequence[
     ensembles, inputs = [], []
     for model in models.values():
         ensembles.append(model.ensemble())
-        inputs += model_inputs(rows, model, ensembles[-1])
+        rows, names = with_model_inputs(rows, model, ensembles[-1])
+        inputs += names
 
     def margins(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array(ensemble.margins(batch)) for ensemble in ensembles]

@@ -1,6 +1,7 @@
 """The saved form of a classifier: one table row with its features, trees and threshold."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -13,13 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lanewise import rules, schemas
 from lanewise.errors import InvalidInputError, MissingInputError
 from lanewise.model import kernel
+from lanewise.sources import files
 from lanewise.sources.tables import read_table
 from lanewise.sources.versioned import VersionedTable
 
 # Executors then need only NumPy and Arrow, not an installation of this package.
 cloudpickle.register_pickle_by_value(kernel)
 
-MAX_MODELS_AT_ONCE = 200
+MODELS_AT_ONCE = 50
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ class TreeModel:
 
     A split sends a number strictly below its `cut`, or a text among its `levels`, to `yes_node`,
     and everything else to `no_node`. That includes a missing number, unless the model `fills_gaps`
-    with its training medians. The size of a model depends on its settings, not on any data.
+    with its training medians. In a model with a table of `levels`, a text stands for its score
+    there, or 0 if it has none, and is cut like a number. Only that table grows with the data.
     """
 
     base_margin: float
@@ -49,15 +52,15 @@ class TreeModel:
     threshold: float = rules.DEFAULT_THRESHOLD
     model_id: int = 0
     fills_gaps: bool = False
-    category_levels: dict[str, list[str]] = field(default_factory=dict, repr=False)
+    levels: DataFrame | None = field(default=None, repr=False, compare=False)
     metrics: dict[str, float | None] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_record(cls, record: dict) -> "TreeModel":
+    def from_record(cls, spark: SparkSession, record: dict) -> "TreeModel":
         for part in ("nodes", "features", "base_margin"):
             if record[part] is None:
                 raise InvalidInputError(f"Model {record['model_id']} was saved without its {part}")
-        threshold = record["threshold"]
+        threshold, levels_path = record["threshold"], record.get("levels_path")
         return cls(
             base_margin=record["base_margin"],
             features=tuple(Feature(**feature) for feature in record["features"]),
@@ -65,12 +68,17 @@ class TreeModel:
             threshold=rules.DEFAULT_THRESHOLD if threshold is None else threshold,
             model_id=record["model_id"],
             fills_gaps=bool(record.get("fills_gaps")),
-            category_levels=dict(record.get("category_levels") or ()),
+            levels=read_table(spark, levels_path, schemas.MODEL_LEVELS) if levels_path else None,
             metrics=dict(record.get("metrics") or ()),
         )
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        record = {**vars(self), "features": [vars(feature) for feature in self.features]}
+    def first_trees(self, count: int) -> "TreeModel":
+        """The model as it stood after `count` trees."""
+        return replace(self, nodes=[node for node in self.nodes if node["tree"] < count])
+
+    def to_frame(self, spark: SparkSession, levels_path: str | None = None) -> DataFrame:
+        features = [vars(feature) for feature in self.features]
+        record = {**vars(self), "features": features, "levels_path": levels_path}
         table = pa.Table.from_pylist([record], to_arrow_schema(schemas.SAVED_MODELS))
         return spark.createDataFrame(table, schemas.SAVED_MODELS)
 
@@ -94,27 +102,42 @@ class TreeModel:
 
 def newest_model(saved_models: DataFrame) -> TreeModel:
     """The model in use: the one with the highest `model_id`."""
-    return all_models(saved_models.orderBy(F.desc("model_id")).limit(1))[0]
+    records = saved_models.orderBy(F.desc("model_id")).limit(1).toArrow().to_pylist()
+    if not records:
+        raise MissingInputError("No model has been saved")
+    return TreeModel.from_record(saved_models.sparkSession, records[0])
 
 
-def all_models(saved_models: DataFrame) -> list[TreeModel]:
-    """The models of a table. They travel to every task, so there is a limit to their number."""
-    records = saved_models.limit(MAX_MODELS_AT_ONCE + 1).toArrow().to_pylist()
-    if not records:
+def model_chunks(saved_models: DataFrame, size: int = MODELS_AT_ONCE) -> Iterator[list[TreeModel]]:
+    """All models of a table, `size` at a time, because those in hand travel to every task."""
+    if saved_models.isEmpty():
         raise MissingInputError("No model has been saved")
-    if len(records) > MAX_MODELS_AT_ONCE:
-        raise InvalidInputError(f"Take the saved models at most {MAX_MODELS_AT_ONCE} at a time")
-    return [TreeModel.from_record(record) for record in records]
+    rest = saved_models
+    while records := rest.orderBy("model_id").limit(size).toArrow().to_pylist():
+        yield [TreeModel.from_record(saved_models.sparkSession, record) for record in records]
+        rest = saved_models.where(F.col("model_id") > records[-1]["model_id"])
 
 
 def load_model(spark: SparkSession, path: str) -> TreeModel:
-    return newest_model(read_table(spark, path, schemas.SAVED_MODELS))
+    """The model in use at `path`, which may have been moved since it was saved."""
+    beside = F.concat(F.lit(_levels_path(path, "")), F.col("model_id").cast("string"))
+    moved = F.when(F.col("levels_path").isNotNull(), beside)
+    saved = read_table(spark, path, schemas.SAVED_MODELS)
+    return newest_model(saved.withColumn("levels_path", moved))
 
 
 def save_model(spark: SparkSession, model: TreeModel, path: str) -> None:
     """Add the model to the table at `path` under the next id, which makes it the one in use."""
     table = VersionedTable(spark, path, schemas.SAVED_MODELS)
-    table.append(replace(model, model_id=len(table.commits()) + 1).to_frame(spark))
+    model, levels_path = replace(model, model_id=table.version() + 1), None
+    if model.levels is not None:
+        levels_path = _levels_path(path, str(model.model_id))
+        VersionedTable(spark, levels_path, schemas.MODEL_LEVELS).replace(model.levels)
+    table.append(model.to_frame(spark, levels_path))
+
+
+def _levels_path(path: str, model_id: str) -> str:
+    return files.join(path, "_levels", model_id)
 
 
 def _link(

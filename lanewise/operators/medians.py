@@ -15,6 +15,9 @@ from lanewise.sources.tables import small_table
 
 Medians = Mapping[str, float]
 
+# The share of all values on either side of a median that its bracket takes in.
+_BRACKET = 0.004
+
 
 def present_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The columns' values as (`feature`, `value`) rows, without nulls and NaN."""
@@ -41,7 +44,18 @@ def medians_of_counts(counts: DataFrame) -> dict[str, float]:
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    return medians_of_counts(count_values(rows, columns)) if columns else {}
+    """A sketch brackets each median, and only the values inside the bracket are told apart."""
+    if not columns:
+        return {}
+    values = {name: nan_to_null(name).cast("double") for name in columns}
+    ranks = [0.5 - _BRACKET, 0.5 + _BRACKET]
+    sketches = (F.percentile_approx(value, ranks, round(4 / _BRACKET)) for value in values.values())
+    clamped = {
+        name: F.when(value < ends[0], ends[0]).when(value > ends[1], ends[1]).otherwise(value)
+        for (name, value), ends in zip(values.items(), rows.agg(*sketches).first(), strict=True)
+        if ends
+    }
+    return medians_of_counts(count_values(rows.withColumns(clamped), columns))
 
 
 def medians_table(spark: SparkSession, columns: Sequence[str], medians: Medians) -> DataFrame:

@@ -1,8 +1,8 @@
 """Category codes for text features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.text import or_unknown
@@ -12,11 +12,16 @@ from lanewise.operators.running_totals import running_totals
 from lanewise.sources.scratch import materialize
 
 
+def level_rows(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns with each (`feature`, `level_text`) of a row; null counts as `Unknown`."""
+    texts = rows.select(*keep, *(or_unknown(name).alias(name) for name in features))
+    return texts.unpivot(list(keep), list(features), "feature", "level_text")
+
+
 def count_levels(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """(`feature`, `level_text`, `line_count`) for every distinct text; null counts as `Unknown`."""
-    texts = rows.select(*(or_unknown(name).alias(name) for name in features))
-    levels = texts.unpivot([], list(features), "feature", "level_text")
-    return levels.groupBy("feature", "level_text").agg(F.count("*").alias("line_count"))
+    """(`feature`, `level_text`, `line_count`) for every distinct text."""
+    levels = level_rows(rows, features).groupBy("feature", "level_text")
+    return levels.agg(F.count("*").alias("line_count"))
 
 
 def build_vocabulary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -29,26 +34,26 @@ def build_vocabulary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def encode(rows: DataFrame, vocabulary: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the texts of lines by their codes in a stored vocabulary; unseen texts give null."""
-    is_small = fits_broadcast(vocabulary)
-    for name in features:
-        levels = vocabulary.where(F.col("feature") == name)
+    columns = dict(zip(features, features))
+    return with_level_values(rows, vocabulary, F.col("code"), columns, "line_id")
+
+
+def with_level_values(
+    rows: DataFrame, levels: DataFrame, value: Column, columns: Mapping[str, str], row_id: str
+) -> DataFrame:
+    """Replace texts by their level's `value`. `columns` tells where each feature's texts are.
+
+    `levels` is a stored `count_levels` with further columns, from which `value` is computed. They
+    are null for a text that the table lacks.
+    """
+    is_small = fits_broadcast(levels)
+    for name, column in columns.items():
+        own = levels.where(F.col("feature") == name)
         if not is_small:
             # Measured on its own, a feature with few levels is still broadcast.
-            levels = materialize(levels, f"{name}-levels")
-        skew = Skew("line_id", levels.select("level_text", "line_count"))
-        codes = levels.select("level_text", "code")
-        rows = lookup(rows, codes, {"level_text": or_unknown(name)}, skew=skew)
-        rows = rows.withColumn(name, F.col("code")).drop("code")
+            own = materialize(own, f"{name}-levels")
+        skew = Skew(row_id, own.select("level_text", "line_count"))
+        entries = own.drop("feature", "line_count")
+        rows = lookup(rows, entries, {"level_text": or_unknown(column)}, skew=skew)
+        rows = rows.withColumn(column, value).drop(*entries.columns)
     return rows
-
-
-def commonest_levels(rows: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """Per feature, up to `limit` levels that occur more than once, the most frequent first."""
-    levels = {name: [] for name in features}
-    if features:
-        recurring = count_levels(rows, features).where("line_count > 1")
-        by_frequency = Window.partitionBy("feature").orderBy(F.desc("line_count"), "level_text")
-        ranked = recurring.withColumn("rank", F.row_number().over(by_frequency))
-        for level in sorted(ranked.where(F.col("rank") <= limit).collect(), key=lambda r: r.rank):
-            levels[level.feature].append(level.level_text)
-    return levels

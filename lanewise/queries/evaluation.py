@@ -51,7 +51,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC and average precision to within 0.002, without sorting the scores."""
     scores = Tables(spark, data_dir).holdout_scores
-    return ranking.approximate_ranking_metrics(scores, _RUN_AND_SPLIT)
+    return ranking.approximate_ranking_metrics(scores, _RUN_AND_SPLIT, row_id="shipment_id")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.model import explain, learning_curve, performance
-from lanewise.model.trees import TreeModel, all_models, newest_model
+from lanewise.model.trees import TreeModel, newest_model
 from lanewise.operators.enrichment import Enrichment
 from lanewise.plans.score import run_scoring, run_shapley_summary
 from lanewise.sources.scratch import scratch_path
@@ -36,15 +36,13 @@ def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the model in use on the order lines, tree by tree."""
-    tables = Tables(spark, data_dir)
-    return learning_curve.boosting_curve(*_lines_and_model(tables), tables.order_lines.count())
+    return learning_curve.boosting_curve(*_lines_and_model(Tables(spark, data_dir)))
 
 
 def model_quality_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each saved model does on the order lines of each market."""
     tables = Tables(spark, data_dir)
-    models = all_models(tables.saved_models)
-    return performance.quality_by_market(Enrichment(tables).enriched(), models)
+    return performance.quality_by_market(Enrichment(tables).enriched(), tables.saved_models)
 
 
 def profit_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

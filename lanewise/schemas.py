@@ -62,6 +62,9 @@ GEOCODE_STORE = _schema(city_key=_TEXT, country_key=_TEXT, lat=_DOUBLE, lon=_DOU
 PLACE_DAY_KEY = ("lat_e4", "lon_e4", "obs_date")
 WEATHER_STORE = _schema(lat_e4=_LONG, lon_e4=_LONG, obs_date=_DATE, temp_c=_DOUBLE, rain_mm=_DOUBLE)
 
+# A `provisional` row holds an estimate that counts as no reading. Elsewhere the column is null.
+SAVED_WEATHER = T.StructType([*WEATHER_STORE, T.StructField("provisional", _FLAG)])
+
 GEOCODE_REPLIES = _schema(
     reply_id=_LONG, fetched_at=_TIME, city=_TEXT, country=_TEXT, http_status=_INT, body=_TEXT
 )
@@ -125,10 +128,13 @@ SAVED_MODELS = _schema(
     features=T.ArrayType(MODEL_FEATURE),
     nodes=T.ArrayType(MODEL_NODE),
     fills_gaps=_FLAG,
-    category_levels=T.MapType(_TEXT, T.ArrayType(_TEXT)),
+    levels_path=_TEXT,
     metrics=T.MapType(_TEXT, _DOUBLE),
 )
 
+# Where a trained model places each level of its text features.
+MODEL_LEVELS = _schema(feature=_TEXT, level_text=_TEXT, line_count=_LONG, score=_DOUBLE)
+
 ENRICHED_LINES = _schema(
     line_id=_LONG,
     payment_type=_TEXT,

@@ -1,7 +1,9 @@
 """Session set-up, the library's Spark settings, and running independent actions side by side."""
 
+import time
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -13,6 +15,7 @@ Result = TypeVar("Result")
 BROADCAST_BYTES = "spark.lanewise.broadcastBytes"
 RANGE_BYTES = "spark.lanewise.rangeBytes"
 
+_CANCEL_INTERVAL_SECONDS = 0.05
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,3 +59,35 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def run_within(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], seconds: float, at_once: int
+) -> list[Result]:
+    """`run_together`, but only with the results that are in after `seconds`, or else the first.
+
+    No action starts after that time, and the Spark jobs of those still running are cancelled.
+    """
+    context, tag = spark.sparkContext, f"lanewise-{uuid.uuid4().hex}"
+    deadline, too_late = time.monotonic() + seconds, object()
+
+    def tagged(number: int, action: Callable[[], Result]) -> Result | object:
+        context.addJobTag(tag)
+        return too_late if number and time.monotonic() >= deadline else action()
+
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [
+            pool.submit(copy_context().run, inheriting(tagged), number, action)
+            for number, action in enumerate(actions)
+        ]
+        try:
+            done, unfinished = wait(running, seconds, FIRST_EXCEPTION)
+            while all(action.result() is too_late for action in done):
+                done, unfinished = wait(unfinished, return_when=FIRST_COMPLETED)
+            results = [action.result() for action in running if action in done]
+            return [result for result in results if result is not too_late]
+        finally:
+            deadline = time.monotonic()
+            while wait(running, _CANCEL_INTERVAL_SECONDS).not_done:
+                context.cancelJobsWithTag(tag)

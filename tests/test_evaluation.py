@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,9 +7,10 @@ from pyspark.sql import functions as F
 from lanewise.evaluation import classification, ranking
 from lanewise.evaluation.runs import RunEvaluation
 from lanewise.evaluation.tallies import grid_tally, tally
+from lanewise.session import BROADCAST_BYTES
 from lanewise.sources.tables import small_table
 from tests.builders import scores
-from tests.comparison import assert_same_rows, keyed
+from tests.comparison import assert_same_rows, keyed, settings
 
 WORKED = [(1, 0.9), (1, 0.8), (0, 0.7), (1, 0.7), (1, 0.6), (0, 0.4), (1, 0.3), (0, 0.2)]
 
@@ -83,7 +86,10 @@ def hard_scores(make_tables):
 
 def test_approximate_areas_are_close_however_the_scores_lie(hard_scores):
     exact = ranking.ranking_metrics(tally(hard_scores, ["run_id"]), ["run_id"])
-    assert_same_rows(ranking.approximate_ranking_metrics(hard_scores, ["run_id"]), exact, 0.001)
+    estimated = partial(ranking.approximate_ranking_metrics, hard_scores, ["run_id"], "shipment_id")
+    assert_same_rows(estimated(), exact, 0.001)
+    with settings(hard_scores.sparkSession, {BROADCAST_BYTES: "0"}):
+        assert_same_rows(estimated(), exact, 0.001)
 
 
 def test_approximate_calibration_has_close_edges_and_exact_bins(hard_scores):
