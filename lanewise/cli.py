@@ -123,7 +123,8 @@ def _assess(spark: SparkSession, args: Namespace) -> None:
     tables = _tables(spark, args)
     model = _model(tables, args)
     path = args.input or tables.path("delivery_scenarios")
-    run_assessment(read_table(spark, path, DELIVERY_SCENARIOS), model, tables, args.output)
+    requests, saved = read_table(spark, path, DELIVERY_SCENARIOS), _stores(spark, args)
+    run_assessment(requests, model, tables, args.output, services=_services(args), stores=saved)
 
 
 def _what_if(spark: SparkSession, args: Namespace) -> None:
@@ -242,7 +243,7 @@ def _parser() -> ArgumentParser:
     experiment = command(_experiment, "input output", f"rows {learner}")
     experiment.add_argument("step", choices=EXPERIMENTS)
     command(_score, "input model output", "input-format")
-    command(_assess, "data output", "input model stores")
+    command(_assess, "data output", f"input model stores {online}")
     what_if = command(_what_if, "data", "model stores")
     for name in TYPED_FIELDS:
         what_if.add_argument(f"--{name.replace('_', '-')}")

@@ -9,9 +9,10 @@ from lanewise.functions.calendar import parse_order_time
 from lanewise.functions.numbers import nan_to_null
 from lanewise.functions.text import city_key, or_unknown
 from lanewise.operators.countries import with_canonical_country
-from lanewise.operators.joins import lookup, same_names
+from lanewise.operators.joins import Skew, lookup, same_names
 from lanewise.operators.layout import use_all_cores
 from lanewise.schemas import ORDER_LINES
+from lanewise.sources.scratch import materialize
 
 _MAY_BE_MISSING = ("line_id", "order_id", "remark")
 # Sketches with 2^15 registers count distinct values with a standard error of about 0.6%.
@@ -58,9 +59,14 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         if name != "line_id"
     ]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
-    copies = use_all_cores(lines, "line_id").groupBy(digest)
-    originals = copies.agg(F.min("line_id").alias("line_id"))
-    return lines.select("line_id").join(originals, "line_id", "left_anti")
+    digests = use_all_cores(lines, "line_id").select("line_id", digest.alias("digest"))
+    digests = materialize(digests, "line-digests")
+    groups = digests.groupBy("digest").agg(
+        F.min("line_id").alias("original"), F.count("*").alias("line_count")
+    )
+    repeated = materialize(groups.where("line_count > 1"), "repeated-digests")
+    marked = lookup(digests, repeated, same_names("digest"), skew=Skew("line_id"))
+    return marked.where("line_id > original").select("line_id")
 
 
 def fallback_coverage(lines_with_weather: DataFrame, country_stats: DataFrame) -> DataFrame:
@@ -98,18 +104,14 @@ def lookup_demand(lines: DataFrame, country_names: DataFrame) -> DataFrame:
         F.hll_sketch_agg(place, _SKETCH_BITS).alias("places"),
         F.hll_sketch_agg(place_day, _SKETCH_BITS).alias("place_days"),
     )
-    demand = sketches.rollup("market").agg(
-        F.sum("lines").alias("line_count"),
+    totals = [
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("places")).alias("place_count"),
         F.hll_sketch_estimate(F.hll_union_agg("place_days")).alias("place_day_count"),
-    )
-    return demand.select(
-        F.when(F.col("market").isNull(), "all").otherwise("market").alias("scope"),
-        F.coalesce("market", F.lit("")).alias("market"),
-        "line_count",
-        "place_count",
-        "place_day_count",
-    )
+    ]
+    sketches = materialize(sketches, "demand-sketches")
+    overall = sketches.agg(*totals).selectExpr("'all' AS scope", "'' AS market", "*")
+    return sketches.groupBy(F.lit("market").alias("scope"), "market").agg(*totals).union(overall)
 
 
 def _flaws() -> dict[str, Column]:

@@ -17,6 +17,7 @@ from lanewise.functions.text import city_key, lookup_key, strip
 from lanewise.operators.countries import with_canonical_country
 from lanewise.operators.joins import Skew, lookup, same_names
 from lanewise.operators.layout import fits_one_task
+from lanewise.schemas import PLACE_KEY
 from lanewise.sources.scratch import materialize
 from lanewise.sources.tables import Tables
 
@@ -49,12 +50,20 @@ def with_point(
     geo_areas: DataFrame,
     levels: Sequence[str] = AREA_LEVELS,
     skew: Skew | None = None,
+    answers: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `point` as (lat, lon, source): the stored geocode, else the first centroid, else null."""
-    stored = _with_coordinates(geocode_store).select(
-        "city_key", "country_key", _point("store").alias("_store")
-    )
+    """Add `point` as (lat, lon, source): the stored geocode, else the first centroid, else null.
+
+    `answers` are the service's best replies for some places, and take the store's place for those.
+    """
+    stored = _with_coordinates(geocode_store).select(*PLACE_KEY, _point("store").alias("_store"))
     rows = lookup(rows, stored, place_keys(), skew=skew)
+    if answers is not None:
+        hit = F.when(F.col("outcome") == "ok", _point("service")).alias("point")
+        asked = answers.select(*PLACE_KEY, F.struct(hit).alias("_asked"))
+        point = F.when(F.col("_asked").isNull(), F.col("_store")).otherwise(F.col("_asked.point"))
+        rows = lookup(rows, asked, place_keys(), skew=skew).withColumn("_store", point)
+        rows = rows.drop("_asked")
     for level in levels:
         name = F.col(level) if level == "country" else strip(level)
         rows = with_centroid(rows, geo_areas, level, name, f"_{level}")
@@ -99,14 +108,16 @@ def resolve_destinations(counts: DataFrame, tables: Tables) -> DataFrame:
     return materialize(resolved, "destinations")
 
 
-def attach_destinations(lines: DataFrame, destinations: DataFrame) -> DataFrame:
+def attach_destinations(
+    lines: DataFrame, destinations: DataFrame, row_id: str = "line_id"
+) -> DataFrame:
     """Give each line its canonical `country` and coordinates from `resolve_destinations`."""
     return lookup(
         lines.withColumnRenamed("country", "written_country"),
         destinations.drop("first_line_id", "line_count"),
         same_names(*DESTINATION_KEY),
         null_is_key=True,
-        skew=Skew("line_id", destinations.select(*DESTINATION_KEY, "line_count")),
+        skew=Skew(row_id, destinations.select(*DESTINATION_KEY, "line_count")),
     )
 
 

@@ -29,6 +29,7 @@ from lanewise.operators.medians import (
     medians_of_counts,
 )
 from lanewise.operators.weather import point_keys, with_weather
+from lanewise.operators.weather_store import place_days_of
 from lanewise.session import run_together
 from lanewise.sources.tables import Tables
 
@@ -74,6 +75,18 @@ class Enrichment:
         """The lines with calendar features, canonical country, destination and distance."""
         return self._route(self.tables.order_lines)
 
+    @cached_property
+    def place_days(self) -> DataFrame:
+        """The weather keys that the lines look up, each with its `line_count`.
+
+        Lines are counted per destination and day first, so only those counts are joined.
+        """
+        days = with_calendar(self.tables.order_lines)
+        counted = days.groupBy("city", "country", "region", "market", "order_date").count()
+        # The day stands in for a line's id in spreading a large destination over tasks.
+        routed = attach_destinations(counted, self.destinations, row_id="order_date")
+        return place_days_of(routed.withColumnRenamed("count", "line_count"))
+
     @cached_property
     def with_weather(self) -> DataFrame:
         """`routed`, plus the weather at the destination on the order day."""

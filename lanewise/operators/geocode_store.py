@@ -1,5 +1,7 @@
 """Upkeep of the geocode store: what it lacks, and how new coordinates enter it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from lanewise.functions.numbers import nan_to_null
 from lanewise.functions.text import strip
 from lanewise.operators.countries import with_canonical_country
 from lanewise.operators.destinations import place_keys, with_centroid
-from lanewise.operators.joins import lookup, same_names
+from lanewise.operators.joins import lookup, outer_join, same_names
 from lanewise.operators.replies import best_replies
 from lanewise.schemas import PLACE_KEY
 
@@ -19,13 +21,13 @@ def ordered_places(lines: DataFrame, country_names: DataFrame) -> DataFrame:
     return places_of(with_canonical_country(written, country_names))
 
 
-def places_of(destinations: DataFrame) -> DataFrame:
-    """Per store key, a `city` and `country` to ask for and the `line_count` of its destinations."""
+def places_of(destinations: DataFrame, counts: Sequence[str] = ("line_count",)) -> DataFrame:
+    """Per store key, a `city` and `country` to ask for and its destinations' summed `counts`."""
     named = destinations.where(strip("city") != "").withColumns(place_keys())
     return named.groupBy(*PLACE_KEY).agg(
         F.min(strip("city")).alias("city"),
         F.min("country").alias("country"),
-        F.sum("line_count").alias("line_count"),
+        *(F.sum(name).alias(name) for name in counts),
     )
 
 
@@ -59,7 +61,7 @@ def refreshed(store: DataFrame, parsed_replies: DataFrame, geo_areas: DataFrame)
     centroid. A new place without a hit gets its country's centroid as a `fallback`.
     """
     stored = store.select(*PLACE_KEY, _stored_point())
-    rows = stored.join(best_replies(parsed_replies, PLACE_KEY), list(PLACE_KEY), "full")
+    rows = outer_join(stored, best_replies(parsed_replies, PLACE_KEY), PLACE_KEY)
     is_hit = F.col("outcome") == "ok"
     action = (
         F.when(is_hit & _is_coarse(), "replaced")

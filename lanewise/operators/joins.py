@@ -76,6 +76,16 @@ def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(present, list(key), "left_anti").selectExpr(*rows.columns)
 
 
+def outer_join(store: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A full outer join on unique keys that does not shuffle the store when the changes are few.
+
+    Spark's own full join can broadcast neither side.
+    """
+    changes = materialize(changes, "changes")
+    matched = lookup(store, changes, same_names(*key))
+    return matched.unionByName(without_keys(changes, store, key), allowMissingColumns=True)
+
+
 def _join(
     rows: DataFrame, table: DataFrame, on: Keys, null_is_key: bool, how: str = "left"
 ) -> DataFrame:

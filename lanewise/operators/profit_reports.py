@@ -68,10 +68,10 @@ def order_profitability(labelled: DataFrame) -> DataFrame:
     """Per order, its booked and adjusted profit, and how much its losing lines cost it.
 
     The amounts cover the lines that have an adjusted profit; `undecided_count` counts the others.
+    Lines without an order are summed in one row whose `order_id` is null.
     """
     profit = F.col("adjusted_profit")
-    ordered = labelled.where("order_id IS NOT NULL")
-    return ordered.groupBy("order_id").agg(
+    return labelled.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(profit < 0).alias("losing_count"),
         F.count_if(profit.isNull()).alias("undecided_count"),

@@ -20,13 +20,20 @@ def point_keys(lat: str = "weather_lat", lon: str = "weather_lon") -> dict[str,
     return {"lat_e4": to_e4(F.col(lat)), "lon_e4": to_e4(F.col(lon))}
 
 
-def holds_marker() -> Column:
-    """True for a store row that says "no reading"."""
-    return climate.is_marker(F.col("temp_c"), F.col("rain_mm"))
+def with_provisional_flag(weather_store: DataFrame) -> DataFrame:
+    """The store with `provisional` true or false in every row, even if it lacks that column."""
+    given = F.col("provisional") if "provisional" in weather_store.columns else F.lit(None)
+    return weather_store.withColumn("provisional", F.coalesce(given, F.lit(False)))
+
+
+def lacks_reading() -> Column:
+    """True for a store row that says "no reading", or holds only a provisional estimate."""
+    return climate.is_marker(F.col("temp_c"), F.col("rain_mm")) | F.col("provisional")
 
 
 def real_readings(weather_store: DataFrame) -> DataFrame:
-    return weather_store.where(~holds_marker()).select(*schemas.WEATHER_STORE.names)
+    real = with_provisional_flag(weather_store).where(~lacks_reading())
+    return real.select(*schemas.WEATHER_STORE.names)
 
 
 def with_estimate(rows: DataFrame, lat: Column, month: Column) -> DataFrame:
@@ -42,15 +49,27 @@ def with_estimate_for_key(rows: DataFrame) -> DataFrame:
     return with_estimate(rows, from_e4(F.col("lat_e4")), F.month("obs_date"))
 
 
-def with_weather(rows: DataFrame, weather_store: DataFrame, skew: Skew | None = None) -> DataFrame:
+def with_weather(
+    rows: DataFrame,
+    weather_store: DataFrame,
+    skew: Skew | None = None,
+    answers: DataFrame | None = None,
+) -> DataFrame:
     """Add the weather at `weather_lat`, `weather_lon` on `order_date`, its source and two flags.
 
     `weather_source` is `store` for a real reading, `estimate` where the store has none, and
-    `default` for a row without a point or a day.
+    `default` for a row without a point or a day. `answers` are the service's best replies for keys
+    of the backlog: a good one gives `service`, and an empty one for an absent key `default`.
     """
+    readings = real_readings(weather_store).withColumn("weather_source", F.lit("store"))
+    if answers is not None:
+        unknown_there = F.expr("outcome = 'empty' AND reason = 'absent'")
+        source = F.when(F.col("outcome") == "ok", "service").when(unknown_there, "default")
+        usable = answers.withColumn("weather_source", source).dropna(subset="weather_source")
+        readings = readings.union(usable.select(*readings.columns))
     key = {**same_names("lat_e4", "lon_e4"), "obs_date": F.col("order_date")}
     rows = split_generated_code(rows).withColumns(point_keys())
-    rows = lookup(rows, real_readings(weather_store), key, skew=skew)
+    rows = lookup(rows, readings, key, skew=skew)
     rows = with_estimate(rows, F.col("weather_lat"), F.month("order_date"))
     return split_generated_code(rows).withColumns(_weather_columns())
 
@@ -108,7 +127,7 @@ def _weather_columns() -> dict[str, Column]:
     temp_c = F.coalesce("temp_c", "estimated_temp_c", F.lit(rules.DEFAULT_TEMP_C))
     rain_mm = F.coalesce("rain_mm", "estimated_rain_mm", F.lit(rules.DEFAULT_RAIN_MM))
     source = (
-        F.when(F.col("rain_mm").isNotNull(), "store")
+        F.when(F.col("rain_mm").isNotNull(), F.col("weather_source"))
         .when(F.col("weather_lat").isNotNull() & F.col("order_date").isNotNull(), "estimate")
         .otherwise("default")
     )

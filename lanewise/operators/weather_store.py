@@ -1,28 +1,35 @@
 """Upkeep of the weather store: what it lacks, and how new readings enter it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import lookup, same_names
+from lanewise.operators.joins import lookup, outer_join, same_names
 from lanewise.operators.replies import best_replies
-from lanewise.operators.weather import holds_marker, point_keys, with_estimate_for_key
-from lanewise.schemas import PLACE_DAY_KEY, WEATHER_STORE
+from lanewise.operators.weather import (
+    lacks_reading,
+    point_keys,
+    with_estimate_for_key,
+    with_provisional_flag,
+)
+from lanewise.schemas import PLACE_DAY_KEY, SAVED_WEATHER
 
 
-def ordered_place_days(routed: DataFrame) -> DataFrame:
-    """The store keys that routed lines look up, each with its `line_count`."""
+def place_days_of(routed: DataFrame, counts: Sequence[str] = ("line_count",)) -> DataFrame:
+    """The store keys that rows with a point and a day look up, with their `counts` summed."""
     asking = routed.where("weather_lat IS NOT NULL AND order_date IS NOT NULL")
     keyed = asking.withColumns({**point_keys(), "obs_date": F.col("order_date")})
-    return keyed.groupBy(*PLACE_DAY_KEY).agg(F.count("*").alias("line_count"))
+    return keyed.groupBy(*PLACE_DAY_KEY).agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def backlog(place_days: DataFrame, store: DataFrame) -> DataFrame:
-    """The place-days that need a real reading: `absent`, or stored as the `marker`."""
-    stored = store.select(*PLACE_DAY_KEY, holds_marker().alias("_marker"))
+    """The place-days that need a real reading: `absent`, or stored without one (`marker`)."""
+    stored = with_provisional_flag(store).select(*PLACE_DAY_KEY, lacks_reading().alias("_marker"))
     reason = F.when(F.col("_marker").isNull(), "absent").when(F.col("_marker"), "marker")
     return (
         lookup(place_days, stored, same_names(*PLACE_DAY_KEY))
-        .select(*PLACE_DAY_KEY, reason.alias("reason"), "line_count")
+        .select(*PLACE_DAY_KEY, reason.alias("reason"), *place_days.drop(*PLACE_DAY_KEY).columns)
         .where("reason IS NOT NULL")
     )
 
@@ -50,24 +57,32 @@ def answered_readings(parsed_replies: DataFrame) -> DataFrame:
         F.when(is_real, F.col("temp_c")).otherwise(F.col("estimated_temp_c")).alias("temp_c"),
         F.when(is_real, F.col("rain_mm")).otherwise(F.col("estimated_rain_mm")).alias("rain_mm"),
         F.when(~is_real, "estimated").alias("note"),
+        "fetched_at",
+        "reply_id",
     )
 
 
-def refreshed(store: DataFrame, parsed_replies: DataFrame) -> DataFrame:
-    """The store with fetched weather merged in, and the `action` taken for each key."""
-    return _merge(store, answered_readings(parsed_replies))
+def refreshed(store: DataFrame, parsed_replies: DataFrame, provisional: bool = False) -> DataFrame:
+    """The store with fetched weather merged in, and the `action` taken for each key.
+
+    Estimates for useless replies count as readings from then on, unless they are `provisional`.
+    """
+    return _merge(store, answered_readings(parsed_replies), provisional)
 
 
-def _merge(store: DataFrame, offered: DataFrame) -> DataFrame:
+def _merge(store: DataFrame, offered: DataFrame, provisional: bool = False) -> DataFrame:
     """Take the offered values for new keys and markers. A real stored reading is always `kept`."""
     offers = offered.select(*PLACE_DAY_KEY, F.struct("temp_c", "rain_mm", "note").alias("offer"))
-    rows = store.select(*WEATHER_STORE.names).join(offers, list(PLACE_DAY_KEY), "full")
+    stored = with_provisional_flag(store).select(*SAVED_WEATHER.names)
+    rows = outer_join(stored, offers, PLACE_DAY_KEY)
+    offer_is_provisional = F.col("offer.note").isNotNull() & F.lit(provisional)
     is_new = F.col("temp_c").isNull()
-    taken = F.col("offer").isNotNull() & (is_new | holds_marker())
+    taken = F.col("offer").isNotNull() & (is_new | lacks_reading())
     change = F.coalesce("offer.note", F.when(is_new, "inserted").otherwise("replaced"))
     return rows.select(
         *PLACE_DAY_KEY,
         F.when(taken, F.col("offer.temp_c")).otherwise(F.col("temp_c")).alias("temp_c"),
         F.when(taken, F.col("offer.rain_mm")).otherwise(F.col("rain_mm")).alias("rain_mm"),
+        F.when(taken, offer_is_provisional).otherwise(F.col("provisional")).alias("provisional"),
         F.when(taken, change).otherwise("kept").alias("action"),
     )

@@ -1,10 +1,11 @@
 """Jobs that keep the geocode and weather stores up to date."""
 
 import logging
+import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
@@ -20,12 +21,15 @@ from lanewise.sources.versioned import VersionedTable, publish
 
 logger = logging.getLogger(__name__)
 
-# What Spark reports for a damaged Parquet file, as opposed to one that it could not reach.
-_SIGNS_OF_DAMAGE = (
-    "is not a Parquet file",
-    "ParquetDecodingException",
-    "can not read class org.apache.parquet.format",
-    "PARQUET_COLUMN_DATA_TYPE_MISMATCH",
+# Causes of a failed read that mean a damaged file, and causes that mean one out of reach.
+_SIGNS_OF_DAMAGE = re.compile(
+    r"can not read class org\.apache\.parquet|COLUMN_DATA_TYPE_MISMATCH|org\.xerial\.snappy"
+    r"|(ParquetDecoding|Checksum|ZstdIO|Zstd|Zip|LZ4|MalformedInput|EOF)Exception"
+    r"|java\.(lang|nio)\.\w+Exception.*\n(\tat java.*\n)*\tat org\.apache\.[\w.]*parquet\."
+)
+_SIGNS_OF_OUTAGE = re.compile(
+    r"(AccessControl|AccessDenied|BlockMissing|Connect|FileNotFound|InterruptedIO|Socket|Timeout"
+    r"|UnknownHost)Exception"
 )
 
 
@@ -42,7 +46,7 @@ class Stores:
             spark, files.join(folder, "geocode_store"), schemas.GEOCODE_STORE, schemas.PLACE_KEY
         )
         self.weather = VersionedTable(
-            spark, files.join(folder, "weather_store"), schemas.WEATHER_STORE, schemas.PLACE_DAY_KEY
+            spark, files.join(folder, "weather_store"), schemas.SAVED_WEATHER, schemas.PLACE_DAY_KEY
         )
 
     def apply_to(self, tables: Tables) -> Tables:
@@ -58,10 +62,14 @@ class Stores:
         _save_changes(self.geocodes, tables.geocode_store, added)
 
     def record_estimates(self, enrichment: Enrichment) -> None:
-        """Add the climate estimates that an enrichment had to use."""
+        """Add the climate estimates that an enrichment had to use.
+
+        They are provisional: a later run estimates again, from each line's unrounded latitude.
+        """
         store = enrichment.tables.weather_store
-        lacking = weather_store.backlog(weather_store.ordered_place_days(enrichment.routed), store)
-        _save_changes(self.weather, store, weather_store.estimates(lacking))
+        unsaved = weather_store.backlog(enrichment.place_days, store.drop("provisional"))
+        estimates = weather_store.estimates(unsaved).withColumn("provisional", F.lit(True))
+        _save_changes(self.weather, store, estimates)
 
 
 def write_back_geocodes(tables: Tables, stores: Stores) -> DataFrame:
@@ -69,15 +77,14 @@ def write_back_geocodes(tables: Tables, stores: Stores) -> DataFrame:
     tables = stores.apply_to(tables)
     places = geocode_store.ordered_places(tables.order_lines, tables.country_names)
     completed = geocode_store.with_stand_ins(places, tables.geocode_store, tables.geo_areas)
-    return publish(completed, stores.geocodes.path)
+    return _replaced(stores.geocodes, completed)
 
 
 def write_back_weather(tables: Tables, stores: Stores) -> DataFrame:
     """Rewrite the weather store with a value for every ordered place-day, and return it."""
     tables = stores.apply_to(tables)
-    place_days = weather_store.ordered_place_days(Enrichment(tables).routed)
-    completed = weather_store.with_stand_ins(place_days, tables.weather_store)
-    return publish(completed, stores.weather.path)
+    completed = weather_store.with_stand_ins(Enrichment(tables).place_days, tables.weather_store)
+    return _replaced(stores.weather, completed)
 
 
 def refresh_geocodes(tables: Tables, stores: Stores) -> DataFrame:
@@ -86,10 +93,10 @@ def refresh_geocodes(tables: Tables, stores: Stores) -> DataFrame:
     parsed = parse_geocode_replies(use_all_cores(tables.geocode_replies, "reply_id"))
     replies = _reported(parsed, "geocode")
     merged = geocode_store.refreshed(tables.geocode_store, replies, tables.geo_areas)
-    return publish(merged, stores.geocodes.path)
+    return _replaced(stores.geocodes, merged)
 
 
-def refresh_weather(tables: Tables, stores: Stores) -> DataFrame:
+def refresh_weather(tables: Tables, stores: Stores, provisional: bool = False) -> DataFrame:
     """Merge the logged weather replies into the store, and return it.
 
     A damaged store counts as empty. Its files stay where they are, as a backup.
@@ -98,28 +105,43 @@ def refresh_weather(tables: Tables, stores: Stores) -> DataFrame:
     parsed = parse_weather_replies(use_all_cores(tables.weather_replies, "reply_id"))
     replies = _reported(parsed, "weather")
     try:
-        return publish(weather_store.refreshed(tables.weather_store, replies), stores.weather.path)
+        merged = weather_store.refreshed(tables.weather_store, replies, provisional)
+        return _replaced(stores.weather, merged)
     except (Py4JJavaError, PySparkException) as failure:
-        if not any(sign in str(failure) for sign in _SIGNS_OF_DAMAGE):
+        if not is_damage_to(tables.weather_store, failure):
             raise
     kept = [commit.folder for commit in stores.weather.current()] or [tables.path("weather_store")]
     logger.error("Starting an empty weather store; the damaged one is kept at %s", ", ".join(kept))
     nothing = empty_table(tables.spark, schemas.WEATHER_STORE)
-    return publish(weather_store.refreshed(nothing, replies), stores.weather.path)
+    return _replaced(stores.weather, weather_store.refreshed(nothing, replies, provisional))
+
+
+def is_damage_to(table: DataFrame, failure: Exception) -> bool:
+    """Whether a failure and its causes tell of a file of this table that cannot be decoded."""
+    causes = str(failure)
+    if not _SIGNS_OF_DAMAGE.search(causes) or _SIGNS_OF_OUTAGE.search(causes):
+        return False
+    return any(uri.partition(":")[2].lstrip("/") in causes for uri in table.inputFiles())
 
 
 def import_caches(geocode_cache: str, weather_cache: str, stores: Stores) -> DataFrame:
     """Upsert the contents of JSON cache files into both stores, and list the imported entries.
 
-    A corrupt file is left as it is, skipped, and named in a `corrupt_<store>_files` table.
+    A corrupt file is left as it is, skipped, and named in a `corrupt_<store>_files` table. Entries
+    with a bad key or a missing value are listed in a `skipped_<store>_entries` table.
     """
 
-    def load(name: str, path: str, value_type: str) -> DataFrame:
+    def load(name: str, path: str, value_type: str, usable: Column) -> DataFrame:
         entries, counts = materialize_measured(
             json_caches.read_entries(stores.spark, path, value_type),
             f"{name}-cache",
             corrupt=F.count_if(F.col("cache_key").isNull()),
+            skipped=F.count(F.when(~usable, F.col("cache_key"))),
         )
+        if counts["skipped"]:
+            listing = files.join(stores.folder, f"skipped_{name}_entries")
+            publish(entries.where(~usable).select("file", "cache_key").dropna(), listing)
+            logger.warning("Skipped %d unusable cache entries; see %s", counts["skipped"], listing)
         if counts["corrupt"]:
             listing = files.join(stores.folder, f"corrupt_{name}_files")
             publish(json_caches.corrupt_files(entries), listing)
@@ -127,15 +149,18 @@ def import_caches(geocode_cache: str, weather_cache: str, stores: Stores) -> Dat
         return entries
 
     def import_geocodes() -> DataFrame:
-        entries = load("geocode", geocode_cache, json_caches.GEOCODE_VALUE)
+        usable = json_caches.is_geocode()
+        entries = load("geocode", geocode_cache, json_caches.GEOCODE_VALUE, usable)
         return _upserted(stores.geocodes, json_caches.geocodes(entries)).selectExpr(
             "'geocode' AS store_name", "cache_key", *schemas.GEOCODE_STORE.names
         )
 
     def import_weather() -> DataFrame:
-        entries = load("weather", weather_cache, json_caches.WEATHER_VALUE)
+        usable = json_caches.is_reading()
+        entries = load("weather", weather_cache, json_caches.WEATHER_VALUE, usable)
         degrees = ["lat_e4 / 10000 AS lat", "lon_e4 / 10000 AS lon"]
-        return _upserted(stores.weather, json_caches.readings(entries)).selectExpr(
+        readings = json_caches.readings(entries).withColumn("provisional", F.lit(False))
+        return _upserted(stores.weather, readings).selectExpr(
             "'weather' AS store_name", "cache_key", *degrees, "obs_date", "temp_c", "rain_mm"
         )
 
@@ -149,6 +174,12 @@ def _save_changes(table: VersionedTable, before: DataFrame, changes: DataFrame)
     table.upsert(changes)
 
 
+def _replaced(store: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Replace a store, whose previous version stays readable, and return the rows as written."""
+    store.replace(rows)
+    return read_table(store.spark, store.path, rows.drop("provisional").schema)
+
+
 def _upserted(table: VersionedTable, rows: DataFrame) -> DataFrame:
     """Upsert the rows, and return them as they were written."""
     table.upsert(rows)

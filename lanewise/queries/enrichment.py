@@ -6,6 +6,7 @@ from lanewise import rules, schemas
 from lanewise.operators import countries, destinations, economics, medians, weather
 from lanewise.operators.enrichment import Enrichment, with_calendar
 from lanewise.plans.enrich import OrderSource, run_enrichment
+from lanewise.plans.live import Services, fetch_missing
 from lanewise.plans.stores import Stores
 from lanewise.sources.enriched import read_enriched
 from lanewise.sources.orders import Format
@@ -25,6 +26,13 @@ def enrich_orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enriched(spark, data_dir, mode="current")
 
 
+def enrich_orders_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table once the recorded services have been asked for what the stores lack."""
+    tables, stores = Tables(spark, data_dir), Stores(spark, scratch_path(spark, "stores"))
+    fetch_missing(tables.order_lines, tables, stores, Services.recorded(tables))
+    return _enriched(spark, data_dir, stores=stores)
+
+
 def enrich_trial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table of only the first lines, as a quick trial before a full run."""
     return _enriched(spark, data_dir, limit=TRIAL_LINES)

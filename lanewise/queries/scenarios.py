@@ -1,13 +1,18 @@
 """What-if deliveries: cleaning, features, and the verdicts of the model in use."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise import schemas
+from lanewise.evaluation import drift
 from lanewise.model import assessment
 from lanewise.model.scoring import aligned_features
-from lanewise.model.trees import all_models, newest_model
+from lanewise.model.trees import model_chunks, newest_model
 from lanewise.operators import markets, scenarios
+from lanewise.operators.enrichment import Enrichment
 from lanewise.plans.assess import prepare_scenarios, run_assessment, run_validation
+from lanewise.plans.live import Services
 from lanewise.sources.scratch import materialize, scratch_path
 from lanewise.sources.tables import Tables
 
@@ -19,6 +24,22 @@ def assess_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_assessment(tables.delivery_scenarios, model, tables, output)
 
 
+def assess_scenarios_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts once the recorded services have been asked for what the scenarios lack."""
+    tables, output = Tables(spark, data_dir), scratch_path(spark, "assessment")
+    model, services = newest_model(tables.saved_models), Services.recorded(tables)
+    return run_assessment(tables.delivery_scenarios, model, tables, output, services=services)
+
+
+def scenario_lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geocodes and weather readings that valid scenarios lack, and how many wait for each."""
+    tables = Tables(spark, data_dir)
+    validated = materialize(scenarios.validate(tables.delivery_scenarios), "validated-scenarios")
+    named = scenarios.with_country(scenarios.accepted(validated), tables)
+    routed = materialize(scenarios.with_destination(named, tables), "routed-scenarios")
+    return scenarios.lookup_backlog(routed, tables)
+
+
 def validate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario with its defaults applied, its failing fields, and whether it is accepted."""
     requests = Tables(spark, data_dir).delivery_scenarios
@@ -56,7 +77,15 @@ def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input that every saved model gets for each valid scenario, feature by feature."""
     tables = Tables(spark, data_dir)
-    return aligned_features(_features(tables), all_models(tables.saved_models), "scenario_id")
+    rows = materialize(_features(tables).select("scenario_id", *schemas.FEATURES), "features")
+    chunks = model_chunks(tables.saved_models)
+    return reduce(DataFrame.union, (aligned_features(rows, some, "scenario_id") for some in chunks))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far the valid scenarios lie from the order lines that models learn from."""
+    tables = Tables(spark, data_dir)
+    return drift.feature_drift(Enrichment(tables).enriched(), _features(tables))
 
 
 def scenario_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

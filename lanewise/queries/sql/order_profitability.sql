@@ -7,5 +7,4 @@ SELECT
     sum(line.adjusted_profit) AS adjusted_profit,
     -sum(least(line.adjusted_profit, 0)) AS lost_on_losing_lines
 FROM labelled_lines AS line
-WHERE order_id NOT NULL
 GROUP BY order_id

@@ -32,7 +32,7 @@ def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered place-days without a real reading, and how many lines wait for each."""
     tables = Tables(spark, data_dir)
-    place_days = weather_store.ordered_place_days(Enrichment(tables).routed)
+    place_days = Enrichment(tables).place_days
     return weather_store.backlog(place_days, tables.weather_store)
 
 

@@ -5,11 +5,14 @@ A weather entry looks like `"-0.0420_12.5000_2017-03-09": {"temp": 21.4, "rain":
 parsed in parallel, one per task at a time, as a JSON object cannot be split.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.functions.geo import E4
+from lanewise.functions.geo import E4, from_e4
 from lanewise.functions.numbers import nan_to_null
 from lanewise.schemas import PLACE_DAY_KEY, PLACE_KEY
 from lanewise.sources import files
@@ -19,6 +22,17 @@ GEOCODE_VALUE = "array<double>"
 WEATHER_VALUE = "struct<temp: double, rain: double>"
 
 
+def geocode_key() -> Column:
+    """A geocode store key as a cache spells it."""
+    return F.concat_ws("|", *PLACE_KEY)
+
+
+def weather_key() -> Column:
+    """A weather store key as a cache spells it."""
+    lat, lon = from_e4(F.col("lat_e4")), from_e4(F.col("lon_e4"))
+    return F.format_string("%.4f_%.4f_%s", lat, lon, F.col("obs_date").cast("string"))
+
+
 def read_entries(spark: SparkSession, path: str, value_type: str) -> DataFrame:
     """One row of (`file`, `cache_key`, `value`) per entry; none if the cache is absent.
 
@@ -48,9 +62,19 @@ def corrupt_files(entries: DataFrame) -> DataFrame:
     return entries.where("cache_key IS NULL").select("file")
 
 
+def is_geocode() -> Column:
+    """Whether an entry's key names a place."""
+    return F.col("cache_key").contains("|")
+
+
+def is_reading() -> Column:
+    """Whether an entry has a point, a day and both values."""
+    return reduce(and_, (field.isNotNull() for field in _reading_fields().values()))
+
+
 def geocodes(entries: DataFrame) -> DataFrame:
     """Geocode entries as store rows with their `cache_key`. A city may itself contain a bar."""
-    rows = entries.where(F.col("cache_key").contains("|")).select(
+    rows = entries.where(is_geocode()).select(
         "file",
         "cache_key",
         F.regexp_extract("cache_key", r"(?s)\A(.*)\|", 1).alias("city_key"),
@@ -63,17 +87,19 @@ def geocodes(entries: DataFrame) -> DataFrame:
 
 def readings(entries: DataFrame) -> DataFrame:
     """Weather entries as store rows with their `cache_key`. Incomplete entries are left out."""
-    parts = entries.withColumn("parts", F.split("cache_key", "_"))
-    rows = parts.select(
-        "file",
-        "cache_key",
-        _ten_thousandths(F.get("parts", 0)).alias("lat_e4"),
-        _ten_thousandths(F.get("parts", 1)).alias("lon_e4"),
-        F.get("parts", 2).try_cast("date").alias("obs_date"),
-        F.col("value.temp").alias("temp_c"),
-        F.col("value.rain").alias("rain_mm"),
-    )
-    return _one_per_key(rows.dropna(), PLACE_DAY_KEY)
+    rows = entries.where(is_reading()).withColumns(_reading_fields()).drop("value")
+    return _one_per_key(rows, PLACE_DAY_KEY)
+
+
+def _reading_fields() -> dict[str, Column]:
+    parts = F.split("cache_key", "_")
+    return {
+        "lat_e4": _ten_thousandths(F.get(parts, 0)),
+        "lon_e4": _ten_thousandths(F.get(parts, 1)),
+        "obs_date": F.get(parts, 2).try_cast("date"),
+        "temp_c": F.col("value.temp"),
+        "rain_mm": F.col("value.rain"),
+    }
 
 
 def _ten_thousandths(degrees: Column) -> Column:

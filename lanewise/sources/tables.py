@@ -16,7 +16,7 @@ from lanewise.errors import MissingInputError
 from lanewise.sources import files
 from lanewise.sources.versioned import VersionedTable
 
-_UNFINISHED_OR_HIDDEN = re.compile(r"v\d{8}-[0-9a-f]{8}|[_.].*")
+_UNFINISHED_OR_HIDDEN = re.compile(r"v\d{8}-[0-9a-f]{8}.*|[_.].*")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -94,7 +94,7 @@ class Tables:
 
     @cached_property
     def weather_store(self) -> DataFrame:
-        return self._store("weather_store", schemas.WEATHER_STORE, schemas.PLACE_DAY_KEY)
+        return self._store("weather_store", schemas.SAVED_WEATHER, schemas.PLACE_DAY_KEY)
 
     @cached_property
     def geocode_replies(self) -> DataFrame:
@@ -104,6 +104,14 @@ class Tables:
     def weather_replies(self) -> DataFrame:
         return self._required("weather_replies", schemas.WEATHER_REPLIES)
 
+    @cached_property
+    def geocode_recordings(self) -> DataFrame:
+        return self._required("geocode_recordings", schemas.GEOCODE_REPLIES)
+
+    @cached_property
+    def weather_recordings(self) -> DataFrame:
+        return self._required("weather_recordings", schemas.WEATHER_REPLIES)
+
     @cached_property
     def holdout_scores(self) -> DataFrame:
         return self._required("holdout_scores", schemas.HOLDOUT_SCORES)

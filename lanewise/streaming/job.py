@@ -24,7 +24,6 @@ class StreamingJob(ABC):
     schema: StructType
     result_name: str
     result_key: Sequence[str] = ()
-    output_mode = "append"
 
     def __init__(self, tables: Tables, output: str):
         self.tables, self.output = tables, output
@@ -45,7 +44,6 @@ class StreamingJob(ABC):
         return (
             self.prepare(reader.parquet(source))
             .writeStream.foreachBatch(self._handle)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
@@ -54,10 +52,14 @@ class StreamingJob(ABC):
     def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have arrived, and return the result table."""
         self.start(source, files_per_batch).awaitTermination()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The result so far."""
         return self.result.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs in the stream itself and may keep state."""
+        """The part of the work that runs in the stream itself."""
         return stream
 
     @abstractmethod

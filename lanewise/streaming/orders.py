@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanewise import schemas
 from lanewise.operators import geocode_store
 from lanewise.operators.enrichment import label_independently, with_calendar
+from lanewise.operators.joins import without_keys
 from lanewise.operators.profit_reports import daily_market_profit
 from lanewise.session import run_together
 from lanewise.sources.scratch import materialize
@@ -66,5 +67,6 @@ class GeocodeQueue(StreamingJob):
         places = geocode_store.ordered_places(batch, tables.country_names)
         wanted = geocode_store.backlog(places, tables.geocode_store, tables.geo_areas)
         if self.result.exists():
-            wanted = wanted.join(self.result.read(), list(schemas.PLACE_KEY), "left_anti")
+            wanted = materialize(wanted, "wanted-places")
+            wanted = without_keys(wanted, self.result.read(), schemas.PLACE_KEY)
         self.result.append(wanted.select(*schemas.PLACE_KEY, "reason"), tag)

@@ -1,37 +1,52 @@
 """Merging weather replies into the store as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lanewise import schemas
-from lanewise.operators.joins import without_keys
 from lanewise.operators.replies import parse_weather_replies
-from lanewise.operators.weather import real_readings
+from lanewise.operators.weather import lacks_reading, with_provisional_flag
 from lanewise.operators.weather_store import answered_readings
 from lanewise.sources.scratch import materialize
 from lanewise.sources.tables import Tables
 from lanewise.streaming.job import StreamingJob
 
+_REAL_AT_START, _FROM_REPLY, _ESTIMATED, _LACKING = range(4)
+
 
 class RefreshWeather(StreamingJob):
     """Keeps a copy of the weather store up to date. Readings real at the start never change.
 
-    The stream's state holds the best reply per key, so an earlier reply that arrives late still
-    wins, and an estimate gives way to the first real reading.
+    Each stored row carries its `origin`, and gives way to a reply whose origin sorts lower. So an
+    earlier reply that arrives late still wins, and the stream itself keeps no state.
     """
 
     schema = schemas.WEATHER_REPLIES
     result_name = "weather_store"
     result_key = schemas.PLACE_DAY_KEY
-    output_mode = "update"
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.result.replace(tables.weather_store.select(*schemas.WEATHER_STORE.names), tag="start")
-        self.protected = real_readings(self.result.read(as_of="start"))
+        if not self.result.exists():
+            order = ("fetched_at", "reply_id")
+            unasked = {name: F.lit(None).cast(self.schema[name].dataType) for name in order}
+            stored = with_provisional_flag(tables.weather_store).withColumns(unasked)
+            kind = F.when(lacks_reading(), _LACKING).otherwise(_REAL_AT_START)
+            self.result.replace(_with_origin(stored, kind))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return answered_readings(parse_weather_replies(stream)).select(*schemas.WEATHER_STORE.names)
+    def read(self) -> DataFrame:
+        return self.result.read().select(*schemas.WEATHER_STORE.names)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        answers = materialize(batch, "answers")
-        self.result.upsert(without_keys(answers, self.protected, self.result_key), tag)
+        key = list(self.result_key)
+        answers = with_provisional_flag(answered_readings(parse_weather_replies(batch)))
+        kind = F.when(F.col("note").isNull(), _FROM_REPLY).otherwise(_ESTIMATED)
+        answers = materialize(_with_origin(answers, kind), "answers")
+        rivals = self.result.read().join(answers, key, "left_semi")
+        compared = answers.join(rivals.select(*key, F.col("origin").alias("stored")), key, "left")
+        self.result.upsert(compared.where("stored IS NULL OR origin < stored").drop("stored"), tag)
+
+
+def _with_origin(rows: DataFrame, kind: Column) -> DataFrame:
+    origin = F.struct(kind.alias("kind"), "fetched_at", "reply_id")
+    return rows.select(*schemas.SAVED_WEATHER.names, origin.alias("origin"))

@@ -155,7 +155,8 @@ def write_table(path, rows, schema):
 
 def write_tables(folder, **tables):
     for name, rows in tables.items():
-        write_table(Path(folder) / f"{name}.parquet", rows, getattr(schemas, name.upper()))
+        schema = getattr(schemas, name.replace("recordings", "replies").upper())
+        write_table(Path(folder) / f"{name}.parquet", rows, schema)
     return str(folder)
 
 

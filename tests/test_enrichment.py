@@ -14,7 +14,7 @@ from lanewise.queries.sql import statements
 from lanewise.session import BROADCAST_BYTES
 from lanewise.sources.enriched import read_enriched
 from lanewise.sources.tables import Tables
-from tests.builders import line
+from tests.builders import geocode, line
 from tests.comparison import assert_same_rows, keyed, plan_of, run_sql, settings
 
 ORDINARY = line(1)
@@ -110,7 +110,8 @@ def test_a_second_run_replaces_the_output_and_adds_nothing_to_the_stores(make_ta
 
     assert run_enrichment(source, tables, output, stores=stores) == ClassCounts(4, 3)
     first = [read_enriched(spark, output), stores.geocodes.read(), stores.weather.read()]
-    assert [table.count() for table in first] == [4, 3, 3]
+    first = [table.toArrow() for table in first]
+    assert [len(table) for table in first] == [4, 3, 3]
 
     run_enrichment(source, tables, output, stores=stores)
     second = [read_enriched(spark, output), stores.geocodes.read(), stores.weather.read()]
@@ -118,6 +119,19 @@ def test_a_second_run_replaces_the_output_and_adds_nothing_to_the_stores(make_ta
         assert_same_rows(after, before, tolerance=0)
 
 
+def test_a_saved_estimate_is_no_reading_for_the_next_run(make_tables, tmp_path):
+    """The store's key rounds this latitude into the next climate band, where it rains less."""
+    tables = make_tables(
+        order_lines=[line(1, order_time="8/15/2018 9:05")],
+        geocode_store=[geocode("paris", "france", 14.99996, 2.0)],
+    )
+    stores, output = Stores(tables.spark, str(tmp_path / "stores")), str(tmp_path / "enriched")
+    for _ in range(2):
+        run_enrichment(tables.order_lines, tables, output, stores=stores)
+        assert read_enriched(tables.spark, output).first().rain_mm == 8.0
+    assert stores.weather.read().select("rain_mm", "provisional").collect() == [(4.8, True)]
+
+
 def test_absent_columns_are_reported_and_gaps_can_stay_open(make_tables, tmp_path, caplog):
     tables = make_tables(order_lines=WORKED_LINES)
     run_enrichment(tables.order_lines.drop("segment"), tables, str(tmp_path), impute=False)

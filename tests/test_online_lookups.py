@@ -4,15 +4,31 @@ from datetime import date
 from itertools import pairwise
 from urllib.parse import parse_qsl, urlsplit
 
+import pytest
+
 from lanewise.operators.enrichment import Enrichment
 from lanewise.plans.live import Services, fetch_missing
 from lanewise.plans.stores import Stores
+from lanewise.queries.enrichment import enrich_orders_live
+from lanewise.queries.scenarios import assess_scenarios_live, scenario_lookup_backlog
 from lanewise.sources.services import HttpService, http_get
 from lanewise.sources.tables import read_table, small_table
-from tests.builders import daily, geocode, hit, line, reading
+from tests.builders import (
+    daily,
+    geocode,
+    geocode_reply,
+    hit,
+    line,
+    model,
+    reading,
+    scenario,
+    weather_reply,
+)
 from tests.comparison import keyed
 from tests.stopping import stopped_at
 
+TODAY = date(2026, 1, 15)
+
 
 def pretend_service(**limits):
     """Knows one city, and the weather there on one day. Anything else is an outage."""
@@ -71,3 +87,61 @@ def test_all_connections_together_keep_to_the_rate(spark):
 
 def test_a_request_that_cannot_be_made_counts_as_unanswered(tmp_path):
     assert http_get((tmp_path / "absent.json").as_uri(), "test", 1) == (None, None)
+
+
+@pytest.fixture
+def planned(make_tables):
+    """A scenario for each way in which a point and its weather can come about."""
+    return make_tables(
+        delivery_scenarios=[
+            scenario(1),
+            *[scenario(2, country="Somalia", city="Berbera")] * 2,
+            scenario(3, country="somalia", city=" BERBERA "),
+            scenario(4, city="Nice"),
+            scenario(5, country="?", city="Nowhere"),
+            scenario(6, city="Lille", quantity="many"),
+        ],
+        order_lines=[line(1, country="Somalia", city="Berbera", order_time="1/15/2026 9:05")],
+        saved_models=[model(1, [("rain_mm", False, 0.0)], [("rain_mm", 5.0, (1, 1), (-1, 1))])],
+        geocode_store=[geocode("paris", "france", 48, 2), geocode("nice", "france", 46.00004, 2)],
+        weather_store=[reading(48.0, 2.0, TODAY, 7.0, 1.0), reading(0.0, 0.0, TODAY, 15.0, 0.0)],
+        geocode_recordings=[
+            geocode_reply(1, "Paris", "France", hit(1, 1)),
+            geocode_reply(2, "Berbera", "Somalia", hit(9, 9), minute=1),
+            geocode_reply(3, "berbera ", "Somalia", hit(10.4, -0.042)),
+            geocode_reply(4, "Nice", "France", "[]"),
+        ],
+        weather_recordings=[
+            weather_reply(1, 10.4, -0.042, TODAY, daily(30, 12)),
+            weather_reply(2, 46.0, 2.0, TODAY, "{}"),
+            weather_reply(3, 0.0, 0.0, TODAY, "{}"),
+        ],
+    )
+
+
+def test_the_backlog_counts_each_accepted_scenario_once_per_store(planned):
+    rows = scenario_lookup_backlog(planned.spark, planned.folder).collect()
+    assert {row.cache_key: row[-3:] for row in rows} == {
+        "berbera|somalia": ("absent", 2, 2),
+        "nice|france": ("coarse", 1, 0),
+        "nowhere|unknown": ("absent", 1, 1),
+        "0.0000_0.0000_2026-01-15": ("marker", 3, 3),
+        "46.0000_2.0000_2026-01-15": ("absent", 1, 0),
+    }
+
+
+def test_scenarios_move_to_their_fetched_point_and_weather(planned):
+    assessed = keyed(assess_scenarios_live(planned.spark, planned.folder), "scenario_id")
+    assert {number: (*row[-4:], row.temp_c) for number, row in assessed.items()} == {
+        1: (48.0, 2.0, "store", "store", 7.0),
+        2: (10.4, -0.042, "service", "service", 30.0),
+        3: (10.4, -0.042, "service", "service", 30.0),
+        4: (46.0, 2.0, "country", "default", 15.0),
+        5: (0.0, 0.0, "none", "estimate", 26.0),
+    }
+    assert assessed[1].verdict != assessed[2].verdict
+
+
+def test_order_lines_are_enriched_from_the_recordings(planned):
+    (enriched,) = enrich_orders_live(planned.spark, planned.folder).collect()
+    assert (enriched.dest_lat_abs, enriched.temp_c, enriched.rain_mm) == (10.4, 30.0, 12.0)

@@ -14,7 +14,7 @@ from lanewise.plans.relabel import run_relabel
 from lanewise.queries.sql import statements
 from lanewise.queries.stores import approx_lookup_demand
 from lanewise.sources.tables import Tables, read_table
-from tests.builders import daily, geocode_reply, hit, weather_reply
+from tests.builders import daily, geocode_reply, hit, reading, weather_reply
 from tests.comparison import assert_same_rows, keyed, run_sql
 
 DAY = date(2017, 3, 9)
@@ -31,11 +31,15 @@ def test_geocode_bodies(make_tables):
     expected = {
         hit(12.5, "-4e1"): ("ok", 12.5, -40.0),
         ' [{"lon": 2, "lat": 1, "more": {}}, null]\n': ("ok", 1.0, 2.0),
+        '[{"lat": "1", "lon": "2"}, {"a": 1, "a": 1}]': ("ok", 1.0, 2.0),
+        '[{"lat": 0, "x": {"a": 1, "a": 1}, "lat": 1, "lon": "2"}, 3]': ("ok", 1.0, 2.0),
         "[ ]": ("no_hit", None, None),
     }
     broken = [None, "", "null", "{}", "[[]]", '{"lat": 1, "lon": 2}', '[{"lat": true, "lon": 2}]']
     broken += [hit("nan", 1), hit(1, "1e999"), hit(1, 2) + "x", hit(1, 2) + ",1", hit(1, 2) + "]"]
     broken += ['[{"lat": NaN, "lon": 2}]', hit(1, 2).replace('"', "'"), '"[]"']
+    broken += ['[{"lat": 1, "lat": 1}]', '[{"lat": 1, "lat": 1, "lon": 2}] x']
+    broken += [json.dumps(hit(1, 2))]
     expected |= dict.fromkeys(broken, BROKEN)
     replies = [geocode_reply(at, "A", "B", body) for at, body in enumerate(expected)]
     parsed = parse_geocode_replies(make_tables(geocode_replies=replies).geocode_replies)
@@ -47,11 +51,15 @@ def test_weather_bodies(make_tables):
     expected = {
         daily("21, 99", '6e-1, "x"'): ("ok", 21.0, 0.6),
         daily("null", 2): ("ok", 15.0, 2.0),
+        '{"a": 1, "a": 2, "daily": {"t": 1, "t": 1, "rain_sum": [3]}}': ("ok", 15.0, 3.0),
+        '{"a": 1, "a": 2}': ("empty", 15.0, 0.0),
         '{"daily": {"temperature_2m_mean": [-0.00000001], "rain_sum": null}}': ("ok", -1e-8, 0.0),
     }
     expected |= dict.fromkeys(["{}", daily("", ""), daily(15, 0)], ("empty", 15.0, 0.0))
     broken = [None, "[]", "3", '{"daily": null}', '{"daily": []}', '{"daily": {"rain_sum": 2}}']
     broken += [daily('"21"', 0), daily("true", 0), daily(1, "[1]"), daily(1, 1) + "}"]
+    broken += [f'{{"a": 1, "a": 2, "daily": {x}}}' for x in ("null", "[]", '{"rain_sum": ["3"]}')]
+    broken += ['[{"a": 1, "a": 2}]']
     expected |= dict.fromkeys(broken, BROKEN)
     replies = [weather_reply(at, 0.0, 0.0, DAY, body) for at, body in enumerate(expected)]
     parsed = parse_weather_replies(make_tables(weather_replies=replies).weather_replies)
@@ -89,13 +97,27 @@ def test_an_absent_store_is_empty_and_useless_replies_are_reported(make_tables,
     assert "3 geocode replies: 1 failed, 1 malformed" in caplog.text
 
 
-def test_a_damaged_weather_store_is_kept_and_counts_as_empty(make_tables, stores, caplog):
-    tables = make_tables(weather_replies=[weather_reply(1, 1.0, 2.0, DAY, daily(20, 1))])
+@pytest.mark.parametrize("where", [slice(None), slice(40, 400)], ids=["whole file", "one page"])
+def test_a_damaged_weather_store_is_kept_and_counts_as_empty(make_tables, stores, caplog, where):
+    tables = make_tables(
+        weather_replies=[weather_reply(1, 1.0, 2.0, DAY, daily(20, 1))],
+        weather_store=[reading(lat / 10, 0.0, DAY, 1.0, 1.0) for lat in range(500)],
+    )
     damaged = Path(tables.path("weather_store"))
-    damaged.write_text("not a table at all")
+    content = bytearray(damaged.read_bytes())
+    content[where] = b"\xff" * len(content[where])
+    damaged.write_bytes(content)
     merged = jobs.refresh_weather(tables, stores)
     assert merged.collect() == [(10_000, 20_000, DAY, 20.0, 1.0, "inserted")]
-    assert damaged.read_text() == "not a table at all" and str(damaged) in caplog.text
+    assert damaged.read_bytes() == content and str(damaged) in caplog.text
+
+
+def test_an_outage_or_another_table_s_damage_is_not_damage_to_the_store(make_tables):
+    store = make_tables(weather_store=[]).weather_store
+    (own,) = store.inputFiles()
+    assert jobs.is_damage_to(store, OSError(f"{own}: ParquetDecodingException"))
+    assert not jobs.is_damage_to(store, OSError(f"{own}: EOFException: SocketException"))
+    assert not jobs.is_damage_to(store, OSError("file:///other: ParquetDecodingException"))
 
 
 def test_json_caches_are_imported_and_corrupt_files_skipped(spark, stores, tmp_path):
@@ -128,9 +150,13 @@ def test_json_caches_are_imported_and_corrupt_files_skipped(spark, stores, tmp_p
 
 def test_weather_cache_keys_become_store_keys(stores, tmp_path):
     cache = tmp_path / "weather.json"
-    cache.write_text(json.dumps({"-0.0420_12.5000_2017-03-09": {"temp": 15.0, "rain": 0}}))
+    unusable = {"1_2_someday": {"temp": 1, "rain": 1}, "1_2_2017-03-09": {"temp": 1}}
+    usable = {"-0.0420_12.5000_2017-03-09": {"temp": 15.0, "rain": 0}}
+    cache.write_text(json.dumps(usable | unusable))
     jobs.import_caches(str(tmp_path / "absent.json"), str(cache), stores)
-    assert stores.weather.read().collect() == [(-420, 125_000, DAY, 15.0, 0.0)]
+    assert stores.weather.read().collect() == [(-420, 125_000, DAY, 15.0, 0.0, False)]
+    skipped = read_table(stores.spark, f"{stores.folder}/skipped_weather_entries")
+    assert keyed(skipped, "cache_key").keys() == unusable.keys()
 
 
 def test_relabelling_equals_a_full_run_on_the_refreshed_stores(spark, odd_dir, stores, tmp_path):
@@ -173,3 +199,8 @@ def test_lookup_demand_is_close_to_the_true_counts(spark, odd_dir):
         days = {(city, country, moment.date()) for city, country, moment in asked if moment}
         assert demand[scope].line_count == len(members)
         assert demand[scope][3:] == pytest.approx((len(places), len(days)), rel=0.05, abs=2)
+
+
+def test_lookup_demand_of_no_lines_is_zero(make_tables):
+    tables = make_tables(order_lines=[])
+    assert approx_lookup_demand(tables.spark, tables.folder).collect() == [("all", "", 0, 0, 0)]

@@ -1,6 +1,7 @@
 """Each job is stopped after a commit that Spark has not yet recorded, and then started again."""
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,4 +74,5 @@ def test_every_request_is_answered_once(run_with_a_stop, tables, odd_dir):
 def test_the_earliest_good_reply_wins_even_if_it_arrives_last(run_with_a_stop, odd_dir):
     job = run_with_a_stop(RefreshWeather, "weather_replies")
     refreshed = run_sql(SQL["refresh_weather_store"], odd_dir).drop_columns("action")
-    assert_same_rows(job.result.read(), refreshed)
+    assert_same_rows(job.read(), refreshed)
+    assert not list(Path(job.output).glob("_checkpoint*/state"))
