@@ -22,7 +22,7 @@ from lanewise.llm.logistic import fit_logistic
 from lanewise.llm.min_cut import source_side
 
 # Log-odds per unit of `_shape`, before any fitting: constant, length, links, ending, copyright.
-DEFAULT_WEIGHTS = (-2.0, 0.5, -4.5, 0.75, -3.0)
+DEFAULT_WEIGHTS = (-2.0, 0.5, -6.0, 0.75, -3.0)
 _WEIGHT_OF_SAMPLE = 20.0
 
 # What the markup adds to the log-odds.
