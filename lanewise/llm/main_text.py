@@ -30,6 +30,7 @@ _IN_FURNITURE = -12.0
 _IN_ARTICLE, _BESIDE_ARTICLE = 5.0, -5.0
 _IN_DENSEST, _BESIDE_DENSEST = 2.0, -2.0
 _TITLE = 4.5
+_WRAPPED_SHARE, _NEVER_WRAPPERS = 0.3, ("aside", "footer", "header", "nav")
 
 # The cost of labelling two blocks differently.
 _ADJACENT = 0.3
@@ -105,10 +106,13 @@ def _shape(block: Block) -> tuple[float, ...]:
 
 
 def _marked_blocks(html: str) -> Iterator[tuple[float, ...]]:
-    """The label and shape of each block whose markup leaves no doubt."""
+    """The label and shape of each block whose markup leaves no doubt.
+
+    Links inside an article may be its sources or just a list of other articles, and are left out.
+    """
     blocks, elements = split_page(html)
     for block, evidence in zip(blocks, _markup_evidence(blocks, elements)):
-        if evidence in (_IN_ARTICLE, _IN_FURNITURE):
+        if evidence == _IN_FURNITURE or evidence == _IN_ARTICLE and block.link_share < 0.5:
             yield (float(evidence > 0), *_shape(block))
 
 
@@ -137,15 +141,16 @@ def _markup_evidence(blocks: list[Block], elements: list[Element]) -> list[float
 def _inside_furniture(elements: list[Element], prose: list[float]) -> list[bool]:
     """Which elements lie in a menu, advert, comment section or the like.
 
-    An element with the title and most of the text only wraps the page, whatever it is called.
+    A form or division with a title and much of the text only wraps the page, whatever its name.
     """
     held, titled = list(prose), [element.tag in ("h1", "main") for element in elements]
     for number in range(len(elements) - 1, 0, -1):
         held[elements[number].parent] += held[number]
-        titled[elements[number].parent] += titled[number]
+        titled[elements[number].parent] |= titled[number]
     inside = [False] * len(elements)
     for number, element in enumerate(elements):
-        wraps_page = 0 < titled[0] == titled[number] and held[number] > 0.6 * held[0]
+        wraps_page = titled[number] and held[number] > _WRAPPED_SHARE * held[0]
+        wraps_page = wraps_page and element.tag not in _NEVER_WRAPPERS
         inside[number] = inside[element.parent] or element.furniture and not wraps_page
     return inside
 

@@ -31,6 +31,10 @@ LAYOUTS = {
     "no hints": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>© 2020 Daily. Imprint.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Webmaster</table>",
     "in a form": f"<form><div class=has-sidebar><nav>{LINKS}</nav><div>{STORY}</div></form>",
+    "misleading wrapper": (
+        f"<header><h1>Daily</h1></header><div class=with-sidebar><div>{STORY}</div></div>"
+        f"<div id=comments><p>{CHATTER}</p></div>"
+    ),
     "interrupted": (
         f"<article><header><h1>Flood</h1></header><p>{FIRST}<div class=ad>Buy boots today.</div>"
         f"<p>No.<form><label>Your address</label></form><p>{SECOND}</p>{LINKS}"
