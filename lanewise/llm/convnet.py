@@ -19,7 +19,7 @@ from lanewise.llm.words import ASCII_EXCEPT_ALPHANUMERIC, Words, mix, text_porti
 Weights = dict[str, np.ndarray]
 
 _STEM_BYTES = 5
-_EVIDENCE_SMOOTHING = 8.0
+_EVIDENCE_SMOOTHING, _LEAST_EVIDENCE = 8.0, -1.0
 _WINDOWS_AT_ONCE = 1 << 14
 _DENSE = ("filters", "filter_bias", "output", "output_bias")
 
@@ -174,7 +174,7 @@ def _word_vectors(
     rows = _buckets(keys, len(embeddings))
     vectors = np.zeros((len(keys) + 1, embeddings.shape[1] + 2), embeddings.dtype)
     vectors[1:, :-2] = embeddings.take(rows[:, 0], 0) + embeddings.take(rows[:, 1], 0)
-    vectors[1:, -2:] = np.maximum(support[:, :, 1] - support[:, :, 0], 0)
+    vectors[1:, -2:] = np.maximum(support[:, :, 1] - support[:, :, 0], _LEAST_EVIDENCE)
     return vectors
 
 
