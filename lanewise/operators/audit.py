@@ -8,7 +8,7 @@ from lanewise import rules
 from lanewise.functions.calendar import parse_order_time
 from lanewise.functions.numbers import nan_to_null
 from lanewise.functions.text import city_key, or_unknown
-from lanewise.operators.countries import with_canonical_country
+from lanewise.operators.countries import with_line_country
 from lanewise.operators.joins import Skew, lookup, same_names
 from lanewise.operators.layout import use_all_cores
 from lanewise.schemas import ORDER_LINES
@@ -21,7 +21,7 @@ _SKETCH_BITS = 15
 
 def audit_lines(lines: DataFrame, country_names: DataFrame) -> DataFrame:
     """Per rule, how many lines break it, their share, and the first of them."""
-    checked = with_canonical_country(
+    checked = with_line_country(
         use_all_cores(lines, "line_id").withColumn("written_country", F.col("country")),
         country_names,
     )
@@ -90,7 +90,7 @@ def lookup_demand(lines: DataFrame, country_names: DataFrame) -> DataFrame:
 
     Only fixed-size sketches are shuffled, and the overall row is the union of the markets'.
     """
-    named = with_canonical_country(use_all_cores(lines, "line_id"), country_names).select(
+    named = with_line_country(use_all_cores(lines, "line_id"), country_names).select(
         or_unknown("market").alias("market"),
         "country",
         city_key("city").alias("city_key"),

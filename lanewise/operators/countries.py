@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.text import fold, or_unknown, strip_to_null
-from lanewise.operators.joins import lookup
+from lanewise.operators.joins import Skew, lookup, same_names
+from lanewise.sources.scratch import materialize
 
 MIN_SIMILARITY = 92
 
@@ -30,6 +31,18 @@ def with_canonical_country(rows: DataFrame, country_names: DataFrame) -> DataFra
     )
 
 
+def with_line_country(lines: DataFrame, country_names: DataFrame) -> DataFrame:
+    """`with_canonical_country` for order lines, which resolves each distinct spelling only once."""
+    spellings = lines.groupBy("country").agg(F.count("*").alias("line_count"))
+    spellings = spellings.withColumn("spelling", F.col("country"))
+    resolved = materialize(with_canonical_country(spellings, country_names), "spellings")
+    skew = Skew("line_id", resolved.select("spelling", "line_count"))
+    written = lines.withColumnRenamed("country", "spelling")
+    key = same_names("spelling")
+    named = lookup(written, resolved.drop("line_count"), key, null_is_key=True, skew=skew)
+    return named.drop("spelling")
+
+
 def fuzzy_matches(lines: DataFrame, country_names: DataFrame) -> DataFrame:
     """Each distinct spelling that misses the exact tiers, with its match and number of lines."""
     spellings = lines.groupBy(strip_to_null("country").alias("country")).count()

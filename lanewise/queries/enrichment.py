@@ -164,7 +164,7 @@ def _enriched(
 
 
 def _with_countries(tables: Tables) -> DataFrame:
-    return countries.with_canonical_country(tables.order_lines, tables.country_names)
+    return countries.with_line_country(tables.order_lines, tables.country_names)
 
 
 def _with_country_stats(tables: Tables) -> DataFrame:
