@@ -19,6 +19,8 @@ from lanewise.session import shuffle_partitions
 
 _WORD = 64
 _NARROWEST_SEGMENT, _WIDEST_SEGMENT = 2, 32
+# A lookup is a shuffled row, and costs about as much as verifying this many rows inside the join.
+_ROWS_PER_LOOKUP = 32
 
 
 def sign_code(vector: Column, bits: int) -> Column:
@@ -86,8 +88,8 @@ def _coded(rows: DataFrame) -> DataFrame:
 
 
 def _segments(bits: int, size: int) -> list[tuple[int, int]]:
-    """The first bit and width of each segment. At log2(size) bits, a lookup finds about one row."""
-    wanted = max(_NARROWEST_SEGMENT, math.log2(max(size, 1)))
+    """The first bit and width of each segment. Any number of segments gives the same result."""
+    wanted = max(_NARROWEST_SEGMENT, math.log2(max(size, 1) / _ROWS_PER_LOOKUP))
     count = max(round(bits / wanted), math.ceil(bits / _WIDEST_SEGMENT))
     edges = [bits * number // count for number in range(count + 1)]
     return [(start, end - start) for start, end in zip(edges, edges[1:])]
@@ -124,7 +126,9 @@ def _probe(
     words = range(math.ceil(sum(width for _, width in segments) / _WORD))
     differing = (F.col("code")[word].bitwiseXOR(F.col("other")[word]) for word in words)
     distance = reduce(add, map(F.bit_count, differing))
-    verified = probes.join(index, ["segment", "value"]).where(distance <= F.col("limit"))
+    # Spark takes exploded rows for as few as their source, and would broadcast millions of probes.
+    met = probes.join(index.hint("merge"), ["segment", "value"])
+    verified = met.where(distance <= F.col("limit"))
     return verified.select("code", F.struct(distance.alias("distance"), "id").alias("match"))
 
 
