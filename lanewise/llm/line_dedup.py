@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.array_functions import let
 from lanewise.llm.layout import among, hashed, not_among, one_row_per_id, store
-from lanewise.llm.posting_lists import PostingLists, RankedLists, leading_pairs, whole_lists
+from lanewise.llm.posting_lists import (
+    PostingLists,
+    RankedLists,
+    leading_pairs,
+    postings_of,
+    whole_lists,
+)
 from lanewise.llm.ragged import bounds_of, list_array, owners, portions, ranges, run_starts, sums
 from lanewise.llm.similar_sets import BitmapFilter, confirmed, parity_bitmaps
 from lanewise.llm.words import Words, ascii_lower, mix, small_batches
@@ -152,7 +158,7 @@ def _later_matches(lines: DataFrame, texts: DataFrame, percent: int) -> DataFram
     One verified partner decides a line. Only a line that may have partners it has not tried, and
     has no match yet, goes on to a further pass with a higher limit.
     """
-    lists = PostingLists(_postings(lines), _LINE)
+    lists = PostingLists(postings_of(lines), _LINE)
     laid_out, limit, matches = lists.within_pieces(), _FIRST_LIMIT, []
     while True:
         candidates = laid_out.mapInArrow(partial(_candidates, percent=percent, limit=limit), _PAIR)
@@ -167,15 +173,12 @@ def _later_matches(lines: DataFrame, texts: DataFrame, percent: int) -> DataFram
         if undecided.isEmpty():
             return reduce(DataFrame.union, matches)
 
-        visitors = store(_postings(among(lines, undecided)), "visitors")
-        hosts = store(among(_postings(lines), visitors.select("key")), "visited-lists")
+        visitors = store(postings_of(among(lines, undecided), with_preceding=True), "visitors")
+        hosts = among(postings_of(lines, with_preceding=True), visitors.select("key"))
+        hosts = store(hosts, "visited-lists")
         laid_out, limit = PostingLists(hosts, _LINE).visited_by(visitors), limit * _LIMIT_GROWTH
 
 
-def _postings(lines: DataFrame) -> DataFrame:
-    return lines.select(*_LINE, "size", "bitmap", F.posexplode("prefix").alias("position", "key"))
-
-
 def _candidates(
     batches: Iterator[pa.RecordBatch], percent: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
