@@ -26,7 +26,7 @@ from lanewise.llm.posting_lists import (
 )
 from lanewise.llm.ragged import bounds_of, list_array, owners, portions, ranges, run_starts, sums
 from lanewise.llm.similar_sets import BitmapFilter, confirmed, parity_bitmaps
-from lanewise.llm.words import Words, ascii_lower, mix, small_batches
+from lanewise.llm.words import Words, mix, small_batches, text_portions
 
 _LINE = ["doc_id", "line"]
 _SKETCH = "sum1 long, sum2 long, doc_id long, line int, size int, bitmap binary, prefix array<int>"
@@ -62,7 +62,8 @@ def without_repeated_lines(
 
     new_lines = not_among(lines.select(*_LINE), _later_matches(lines, texts, percent))
     kept = store(new_lines.groupBy("doc_id").agg(F.collect_list("line").alias("new")), "new-lines")
-    whole = documents.select("doc_id", F.struct("*").alias("row")).join(hashed(kept), "doc_id", "left")
+    whole = documents.select("doc_id", F.struct("*").alias("row"))
+    whole = whole.join(hashed(kept), "doc_id", "left")
     return whole.select(F.inline(F.array(let(F.split("row.text", "\n"), _shortened))))
 
 
@@ -94,7 +95,8 @@ def _rarity(texts: DataFrame, buckets: int) -> np.ndarray:
 
     counted = texts.select("text").mapInArrow(count_words, "bucket int, words long")
     level = (4 * F.log2(F.sum("words"))).cast("short").alias("level")
-    levels = counted.groupBy("bucket").agg(level).toArrow()
+    # Each task has summed its own counts already, so they are shuffled before any more summing.
+    levels = counted.repartition("bucket").groupBy("bucket").agg(level).toArrow()
     rarity = np.zeros(buckets, np.uint8)
     rarity[levels["bucket"].to_numpy()] = levels["level"].to_numpy()
     return rarity
@@ -120,7 +122,8 @@ def _sketch_lines(
         bounds = bounds_of(lengths)
 
         for some in portions(lengths, 1 << 16):
-            own, own_bounds = hashes[bounds[some.start] : bounds[some.stop]], bounds_of(lengths[some])
+            own = hashes[bounds[some.start] : bounds[some.stop]]
+            own_bounds = bounds_of(lengths[some])
             tokens, sizes = _rarest_first(own, lengths[some], rarity.value)
             prefix_sizes = sizes - _least_overlap(sizes, percent) + 1
             prefixes = tokens[ranges(bounds_of(sizes)[:-1], prefix_sizes)].astype(np.int32)
@@ -199,7 +202,8 @@ def _filtered_pairs(lists: RankedLists, percent: int, limit: int) -> Iterator[tu
 
     def passing(own: np.ndarray, other: np.ndarray) -> np.ndarray:
         left = np.flatnonzero((sizes[own] <= largest[other]) & (ids[other] <= ids[own]))
-        left = left[(ids[other[left]] < ids[own[left]]) | (numbers[other[left]] < numbers[own[left]])]
+        higher_up = numbers[other[left]] < numbers[own[left]]
+        left = left[(ids[other[left]] < ids[own[left]]) | higher_up]
         return left[bitmaps.passing(own[left], other[left])]
 
     smallest = _least_overlap(sizes[lists.seekers], percent)
@@ -207,9 +211,15 @@ def _filtered_pairs(lists: RankedLists, percent: int, limit: int) -> Iterator[tu
 
 
 def _word_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The words of the lines that occur in a pair."""
+    """The 64-bit hashes of all distinct words of the lines that occur in a pair."""
+
+    @F.arrow_udf("array<long>")
+    def hash_words(lines: pa.Array) -> pa.Array:
+        found = (Words(lines[portion]) for portion in text_portions(lines))
+        return pa.concat_arrays([list_array(w.hashes().view(np.int64), w.bounds) for w in found])
+
     wanted = store(pairs.select(F.inline(F.array("later", "earlier"))).distinct(), "paired-lines")
     split = F.posexplode(F.split("text", "\n")).alias("line", "text")
     lines = among(among(texts, wanted.select("doc_id")).select("doc_id", split), wanted)
-    words = F.array_distinct(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(r"\S+"), 0))
-    return store(lines.select(F.struct(*_LINE).alias("member"), words.alias("words")), "word-sets")
+    words = F.array_distinct(hash_words("text")).alias("words")
+    return store(lines.select(F.struct(*_LINE).alias("member"), words), "word-sets")

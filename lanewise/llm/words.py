@@ -6,8 +6,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from lanewise.llm.ragged import bounds_of, from_binary, portions, ranges, sums
 
@@ -23,11 +21,6 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _PORTION_BYTES = 1 << 18
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A-Z in lower case and all other letters as they are, like `Words`."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers under which similar inputs look unrelated."""
     values = values ^ (values >> np.uint64(30))
