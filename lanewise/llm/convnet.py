@@ -6,6 +6,7 @@ training texts that held it. Filters of several widths slide over the whole text
 maximum, and a logistic layer turns the maxima into a score.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,8 +45,7 @@ class NetworkSettings:
 def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Weights:
     """Fit the network. Without texts of both labels it scores everything by the label share."""
     random = np.random.default_rng(settings.seed)
-    keys = _keys_by_text(texts)
-    weights = _initial_weights(keys, labels, settings, random)
+    weights = _initial_weights(_keys_by_text(texts), labels, settings, random)
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, by_label)):
         weights["output"][:] = 0
@@ -55,7 +55,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Wei
     moments = {name: np.zeros((2, *weights[name].shape), np.float32) for name in _DENSE}
     for step in range(1, settings.steps + 1):
         batch = np.concatenate(list(map(random.choice, by_label, settings.texts_per_label)))
-        slopes = gradients(weights, [keys[text] for text in batch], labels[batch])
+        slopes = gradients(weights, list(_keys_by_text(texts.take(batch))), labels[batch])
         slopes["filters"] *= in_use
         pace = 1 - (step - 1) / settings.steps
         for name in _DENSE:
@@ -114,12 +114,10 @@ def _keys(words: Words) -> np.ndarray:
     return np.column_stack((words.hashes(), mix(words.hashes(_STEM_BYTES))))
 
 
-def _keys_by_text(texts: pa.Array) -> list[np.ndarray]:
-    keys = []
+def _keys_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
     for portion in text_portions(texts):
         words = Words(texts[portion], ASCII_EXCEPT_ALPHANUMERIC)
-        keys += np.split(_keys(words), words.bounds[1:-1])
-    return keys
+        yield from np.split(_keys(words), words.bounds[1:-1])
 
 
 def _buckets(keys: np.ndarray, count: int, half: int = 0) -> np.ndarray:
@@ -129,7 +127,7 @@ def _buckets(keys: np.ndarray, count: int, half: int = 0) -> np.ndarray:
 
 
 def _initial_weights(
-    keys: list[np.ndarray],
+    keys: Iterable[np.ndarray],
     labels: np.ndarray,
     settings: NetworkSettings,
     random: np.random.Generator,

@@ -61,7 +61,7 @@ def test_the_end_of_a_very_long_text_counts_and_neighbours_do_not(weights):
 def test_gradients_agree_with_finite_differences():
     texts, labels = labelled_texts(12, 3)
     random_numbers = np.random.default_rng(0)
-    keys = convnet._keys_by_text(pa.array(texts))
+    keys = list(convnet._keys_by_text(pa.array(texts)))
     weights = convnet._initial_weights(keys, labels, SMALL, random_numbers)
     for name in ("embeddings", "filters", "filter_bias", "output", "output_bias"):
         weights[name] = random_numbers.normal(0, 0.3, weights[name].shape)
