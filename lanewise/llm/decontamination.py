@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lanewise.llm.layout import store
+from lanewise.llm.layout import prefer_small_batches, store
 from lanewise.llm.words import ASCII_EXCEPT_ALPHANUMERIC, Words, text_portions
 
 _PASSAGE = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
@@ -57,6 +57,7 @@ def with_benchmark_overlap(
     field has no pattern, and an item without an id hits words but is not listed. Other columns
     are kept; one named `overlap` is replaced.
     """
+    prefer_small_batches(documents.sparkSession)
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
     )

@@ -1,6 +1,6 @@
 """Intermediate tables, and joins that keep the texts where they are whenever that is possible."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators.layout import fits_broadcast
@@ -9,6 +9,16 @@ from lanewise.sources.files import stored_bytes
 from lanewise.sources.scratch import materialize
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MiB at a time, unless the session has chosen a size itself.
+
+    At Spark's 64 MiB, the buffers on both sides take hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:

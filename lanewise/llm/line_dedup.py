@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.array_functions import let
-from lanewise.llm.layout import among, hashed, not_among, one_row_per_id, store
+from lanewise.llm.layout import (
+    among,
+    hashed,
+    not_among,
+    one_row_per_id,
+    prefer_small_batches,
+    store,
+)
 from lanewise.llm.posting_lists import (
     PostingLists,
     RankedLists,
@@ -53,6 +60,7 @@ def without_repeated_lines(
     gives one row, from its greatest text. A row without an id has no place in the order and
     passes unchanged. Other columns are kept; those with the two added names are replaced.
     """
+    prefer_small_batches(documents.sparkSession)
     documents = one_row_per_id(documents, "doc_id", "text").drop("n_lines", "removed_lines")
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
     rarity = documents.sparkSession.sparkContext.broadcast(_rarity(texts, count_buckets))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.components import smallest_reachable
-from lanewise.llm.layout import among, not_among, one_row_per_id, store
+from lanewise.llm.layout import among, not_among, one_row_per_id, prefer_small_batches, store
 from lanewise.llm.posting_lists import (
     PostingLists,
     RankedLists,
@@ -84,6 +84,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     A null text, or one without words, has no shingles and is linked with nothing. A repeated id
     counts once, with its greatest text; a row without an id is left out. Other columns are ignored.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     texts = one_row_per_id(texts, "doc_id", "text")
     sketches = store(texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCH), "sketches")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.literals import constant_array
-from lanewise.llm.layout import one_row_per_id, store
+from lanewise.llm.layout import one_row_per_id, prefer_small_batches, store
 from lanewise.llm.ragged import binary_array, ranges
 from lanewise.llm.tokens import encode, load_vocabulary, sentence_ends
 from lanewise.operators.running_totals import with_edges_below
@@ -63,6 +63,7 @@ def pack_documents(
     a row without an id has no place in the order and is left out. Of equally good packings, that
     with the later cuts is taken. Other columns are ignored.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     texts = one_row_per_id(texts, "doc_id", "text").fillna({"text": ""})
     edges = _shard_edges(texts, packing.shard_bytes)

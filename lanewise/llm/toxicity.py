@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.literals import constant_array
 from lanewise.llm import convnet
 from lanewise.llm.convnet import NetworkSettings, Weights
-from lanewise.llm.layout import not_among, store
+from lanewise.llm.layout import not_among, prefer_small_batches, store
 
 DEFAULT_THRESHOLD = 0.7
 # Thresholds are multiples of 1 / _GRID.
@@ -47,6 +47,7 @@ def fit_toxicity_model(
 
 def with_toxicity_score(documents: DataFrame, model: Weights) -> DataFrame:
     """Add, or replace, `score`: from 0 to 1, of the whole `text` alone. Null scores as empty."""
+    prefer_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
