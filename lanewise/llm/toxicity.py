@@ -1,5 +1,7 @@
 """Scores documents for toxicity with a convolutional network, and sets a threshold per language."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -81,28 +83,36 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, pooling: float =
     return costs.groupBy("lang").agg(cheapest.alias("threshold"))
 
 
-def judge_toxicity(documents: DataFrame, labels: DataFrame, model: Weights) -> DataFrame:
+def judge_toxicity(
+    documents: DataFrame, labels: DataFrame, model: Weights, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each row's `doc_id`, `lang`, `score`, `threshold`, and whether it is `rejected`.
 
     A null language, or one without labels, has `DEFAULT_THRESHOLD`; a score on the threshold is
     rejected. Every row is scored on its own, so ids may be null or repeated. Other columns are
-    ignored.
+    ignored unless `keep` names them.
     """
-    scores = with_toxicity_score(documents.select("doc_id", "lang", "text"), model)
+    scores = with_toxicity_score(documents.select("doc_id", "lang", "text", *keep), model)
     scores = store(scores.drop("text"), "toxicity-scores")
     thresholds = store(calibrate_thresholds(scores, labels), "toxicity-thresholds")
     judged = scores.join(thresholds, "lang", "left").fillna({"threshold": DEFAULT_THRESHOLD})
     rejected = F.col("score") >= F.col("threshold")
-    return judged.select("doc_id", "lang", "score", "threshold", rejected.alias("rejected"))
+    return judged.select("doc_id", "lang", "score", "threshold", rejected.alias("rejected"), *keep)
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """Fit, calibrate, and keep the rows whose id is not rejected, with all their columns.
+    """Fit, calibrate, and keep the rows that are not rejected, with all their columns.
 
-    Rows that share an id share its fate. A row without an id cannot be named and stays.
+    A row goes or stays by its own text and language, even if its id is null or repeated.
     """
-    judged = judge_toxicity(documents, labels, fit_toxicity_model(documents, labels, **options))
-    return not_among(documents, store(judged.where("rejected").select("doc_id"), "toxic-ids"))
+    model = fit_toxicity_model(documents, labels, **options)
+    # The id in the hash spreads a large group of copies over the join's partitions.
+    row_hash = F.xxhash64("doc_id", "lang", F.xxhash64("text")).alias("row_hash")
+    hashed = documents.select("doc_id", "lang", "text", row_hash)
+    judged = judge_toxicity(hashed, labels, model, keep=["row_hash"])
+    rejected = store(judged.where("rejected").select("row_hash"), "toxic-rows")
+    whole = documents.select(row_hash, F.struct("*").alias("row"))
+    return not_among(whole, rejected).select("row.*")
 
 
 def is_held_out(doc_id: Column) -> Column:
