@@ -4,6 +4,9 @@ A word is hashed twice, whole and by its stem. Its vector has a trained channel,
 embeddings of both hashes, and a static one: for each hash, how much likelier label 1 was among the
 training texts that held it. Filters of several widths slide over the whole text, each keeps its
 maximum, and a logistic layer turns the maxima into a score.
+
+Most words of a text of label 1 are bystanders. Such a text therefore counts only for the hashes
+that are blamed for its label: those that are about as suspicious as its most suspicious one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,6 +24,9 @@ Weights = dict[str, np.ndarray]
 
 _STEM_BYTES = 5
 _EVIDENCE_SMOOTHING, _LEAST_EVIDENCE = 8.0, -1.0
+_BLAME_MARGIN = 1.0
+# The columns of `text_counts`: texts of label 0, of label 1, and of label 1 that blame the hash.
+_HARMLESS, _SUSPECTED, _BLAMED = range(3)
 _WINDOWS_AT_ONCE = 1 << 14
 _DENSE = ("filters", "filter_bias", "output", "output_bias")
 
@@ -51,6 +57,10 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Wei
         weights["output"][:] = 0
         return weights
 
+    for keys in _keys_by_text(texts.take(by_label[1])):
+        blamed = keys[_is_blamed(weights, _counts(weights, keys))]
+        _count_text(weights["text_counts"], blamed, _BLAMED)
+
     in_use = weights["filters"] != 0
     moments = {name: np.zeros((2, *weights[name].shape), np.float32) for name in _DENSE}
     for step in range(1, settings.steps + 1):
@@ -75,7 +85,7 @@ def predict(weights: Weights, texts: pa.Array) -> np.ndarray:
         numbers, distinct = pd.factorize(keys[:, 0])
         examples = np.empty(len(distinct), np.int64)
         examples[numbers] = np.arange(len(numbers))
-        vectors = _word_vectors(weights, keys[examples])
+        vectors = _word_vectors(weights, keys[examples], _counts(weights, keys[examples]))
         sequence, bounds = _padded(weights, numbers, np.diff(words.bounds))
         scores[portion] = _classify(weights, _pooled(weights, vectors, sequence, bounds))[1]
     return scores
@@ -84,8 +94,9 @@ def predict(weights: Weights, texts: pa.Array) -> np.ndarray:
 def gradients(weights: Weights, keys: list[np.ndarray], labels: np.ndarray) -> dict:
     """The mean log `loss` on some training texts, and its slope by each group of weights."""
     lengths = np.array([len(text) for text in keys])
+    counts = [_counts_of_others(weights, text, label) for text, label in zip(keys, labels)]
     keys = np.concatenate(keys)
-    vectors = _word_vectors(weights, keys, own_labels=np.repeat(labels, lengths))
+    vectors = _word_vectors(weights, keys, np.concatenate(counts))
     sequence, bounds = _padded(weights, np.arange(len(keys)), lengths)
     responses = _convolve(weights, vectors, sequence)
     # Max pooling passes a slope only to the window at which each filter peaks in each text.
@@ -132,10 +143,9 @@ def _initial_weights(
     settings: NetworkSettings,
     random: np.random.Generator,
 ) -> Weights:
-    text_counts = np.zeros((settings.count_buckets, 2), np.min_scalar_type(len(labels)))
+    text_counts = np.zeros((settings.count_buckets, 3), np.min_scalar_type(len(labels)))
     for text, label in zip(keys, labels):
-        buckets = [_buckets(text, settings.count_buckets, half) for half in (0, 1)]
-        text_counts[np.concatenate(buckets, None), label] += 1
+        _count_text(text_counts, text, _SUSPECTED if label else _HARMLESS)
 
     widths = np.repeat(settings.widths, settings.filters_per_width)
     filters = random.normal(0, 0.1, (len(widths), max(widths), settings.dimensions + 2))
@@ -153,26 +163,51 @@ def _initial_weights(
     }
 
 
-def _word_vectors(
-    weights: Weights, keys: np.ndarray, own_labels: np.ndarray | None = None
-) -> np.ndarray:
-    """A zero vector for padding, then a vector for each word.
+def _count_text(table: np.ndarray, keys: np.ndarray, column: int) -> None:
+    buckets = [_buckets(keys, len(table), half) for half in (0, 1)]
+    table[np.concatenate(buckets, None), column] += 1
 
-    In training, a text is taken out of the counts behind its own words. Otherwise every rare word
-    would give its label away, and the network would learn to trust rare words.
-    """
-    table, embeddings = weights["text_counts"], weights["embeddings"]
+
+def _counts(weights: Weights, keys: np.ndarray) -> np.ndarray:
+    """The `text_counts` of each hash, from the less crowded of its two buckets."""
+    table = weights["text_counts"]
     counts = np.minimum(*(table.take(_buckets(keys, len(table), half), 0) for half in (0, 1)))
-    counts = counts.astype(np.float32)
-    if own_labels is not None:
-        counts -= np.eye(2, dtype=np.float32)[own_labels][:, None, :]
-    shares = np.array([1 - weights["share"], weights["share"]], np.float32)
-    support = np.log1p(counts / (_EVIDENCE_SMOOTHING * shares))
+    return counts.astype(np.float32)
+
+
+def _counts_of_others(weights: Weights, keys: np.ndarray, label: int) -> np.ndarray:
+    """The counts behind the words of one training text, without that text.
+
+    Otherwise every rare word would give its label away, and the network would learn to trust rare
+    words.
+    """
+    counts = _counts(weights, keys)
+    if label:
+        counts[..., _BLAMED] -= _is_blamed(weights, counts)
+    counts[..., _SUSPECTED if label else _HARMLESS] -= 1
+    return np.maximum(counts, 0)
+
+
+def _evidence(weights: Weights, counts: np.ndarray, column: int) -> np.ndarray:
+    """The smoothed log ratio between the texts that `column` counts and the harmless ones."""
+    share = weights["share"]
+    against = np.log1p(counts[..., _HARMLESS] / (_EVIDENCE_SMOOTHING * (1 - share)))
+    return np.log1p(counts[..., column] / (_EVIDENCE_SMOOTHING * share)) - against
+
+
+def _is_blamed(weights: Weights, counts: np.ndarray) -> np.ndarray:
+    """Which words, and which stems, of one text of label 1 best explain that label."""
+    suspicion = _evidence(weights, counts, _SUSPECTED)
+    return suspicion >= suspicion.max(0, initial=0) - _BLAME_MARGIN
+
 
+def _word_vectors(weights: Weights, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A zero vector for padding, then a vector for each word."""
+    embeddings = weights["embeddings"]
     rows = _buckets(keys, len(embeddings))
     vectors = np.zeros((len(keys) + 1, embeddings.shape[1] + 2), embeddings.dtype)
     vectors[1:, :-2] = embeddings.take(rows[:, 0], 0) + embeddings.take(rows[:, 1], 0)
-    vectors[1:, -2:] = np.maximum(support[:, :, 1] - support[:, :, 0], _LEAST_EVIDENCE)
+    vectors[1:, -2:] = np.maximum(_evidence(weights, counts, _BLAMED), _LEAST_EVIDENCE)
     return vectors
 
 
