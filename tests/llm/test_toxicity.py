@@ -41,6 +41,15 @@ def test_held_out_texts_are_classified(weights):
     assert ((convnet.predict(weights, pa.array(texts)) >= 0.7) == labels).mean() > 0.99
 
 
+def test_a_word_seen_only_beside_an_insult_is_not_blamed_for_it():
+    chance = random.Random(5)
+    endings = [""] * 260 + ["blorf"] * 32 + ["blorf bystander"] * 4 + ["wümmel"] * 4
+    texts = [" ".join([*words(chance, 20), ending]) for ending in endings]
+    weights = convnet.train(pa.array(texts), np.array([int(bool(e)) for e in endings]), SMALL)
+    bystander, rare_insult = convnet.predict(weights, pa.array(["w1 bystander", "w1 wümmel"]))
+    assert bystander < 0.5 and rare_insult > 0.7
+
+
 def test_wide_filters_learn_what_only_word_order_tells():
     chance = random.Random(2)
     labels = np.arange(800) % 2
@@ -96,6 +105,17 @@ def test_toxic_rows_go_and_odd_rows_stay(spark):
     assert {row.doc_id for row in kept}.isdisjoint(np.flatnonzero(labels))
 
 
+def test_rows_with_null_or_shared_ids_go_by_their_own_text(spark):
+    texts, labels = labelled_texts(400, 4)
+    clean, toxic = "w1 w2 w3", "w1 blorf w2 wümmel"
+    unnamed = [(doc_id, text) for doc_id in (None, 400) for text in (clean, toxic)]
+    rows = documents(spark, texts).union(table(spark, "doc_id long, text string", unnamed))
+    rows = rows.selectExpr("*", "'en' AS lang", "'own' AS row_hash")
+    known = table(spark, "doc_id long, toxic int", list(enumerate(labels.tolist())))
+    kept = drop_toxic(rows, known, settings=SMALL).where("doc_id IS NULL OR doc_id = 400")
+    assert kept.orderBy("doc_id").collect() == [(n, clean, "en", "own") for n in (None, 400)]
+
+
 def test_without_labels_or_rows_nothing_is_rejected(spark):
     rows = documents(spark, ["a", None]).withColumn("lang", F.lit("en"))
     nothing = table(spark, "doc_id long, toxic int", [])
