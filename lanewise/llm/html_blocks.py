@@ -16,6 +16,7 @@ _BLOCK = set(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_LAYOUT = {"", "article", "body", "div", "main", "section"}
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -42,6 +43,7 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses numbers of thousands of digits; eight are already beyond any code point.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 UNCLAIMED, NAMED_CONTENT, MAIN, ARTICLE = range(4)
 
@@ -54,6 +56,7 @@ class Element:
     parent: int
     claim: int = UNCLAIMED
     furniture: bool = False
+    classes: str | None = None
 
 
 @dataclass(slots=True)
@@ -69,7 +72,10 @@ def split_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks in page order, and the elements with parents first; element 0 is the page."""
     splitter = _Splitter()
     splitter.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    splitter.close()
+    # Browsers drop a tag or comment that never ends. The base class would make it text, in
+    # quadratic time.
+    if not _MARKUP_START.match(splitter.rawdata):
+        splitter.close()
     splitter.end_block()
     return splitter.blocks, splitter.elements
 
@@ -79,6 +85,17 @@ class _Open:
     tag: str
     element: int
     unseen: bool
+    is_block: bool = False
+
+
+def _name_words(tag: str, attributes: dict) -> set[str]:
+    """The words of an element's class, id and role, and of its tag if that is a custom one."""
+    names = [attributes.get("class"), attributes.get("id"), attributes.get("role")]
+    if "-" in tag:
+        names.append(tag)
+    if not any(names) or tag in ("html", "body"):
+        return set()
+    return {part.lower() for part in _NAME_PARTS.findall(" ".join(filter(None, names)))}
 
 
 class _Splitter(HTMLParser):
@@ -92,11 +109,13 @@ class _Splitter(HTMLParser):
         self._open_count: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = 0
-        self._after_break = False
+        self._after_break = self._has_text = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCK:
             self._end_implied(tag)
+        elif tag == "a":
+            self.handle_endtag(tag)
         outer = self._open[-1]
         if not outer.unseen and (tag in _BLOCK or tag == "br" and self._after_break):
             self.end_block()
@@ -105,22 +124,22 @@ class _Splitter(HTMLParser):
             self._after_break = True
         if tag in _VOID:
             return
-        if tag == "a":
-            self.handle_endtag(tag)
 
         attributes, element = dict(attrs), outer.element
-        if tag in _BLOCK:
+        is_block = tag in _BLOCK or self._is_loose_furniture(tag, attributes)
+        if is_block:
             element = len(self.elements)
             self.elements.append(self._describe(tag, attributes, outer.element))
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        self._open.append(_Open(tag, element, outer.unseen or tag in _UNSEEN or bool(hidden)))
+        unseen = outer.unseen or tag in _UNSEEN or bool(hidden)
+        self._open.append(_Open(tag, element, unseen, is_block))
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_count.get(tag):
             return
         while True:
-            if self._open[-1].tag in _BLOCK and not self._open[-1].unseen:
+            if self._open[-1].is_block and not self._open[-1].unseen:
                 self.end_block()
             closed = self._open.pop().tag
             self._open_count[closed] -= 1
@@ -131,6 +150,7 @@ class _Splitter(HTMLParser):
         if self._open[-1].unseen:
             return
         self._parts.append(data)
+        self._has_text = self._has_text or not data.isspace()
         self._after_break = self._after_break and data.isspace()
         if self._open_count.get("a"):
             self._linked += len(" ".join(data.split()))
@@ -143,7 +163,8 @@ class _Splitter(HTMLParser):
         if self._parts and (text := " ".join("".join(self._parts).split())):
             link_share = min(1.0, self._linked / len(text))
             self.blocks.append(Block(text, self._open[-1].element, link_share))
-        self._parts, self._linked, self._after_break = [], 0, False
+        self._parts, self._linked = [], 0
+        self._after_break = self._has_text = False
 
     def _end_implied(self, tag: str) -> None:
         ended = _IMPLIED_ENDS.get(tag, ())
@@ -153,11 +174,20 @@ class _Splitter(HTMLParser):
                 return
             self.handle_endtag(inner)
 
+    def _is_loose_furniture(self, tag: str, attributes: dict) -> bool:
+        """Whether an inline or custom element between blocks is named as an advert or the like.
+
+        In running text and in code, such names only style words.
+        """
+        return (
+            not self._has_text
+            and self.elements[self._open[-1].element].tag in _LAYOUT
+            and not _FURNITURE_WORDS.isdisjoint(_name_words(tag, attributes))
+            and not (self._open_count.get("pre") or self._open_count.get("code"))
+        )
+
     def _describe(self, tag: str, attributes: dict, parent: int) -> Element:
-        words = set()
-        if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            words = {part.lower() for part in _NAME_PARTS.findall(names)}
+        words = _name_words(tag, attributes)
         marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
         if self._open_count.get("article") or words & _CONTENT_WORDS - {"main"}:
             # An article's own header holds its title.
@@ -169,4 +199,4 @@ class _Splitter(HTMLParser):
             claim = MAIN
         else:
             claim = NAMED_CONTENT if words & _CONTENT_WORDS else UNCLAIMED
-        return Element(tag, parent, claim, bool(marks))
+        return Element(tag, parent, claim, bool(marks), attributes.get("class"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.html_blocks import ARTICLE, Block, Element, split_page
+from lanewise.llm.html_blocks import ARTICLE, NAMED_CONTENT, Block, Element, split_page
 from lanewise.llm.logistic import fit_logistic
 from lanewise.llm.min_cut import source_side
 
@@ -31,6 +31,7 @@ _IN_ARTICLE, _BESIDE_ARTICLE = 5.0, -5.0
 _IN_DENSEST, _BESIDE_DENSEST = 2.0, -2.0
 _TITLE = 4.5
 _WRAPPED_SHARE, _NEVER_WRAPPERS = 0.3, ("aside", "footer", "header", "nav")
+_TEASER_SHARE = 0.25
 
 # The cost of labelling two blocks differently.
 _ADJACENT = 0.3
@@ -73,8 +74,8 @@ def with_main_text(pages: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS)
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined in page order by an empty line. A null or empty page, or one of nothing but
     boilerplate, gives the empty string; a block that could go either way at equal cost goes.
-    Every row is read on its own, repeated ones too. Other columns are kept; one named `text` is
-    replaced.
+    A tag or comment that never ends is markup to the end of the page. Every row is read on its
+    own, repeated ones too. Other columns are kept; one named `text` is replaced.
     """
 
     @F.arrow_udf("string")
@@ -125,7 +126,9 @@ def _markup_evidence(blocks: list[Block], elements: list[Element]) -> list[float
     home = _home(elements, [0.0 if out else size for size, out in zip(prose, furniture)])
     at_home = [False] * len(elements)
     for number, element in enumerate(elements):
-        at_home[number] = number == home or at_home[element.parent]
+        # A story may go on, after an advert, in a sibling that is marked just like its first part.
+        continues = element.claim == NAMED_CONTENT and element.classes and element == elements[home]
+        at_home[number] = number == home or bool(continues) or at_home[element.parent]
 
     declared = elements[home].claim == ARTICLE
     inside, beside = (_IN_ARTICLE, _BESIDE_ARTICLE) if declared else (_IN_DENSEST, _BESIDE_DENSEST)
@@ -142,8 +145,20 @@ def _inside_furniture(elements: list[Element], prose: list[float]) -> list[bool]
     """Which elements lie in a menu, advert, comment section or the like.
 
     A form or division with a title and much of the text only wraps the page, whatever its name.
+    Where that leaves neither a title nor marked content, an article's `h2` is a title too.
     """
-    held, titled = list(prose), [element.tag in ("h1", "main") for element in elements]
+    titles = [element.tag in ("h1", "main") for element in elements]
+    inside = _furniture_except_wrappers(elements, prose, titles)
+    if any(each.claim or each.tag == "h1" for each, out in zip(elements, inside) if not out):
+        return inside
+    titles = [each.tag == "h2" and elements[each.parent].claim == ARTICLE for each in elements]
+    return _furniture_except_wrappers(elements, prose, titles)
+
+
+def _furniture_except_wrappers(
+    elements: list[Element], prose: list[float], titles: list[bool]
+) -> list[bool]:
+    held, titled = list(prose), list(titles)
     for number in range(len(elements) - 1, 0, -1):
         held[elements[number].parent] += held[number]
         titled[elements[number].parent] |= titled[number]
@@ -156,8 +171,11 @@ def _inside_furniture(elements: list[Element], prose: list[float]) -> list[bool]
 
 
 def _home(elements: list[Element], prose: list[float]) -> int:
-    """The element that most likely is the article: the firmest claim, then the most text."""
-    claimant = [0] * len(elements)
+    """The element that most likely is the article: the firmest claim, then the most text.
+
+    An element without a title that is much shorter than one with a title is only a teaser.
+    """
+    claimant, titled = [0] * len(elements), set()
     votes: Counter[int] = Counter()
     for number, element in enumerate(elements):
         outer = claimant[element.parent]
@@ -167,7 +185,11 @@ def _home(elements: list[Element], prose: list[float]) -> int:
         elif prose[number]:
             votes[element.parent] += prose[number]
             votes[elements[element.parent].parent] += prose[number] / 2
-    return max(votes, key=lambda number: (elements[number].claim, votes[number]), default=0)
+        if prose[number] and element.tag == "h1":
+            titled.add(claimant[number] or element.parent)
+    least = _TEASER_SHARE * max((votes[number] for number in titled), default=0)
+    stories = (number for number, size in votes.items() if number in titled or size >= least)
+    return max(stories, key=lambda number: (elements[number].claim, votes[number]), default=0)
 
 
 def _smoothness_edges(

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lanewise.llm.html_blocks import split_page
 from lanewise.llm.main_text import DEFAULT_WEIGHTS, fit_block_weights, main_text, with_main_text
 from lanewise.llm.min_cut import source_side
 from tests.llm.corpus import table
@@ -17,7 +18,8 @@ STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>No.</p><p>{SECOND}</p>"
 EXPECTED = f"Flood\n\n{FIRST}\n\nNo.\n\n{SECOND}"
 CHATTER = "I have lived here all my life, and I have never seen anything like it, believe me. " * 4
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/sport>Sport</a></ul>"
-SOUP = "<p> </p> <li> <td> <a> </a> <br> <svg> <div <![ <!-- > &# x &".split()
+TEASER = "<article><p>Read about the drought.</p></article>"
+SOUP = "<p> </p> <li> <td> <a> </a> <br> <svg> <ad-x> </ad-x> <h1> <div <![ <!-- > &# x &".split()
 
 LAYOUTS = {
     "semantic": (
@@ -40,7 +42,19 @@ LAYOUTS = {
         f"<p>No.<form><label>Your address</label></form><p>{SECOND}</p>{LINKS}"
         f"<section id=comments><p>{CHATTER}</p></section></article>"
     ),
-    "teasers": f"<article><p>Read about the drought.</p></article><hr><article>{STORY}</article>",
+    "teasers": f"{TEASER}<hr><article>{STORY}</article>",
+    "teaser beside a named story": f"<div class=post>{STORY}</div>{TEASER}",
+    "teaser beside main": f"<main>{STORY}</main><div>{TEASER}</div>",
+    "teaser beside an unmarked story": f"<div><div>{STORY}</div></div><div>{TEASER}</div>",
+    "in two parts": (
+        f"<div class=content><h1>Flood</h1><p>{FIRST}</p></div><div class=ad>Buy boots.</div>"
+        f"<div class=content><p>No.</p><p>{SECOND}</p></div>"
+    ),
+    "inline adverts": (
+        f"<article><h1>Flood</h1><p>{FIRST}</p><span class=advert>Buy boots today.</span>"
+        f"<p>No.</p> <ins class=ads>Buy hats.</ins><p>{SECOND}</p></article>"
+    ),
+    "custom element": f"<article>{STORY}<comment-list><p>{CHATTER}</p></comment-list></article>",
     "unseen": f"<title>t</title><script>x='</p>'</script>{STORY}<p hidden>a</p><!-- <p>b --><![x]>",
 }
 
@@ -50,6 +64,30 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post has-comments'>{}</article>",
+        "<header><h1>Daily</h1></header><div class=with-sidebar><article>{}</article></div>",
+    ],
+)
+def test_a_misleading_name_does_not_hide_an_article_with_a_lesser_title(page):
+    assert main_text(page.format(STORY.replace("h1", "h2"))) == EXPECTED
+
+
+def test_a_short_or_empty_article_is_not_displaced_by_related_ones():
+    related = f"<div class=related><article><h2>Drought</h2><p>{CHATTER}</p></article></div>"
+    assert main_text(f"<article><h1>Flood</h1><p>No.</p></article>{related}") == "Flood\n\nNo."
+    assert main_text(f"<article></article>{related}") == ""
+
+
+def test_names_on_words_in_running_text_and_code_drop_nothing():
+    html = "<article><p><span class=search-hit>Rivers</span> rise.</p>"
+    html += "<div>Dams <span class=notice>hold</span> them.</div>"
+    html += "<pre><div><span class=comment># in metres</span></div></pre></article>"
+    assert main_text(html) == "Rivers rise.\n\nDams hold them.\n\n# in metres"
+
+
 def test_references_white_space_and_unclosed_tags():
     html = "<article><p><b>A &amp;amp; B&nbsp;&#233;\n c<br>d<br><br>e"
     html += "<p>f<i>g</i> <a href=x>h</a> &lt;i&gt;"
@@ -75,6 +113,23 @@ def test_any_tag_soup_gives_a_text(pieces):
     assert isinstance(main_text("".join(pieces)), str)
 
 
+@pytest.mark.parametrize("block", ["p", "li", "td"])
+def test_a_link_within_a_linked_block_ends_that_block(block):
+    blocks, _ = split_page(f"<a><{block}>one<a>two<{block}>three")
+    assert [found.text for found in blocks] == ["one", "two", "three"]
+
+
+@pytest.mark.parametrize("markup", ["<a href=/ne", "<a ", "<!-- note", "</p"])
+def test_markup_that_is_cut_off_is_not_text(markup):
+    for repeats in (1, 20_000):
+        assert main_text(f"<article><p>{FIRST}{markup * repeats}") == FIRST
+
+
+@pytest.mark.parametrize("ending", ["1 < 2", "AT&T", "1 <"])
+def test_text_that_only_looks_cut_off_stays(ending):
+    assert main_text(f"<article><p>{FIRST} {ending}") == f"{FIRST} {ending}"
+
+
 def test_very_long_deep_and_damaged_pages():
     assert main_text("<article>" + "<p>Word and word." * 8000).count("\n\n") == 7999
     assert main_text("<div>" * 8000 + FIRST) == FIRST
