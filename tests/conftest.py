@@ -7,12 +7,23 @@ from lanewise.sources.tables import Tables
 from tests import builders, odd_rows
 from tests.comparison import sample_data, settings
 
+# These hold whole plans, and would make up most of the event log.
+PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+    for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Started in an empty folder, so that workers cannot import the package, as on a cluster."""
     conf = {
         "spark.driver.memory": "4g",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
