@@ -6,13 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.destinations import DESTINATION_KEY, resolve_destinations
-from lanewise.operators.enrichment import Enrichment
+from lanewise.operators.destinations import (
+    COORDINATES,
+    DESTINATION_KEY,
+    attach_destinations,
+    resolve_destinations,
+)
+from lanewise.operators.enrichment import Enrichment, with_calendar
+from lanewise.operators.joins import lookup, same_names
 from lanewise.operators.layout import split_generated_code
+from lanewise.operators.weather import point_keys
 from lanewise.plans.stores import Stores, refresh_geocodes, refresh_weather
-from lanewise.schemas import ORDER_LINES, PROFIT_FIGURES
+from lanewise.schemas import PLACE_DAY_KEY, PROFIT_FIGURES
 from lanewise.session import run_together
-from lanewise.sources.scratch import materialize_measured, scratch_path
+from lanewise.sources.scratch import materialize, materialize_measured, scratch_path
 from lanewise.sources.tables import Tables
 from lanewise.sources.versioned import VersionedTable
 
@@ -39,9 +46,10 @@ def run_relabel(tables: Tables, output: str, stores: Stores | None = None) -> Da
             figures.replace(old.labelled.select("line_id", *PROFIT_FIGURES))
 
     refreshes = [partial(job, old.tables, refreshed) for job in (refresh_geocodes, refresh_weather)]
-    run_together(spark, [write_old_figures, *refreshes])
+    *_, weather = run_together(spark, [write_old_figures, *refreshes])
 
-    differences = _changed_lines(old, refreshed.apply_to(old.tables))
+    new_days = weather.where("action != 'kept'")
+    differences = _changed_lines(old, refreshed.apply_to(old.tables), new_days)
     changed, counts = materialize_measured(differences, "changed-lines", lines=F.count("*"))
     figures.upsert(changed.select("line_id", *(f"new.{name}" for name in PROFIT_FIGURES)))
     logger.info("Updated %d lines", counts["lines"])
@@ -52,22 +60,37 @@ def run_relabel(tables: Tables, output: str, stores: Stores | None = None) -> Da
     return changed.selectExpr("line_id", *pairs)
 
 
-def _changed_lines(old: Enrichment, new_tables: Tables) -> DataFrame:
+def _changed_lines(old: Enrichment, new_tables: Tables, new_days: DataFrame) -> DataFrame:
     """Lines whose point or weather differs, with `old` and `new` figures.
 
     The old figures ride along through the second enrichment, so lines are never joined to lines.
     """
     figures = F.struct(*dict.fromkeys([*_LOOKED_UP, *_SHOWN, *PROFIT_FIGURES]))
-    written = [name for name in ORDER_LINES.names if name != "country"]
-    lines = old.labelled.select(
-        *written, F.col("written_country").alias("country"), figures.alias("old")
-    )
     counts = old.destinations.select(*DESTINATION_KEY, "first_line_id", "line_count")
-    new = Enrichment(
-        new_tables.replace(order_lines=split_generated_code(lines)),
-        destinations=resolve_destinations(counts, new_tables),
-    )
+    new = Enrichment(new_tables, destinations=resolve_destinations(counts, new_tables))
+    touched = _touched_lines(old, new.destinations, new_days)
+    before = old.label_located(touched).select(*touched.columns, figures.alias("old"))
+    has_moved = F.col("_moved_to").isNotNull()
+    point = {n: F.when(has_moved, F.col("_moved_to")[n]).otherwise(F.col(n)) for n in COORDINATES}
+    after = new.label_located(before.withColumns(point))
     differs = " OR ".join(f"old.{name} IS DISTINCT FROM {name}" for name in _LOOKED_UP)
     # As a filter, the test would be pushed down with copies of all the formulas that it rests on.
     only_if_different = F.explode(F.when(F.expr(differs), F.array(figures)))
-    return new.labelled.select("line_id", "old", only_if_different.alias("new"))
+    changed = after.select("line_id", "old", only_if_different.alias("new"))
+    compared_only = [name for name in _LOOKED_UP if name not in _SHOWN]
+    return changed.withColumns({n: F.col(n).dropFields(*compared_only) for n in ("old", "new")})
+
+
+def _touched_lines(old: Enrichment, new_destinations: DataFrame, new_days: DataFrame) -> DataFrame:
+    """The only lines that can change: their point has `_moved_to` another, or their day is new."""
+    coordinates, key = F.struct(*COORDINATES), same_names(*DESTINATION_KEY)
+    points = new_destinations.select(*DESTINATION_KEY, coordinates.alias("_moved_to"))
+    compared = lookup(old.destinations, points, key, null_is_key=True)
+    moved_to = F.when(~coordinates.eqNullSafe(F.col("_moved_to")), F.col("_moved_to"))
+    compared = materialize(compared.withColumn("_moved_to", moved_to), "compared-destinations")
+    lines = with_calendar(attach_destinations(old.tables.order_lines, compared))
+
+    days = materialize(new_days.select(*PLACE_DAY_KEY, F.lit(True).alias("_new_day")), "new-days")
+    day_key = {**point_keys(), "obs_date": F.col("order_date")}
+    marked = lookup(split_generated_code(lines), days, day_key, skew=old.weather_skew)
+    return marked.where("_new_day OR _moved_to IS NOT NULL").drop("_new_day")
