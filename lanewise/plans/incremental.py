@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from lanewise import rules, schemas
 from lanewise.operators.destinations import (
+    COORDINATES,
     DESTINATION_KEY,
+    SETTLED_SOURCES,
     count_destinations,
     resolve_destinations,
 )
@@ -33,7 +35,6 @@ logger = logging.getLogger(__name__)
 
 _KEPT_LINES = StructType([f for f in schemas.ORDER_LINES if f.name not in ("order_id", "remark")])
 _KEY = ("line_id",)
-_COORDINATES = ("dest_lat", "dest_lon", "weather_lat", "weather_lon")
 
 
 class IncrementalEnrichment:
@@ -125,12 +126,13 @@ class IncrementalEnrichment:
         shifted = [name for name, median in old_medians if median != medians.get(name)]
         key = same_names(*DESTINATION_KEY)
 
-        old = self._destinations.read(as_of=previous)
-        old = old.select(*DESTINATION_KEY, F.struct(*_COORDINATES).alias("_old"))
-        is_outdated = ~F.col("_old").eqNullSafe(F.struct(*_COORDINATES))
+        can_move = ~F.col("coord_source").isin(*SETTLED_SOURCES)
+        old = self._destinations.read(as_of=previous).where(can_move)
+        old = old.select(*DESTINATION_KEY, F.struct(*COORDINATES).alias("_old"))
+        is_outdated = ~F.col("_old").eqNullSafe(F.struct(*COORDINATES))
         if "dest_lat_abs" in shifted:
             is_outdated |= F.col("dest_lat").isNull()
-        compared = lookup(destinations, old, key, null_is_key=True)
+        compared = lookup(destinations.where(can_move), old, key, null_is_key=True)
         moved = compared.where(F.col("_old").isNotNull() & is_outdated)
         moved = materialize(moved.select(*DESTINATION_KEY, F.lit(True).alias("_moved")), "moved")
 
