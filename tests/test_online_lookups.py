@@ -1,5 +1,6 @@
 """Online enrichment without a network. The services and their answers are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import pairwise
 from urllib.parse import parse_qsl, urlsplit
@@ -26,6 +27,7 @@ from tests.builders import (
 )
 from tests.comparison import keyed
 from tests.stopping import stopped_at
+from tests.work import stages_of, total
 
 TODAY = date(2026, 1, 15)
 
@@ -145,3 +147,18 @@ def test_scenarios_move_to_their_fetched_point_and_weather(planned):
 def test_order_lines_are_enriched_from_the_recordings(planned):
     (enriched,) = enrich_orders_live(planned.spark, planned.folder).collect()
     assert (enriched.dest_lat_abs, enriched.temp_c, enriched.rain_mm) == (10.4, 30.0, 12.0)
+
+
+def test_the_recordings_are_read_once_however_many_waves_there_are(spark, make_tables, tmp_path):
+    recorded = [geocode_reply(n, f"City {n}", "France", hit(n, 1)) for n in range(9000)]
+    tables = make_tables(
+        order_lines=[line(n, city=f"City {n}", order_time=None) for n in range(12)],
+        geocode_recordings=recorded,
+        weather_recordings=[],
+    )
+    services = replace(Services.recorded(tables), requests_per_wave=3)
+    stores = Stores(spark, str(tmp_path))
+    with stages_of(spark) as stages:
+        fetch_missing(tables.order_lines, tables, stores, services)
+    assert sorted(row.lat for row in stores.geocodes.read().collect()) == list(range(12))
+    assert total(stages, "read_rows") < 2 * 9000
