@@ -12,7 +12,7 @@ from lanewise.operators.destinations import (
     attach_destinations,
     resolve_destinations,
 )
-from lanewise.operators.enrichment import Enrichment, with_calendar
+from lanewise.operators.enrichment import Enrichment, all_destinations, with_calendar
 from lanewise.operators.joins import lookup, same_names
 from lanewise.operators.layout import split_generated_code
 from lanewise.operators.weather import point_keys
@@ -37,7 +37,8 @@ def run_relabel(tables: Tables, output: str, stores: Stores | None = None) -> Da
     stopped before its upsert finds the same differences again.
     """
     spark = tables.spark
-    old = Enrichment(stores.apply_to(tables) if stores else tables)
+    tables = stores.apply_to(tables) if stores else tables
+    old = Enrichment(tables, destinations=all_destinations(tables))
     figures = VersionedTable(spark, output, key=["line_id"])
     refreshed = Stores(spark, scratch_path(spark, "refreshed-stores"))
 
