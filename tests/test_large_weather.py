@@ -70,3 +70,15 @@ def test_lines_are_labelled_without_being_shuffled_to_the_store(spark, make_tabl
     assert total(stages, "shuffled_rows") < 4000
     assert set(labelled["weather_source"].to_pylist()) == {"store", "estimate"}
     assert_same_rows(labelled, Enrichment(tables).labelled.select(*columns))
+
+
+def test_a_store_that_clearly_fits_is_shuffled_only_to_be_packed(spark, rows):
+    readings = spark.range(3000).selectExpr("id AS place", "1L AS day", "rand(1) a", "rand(2) b")
+    table = materialize(readings, "readings")
+    load = materialize(rows.groupBy("place").agg(F.count("*").alias("line_count")), "load")
+    with limited(spark, 50_000), stages_of(spark) as stages:
+        assert not fits_broadcast(table)
+        found = lookup_daily(rows, table, same_names("place", "day"), "day", Skew("id", load))
+        found = found.toArrow()
+    assert total(stages, "shuffled_rows") < 3300
+    assert_same_rows(found, rows.join(table, ["place", "day"], "left").select(*found.column_names))
