@@ -5,6 +5,7 @@ from hashlib import sha256
 
 import pytest
 
+from lanewise.operators import profit_reports
 from lanewise.operators.destinations import direct_lookup
 from lanewise.operators.enrichment import Enrichment
 from lanewise.queries import by_name
@@ -20,6 +21,9 @@ FEW_BYTES = LINES * 32
 QUERIES = [
     "impute_train_medians",
 ]
+REPORTS = [
+    profit_reports.fuel_price_sensitivity,
+]
 
 
 def limited(spark, broadcast_bytes=40_000):
@@ -57,6 +61,23 @@ def tables(spark, tmp_path_factory):
     return Tables(spark, write_tables(folder, **LOOKUPS, order_lines=lines, geocode_store=places))
 
 
+@pytest.fixture(scope="module")
+def check_report(spark, tables):
+    """Asserts that a function of labelled lines keeps its rows, and that all steps move little."""
+    usual = Enrichment(tables).labelled
+    with limited(spark), stages_of(spark) as lookups:
+        direct = Enrichment(tables).labelled
+
+    def check(report):
+        with limited(spark), stages_of(spark) as stages:
+            found = report(direct).toArrow()
+        assert total(lookups + stages, "shuffled_bytes") < FEW_BYTES
+        assert found.num_rows
+        assert_same_rows(found, report(usual))
+
+    return check
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_settled_destinations_are_never_shuffled(spark, tables, name):
     query = by_name()[name]
@@ -87,3 +108,8 @@ def test_all_destinations_are_counted_if_few_or_if_the_geocodes_are_too_many(
 ):
     with limited(spark, limit):
         assert (direct_lookup(tables) is not None) == is_direct
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_reports_move_their_own_totals_and_little_else(check_report, report):
+    check_report(report)
