@@ -23,6 +23,7 @@ QUERIES = [
 ]
 REPORTS = [
     profit_reports.fuel_price_sensitivity,
+    profit_reports.hidden_losses,
 ]
 
 
