@@ -24,6 +24,7 @@ QUERIES = [
 REPORTS = [
     profit_reports.fuel_price_sensitivity,
     profit_reports.hidden_losses,
+    profit_reports.worst_lanes,
 ]
 
 
