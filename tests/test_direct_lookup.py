@@ -8,8 +8,10 @@ import pytest
 from lanewise.operators import profit_reports
 from lanewise.operators.destinations import direct_lookup
 from lanewise.operators.enrichment import Enrichment
+from lanewise.operators.sampling import with_split
 from lanewise.queries import by_name
 from lanewise.session import BROADCAST_BYTES
+from lanewise.sources.scratch import materialize
 from lanewise.sources.tables import Tables
 from tests.builders import LOOKUPS, geocode, line, reading, write_tables
 from tests.comparison import assert_same_rows, settings
@@ -115,3 +117,11 @@ def test_all_destinations_are_counted_if_few_or_if_the_geocodes_are_too_many(
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_move_their_own_totals_and_little_else(check_report, report):
     check_report(report)
+
+
+def split_of(labelled):
+    return with_split(materialize(labelled.select("line_id", "label"), "labels"))
+
+
+def test_splitting_moves_counts_and_little_else(check_report):
+    check_report(split_of)
