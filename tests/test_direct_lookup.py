@@ -8,7 +8,7 @@ import pytest
 from lanewise.operators import profit_reports
 from lanewise.operators.destinations import direct_lookup
 from lanewise.operators.enrichment import Enrichment
-from lanewise.operators.sampling import with_split
+from lanewise.operators.sampling import with_folds, with_split
 from lanewise.queries import by_name
 from lanewise.session import BROADCAST_BYTES
 from lanewise.sources.scratch import materialize
@@ -125,3 +125,7 @@ def split_of(labelled):
 
 def test_splitting_moves_counts_and_little_else(check_report):
     check_report(split_of)
+
+
+def test_dealing_folds_moves_counts_and_little_else(check_report):
+    check_report(lambda labelled: with_folds(split_of(labelled)))
