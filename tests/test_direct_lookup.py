@@ -27,6 +27,7 @@ REPORTS = [
     profit_reports.fuel_price_sensitivity,
     profit_reports.hidden_losses,
     profit_reports.worst_lanes,
+    profit_reports.fastest_profitable_mode,
 ]
 
 
