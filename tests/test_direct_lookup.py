@@ -130,3 +130,7 @@ def test_splitting_moves_counts_and_little_else(check_report):
 
 def test_dealing_folds_moves_counts_and_little_else(check_report):
     check_report(lambda labelled: with_folds(split_of(labelled)))
+
+
+def test_lines_are_priced_in_their_own_year_where_they_lie(check_report, tables):
+    check_report(lambda labelled: profit_reports.relabel_by_order_year(labelled, tables))
