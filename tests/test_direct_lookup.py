@@ -28,6 +28,7 @@ REPORTS = [
     profit_reports.hidden_losses,
     profit_reports.worst_lanes,
     profit_reports.fastest_profitable_mode,
+    profit_reports.order_profitability,
 ]
 
 
