@@ -46,7 +46,7 @@ def tables(spark, tmp_path_factory):
             city=f"City {n % 12}{' ' * (n % 5)}",
             country="Francia" if n % 12 else "Somalia",
             region=sha256(b"%d" % n).hexdigest(),
-            order_profit=n % 60,
+            order_profit=n % 60 - 25,
         )
         for n in range(LINES)
     ]
@@ -135,3 +135,11 @@ def test_dealing_folds_moves_counts_and_little_else(check_report):
 
 def test_lines_are_priced_in_their_own_year_where_they_lie(check_report, tables):
     check_report(lambda labelled: profit_reports.relabel_by_order_year(labelled, tables))
+
+
+def test_the_median_latitude_needs_no_table_of_all_destinations(spark, tables):
+    with limited(spark), stages_of(spark) as stages:
+        found = Enrichment(tables).medians
+    assert total(stages, "shuffled_bytes") < FEW_BYTES
+    assert "dest_lat_abs" in found
+    assert found == Enrichment(tables).medians
